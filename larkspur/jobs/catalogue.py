@@ -172,7 +172,9 @@ def catalogue_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalogue_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan.preview(films(spark, tables_dir), 5, order_by="film_id")
+    """First five records by film_id (ties by vote and collect counts), in full."""
+    return plan.preview(films(spark, tables_dir), 5,
+                        order_by=("film_id", "rating_count", "collect_count"))
 
 
 def drop_unrated_or_undirected(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,24 +47,6 @@ def top_words_per_group(df: DataFrame, text_col: str, keys: Sequence[str],
     return top_n_per_group(counts, keys, [F.desc("word_count"), F.asc("word")], n)
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition's words, at most ``capacity`` counters.
-
-    Arrow batches are counted exactly with ``value_counts`` and merged into the
-    summary; whenever it exceeds ``capacity`` counters, all counters drop by the
-    (capacity+1)-th largest and non-positive ones go.  Each count undercounts
-    the truth by at most (words in this partition) / (capacity + 1).
-    """
-    summary = pd.Series(dtype="int64")
-    for batch in batches:
-        counts = batch["word"].value_counts()
-        summary = summary.add(counts, fill_value=0).astype("int64")
-        if len(summary) > capacity:
-            cut = summary.nlargest(capacity + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    yield pd.DataFrame({"word": summary.index.astype(object), "est_count": summary.values})
-
-
 def frequent_words(df: DataFrame, text_col: str, support: float = 0.001,
                    error: float = 0.0005) -> DataFrame:
     """Words making up at least ``support`` of all words, with approximate counts.
@@ -79,10 +61,25 @@ def frequent_words(df: DataFrame, text_col: str, support: float = 0.001,
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
     capacity = math.ceil(1 / error)
+
+    def misra_gries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Summary of one partition with at most `capacity` counters.  Arrow
+        # batches are counted exactly and merged in; whenever the summary
+        # exceeds capacity, every counter drops by the (capacity+1)-th largest
+        # and non-positive ones go.  A count undercounts the truth by at most
+        # (words in this partition) / (capacity + 1).  Defined inside so that
+        # executors receive it by value, without importing this package.
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            summary = summary.add(batch["word"].value_counts(), fill_value=0).astype("int64")
+            if len(summary) > capacity:
+                cut = summary.nlargest(capacity + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        yield pd.DataFrame({"word": summary.index.astype(object), "est_count": summary.values})
+
     tokens = words(df, text_col)
     total = tokens.agg(F.count(F.lit(1)).alias("_total"))
-    summaries = tokens.mapInPandas(
-        lambda it: _misra_gries(it, capacity), "word string, est_count bigint")
+    summaries = tokens.mapInPandas(misra_gries, "word string, est_count bigint")
     estimates = summaries.groupBy("word").agg(F.sum("est_count").alias("est_count"))
     return (estimates.crossJoin(F.broadcast(total))  # one row: the word total N
             .where(F.col("est_count") >= F.col("_total") * F.lit(error))

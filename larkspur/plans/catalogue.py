@@ -148,7 +148,8 @@ def rating_quantiles(films: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def most_rated(films: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` analysis-base rows with the most ratings (null counts last)."""
     best = top_k(analysis_base(films),
-                 [F.col("rating_count").desc_nulls_last(), F.col("film_id").asc()], k)
+                 [F.col("rating_count").desc_nulls_last(), F.col("film_id").asc(),
+                  F.col("title").asc(), F.col("year").asc(), F.col("rating_score").asc()], k)
     return best.select("title", "year", "rating_score", "rating_count")
 
 
@@ -167,7 +168,8 @@ def top_rated_per_year(films: DataFrame, lo: int = 2015, hi: int = 2020,
     base = keep_at_least(keep_between(analysis_base(films), "year", lo, hi),
                          "rating_count", min_votes)
     ranked = top_n_per_group(base, ["year"], [F.col("rating_score").desc_nulls_last(),
-                                              F.col("film_id").asc()], n)
+                                              F.col("film_id").asc(), F.col("rating_count").asc(),
+                                              F.col("title").asc()], n)
     return (ranked.select("year", "title", "rating_score", "rating_count", "rank")
             .orderBy("year", "rank"))
 
@@ -176,7 +178,8 @@ def rating_rank_per_year(films: DataFrame) -> DataFrame:
     """Every analysis-base film numbered within its year by rating, best first."""
     base = analysis_base(films).select("year", "film_id", "title", "rating_score")
     ranked = number_rows(base, ["year"], [F.col("rating_score").desc_nulls_last(),
-                                          F.col("film_id").asc()], out="rank")
+                                          F.col("film_id").asc(), F.col("title").asc()],
+                         out="rank")
     return ranked.select("year", "film_id", "title", "rating_score",
                          F.col("rank").cast("int").alias("rank"))
 
@@ -185,7 +188,7 @@ def top_films_per_genre(films: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` most-rated (film row, genre) pairs of each genre."""
     pairs = genre_pairs(analysis_base(films), keep=("film_id", "title", "rating_count"))
     ranked = top_n_per_group(pairs, ["genre"], [F.col("rating_count").desc_nulls_last(),
-                                                F.col("film_id").asc()], n)
+                                                F.col("film_id").asc(), F.col("title").asc()], n)
     return ranked.select("genre", "rank", "film_id", "title", "rating_count")
 
 
@@ -193,7 +196,7 @@ def catalogue_sorted(films: DataFrame) -> DataFrame:
     """All rows with their place in (year asc nulls first, rating desc, film_id)."""
     rows = films.select("film_id", "year", "rating_score", "rating_count")
     order = [F.col("year").asc_nulls_first(), F.col("rating_score").desc_nulls_last(),
-             F.col("film_id").asc()]
+             F.col("film_id").asc(), F.col("rating_count").asc()]
     return number_rows(rows, [], order, out="position").select(
         "position", "film_id", "year", "rating_score", "rating_count")
 
@@ -253,6 +256,6 @@ def fill_missing_defaults(films: DataFrame) -> DataFrame:
     return fill_defaults(films, CLEANING_DEFAULTS)
 
 
-def preview(df: DataFrame, n: int = 5, order_by: str | None = None) -> DataFrame:
+def preview(df: DataFrame, n: int = 5, order_by: tuple[str, ...] = ()) -> DataFrame:
     """The first ``n`` rows (in ``order_by`` order when given), values untruncated."""
-    return df.orderBy(order_by).limit(n) if order_by else df.limit(n)
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)

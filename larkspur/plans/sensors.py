@@ -56,10 +56,21 @@ def decode(messages: DataFrame) -> DataFrame:
 
 def accepted(messages: DataFrame) -> DataFrame:
     """Accepted readings: envelope columns, typed fields and ``store_key``."""
-    ok = decode(messages).where(F.col("reason").isNull()).drop("reason")
+    return accepted_of(decode(messages))
+
+
+def accepted_of(decoded: DataFrame) -> DataFrame:
+    """Accepted rows of an already decoded frame, with their ``store_key``."""
+    ok = decoded.where(F.col("reason").isNull()).drop("reason")
     return ok.withColumn("store_key", reading_key(F.col("device_id"), F.col("reading_ts")))
 
 
+def rejects_of(decoded: DataFrame) -> DataFrame:
+    """Rejected rows of an already decoded frame: msg_id, raw payload, reason, arrival."""
+    return (decoded.where(F.col("reason").isNotNull())
+            .select("msg_id", "payload", "reason", "arrival_time"))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One row per accepted message with its typed reading."""
     return accepted(messages).select("msg_id", *READING_COLUMNS, "arrival_time")
@@ -67,8 +78,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Unusable reading messages with their raw payload and reason."""
-    return (decode(messages).where(F.col("reason").isNotNull())
-            .select("msg_id", "payload", "reason", "arrival_time"))
+    return rejects_of(decode(messages))
 
 
 def rejects_by_reason(messages: DataFrame) -> DataFrame:
@@ -197,13 +207,23 @@ def latest_readings(messages: DataFrame) -> DataFrame:
     return latest_per_key(writes, "store_key", ("arrival_time", "msg_id"), values)
 
 
+STORE_RECORD = ("msg_id", "value", *READING_COLUMNS, "written_at")
+
+
+def store_records(readings: DataFrame) -> DataFrame:
+    """Accepted readings as store records: key, msg_id, raw value, reading, written_at."""
+    return readings.select("store_key", "msg_id", F.col("payload").alias("value"),
+                           *READING_COLUMNS, F.col("arrival_time").alias("written_at"))
+
+
+def resolve_records(records: DataFrame) -> DataFrame:
+    """The last write of each key among store records, ordered by (written_at, msg_id)."""
+    return latest_per_key(records, "store_key", ("written_at", "msg_id"), STORE_RECORD)
+
+
 def ingested_store(messages: DataFrame) -> DataFrame:
     """The keyed store after ingesting ``messages``: last write per key with raw value."""
-    values = ("msg_id", "value", *READING_COLUMNS, "written_at")
-    writes = (accepted(messages)
-              .select("store_key", "msg_id", F.col("payload").alias("value"),
-                      *READING_COLUMNS, F.col("arrival_time").alias("written_at")))
-    return latest_per_key(writes, "store_key", ("written_at", "msg_id"), values)
+    return resolve_records(store_records(accepted(messages)))
 
 
 def expire_after(messages: DataFrame, as_of: datetime | str,

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"'}
+_DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
+            # Keep padding: the writer would otherwise trim it.
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -3,14 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from larkspur.sources.schemas import ENVELOPE_SCHEMA, STORE_SCHEMA
+
+__all__ = ["ENVELOPE_SCHEMA", "STORE_SCHEMA", "message_stream"]
 
-ENVELOPE_SCHEMA = StructType.fromDDL(
-    "msg_id bigint, topic string, client_id string, payload string, arrival_time timestamp"
-)
-STORE_SCHEMA = StructType.fromDDL(
-    "store_key string, value string, written_at timestamp, expires_at timestamp"
-)
 
 
 def message_stream(spark: SparkSession, source: str,

@@ -5,16 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Declared schemas: reading with them skips inference and fixes the types.
-FILMS_SCHEMA = StructType.fromDDL(
-    "film_id bigint, title string, original_title string, directors string, "
-    "genres string, countries string, summary string, year int, "
-    "rating_score double, rating_count bigint, collect_count bigint"
-)
-TEXT_LINES_SCHEMA = StructType.fromDDL(
-    "line_id bigint, source string, line_no int, line string"
-)
+from larkspur.sources.schemas import FILMS_SCHEMA, TEXT_LINES_SCHEMA
 
+__all__ = ["FILMS_SCHEMA", "TEXT_LINES_SCHEMA", "read_table", "table_path"]
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
