@@ -34,15 +34,19 @@ BAD_VALUE = "bad_value"
 
 _CORRUPT = "_corrupt_payload"
 PAYLOAD_FIELDS = ("device_id", "temperature", "humidity", "timestamp")
-_PAYLOAD_SCHEMA = (
+# Parsed twice per message, each in one pass: as VARIANTs to learn every
+# field's JSON type, and typed, for fast and exact values of accepted messages.
+_TYPE_SCHEMA = (
     "struct<" + ", ".join(f"{f} variant" for f in PAYLOAD_FIELDS) + f", {_CORRUPT} string>"
 )
+_VALUE_SCHEMA = "struct<device_id string, temperature double, humidity double, timestamp double>"
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+_JSON_SPACE = " \t\n\r"
 
 
 def parse_payload(payload: Column) -> Column:
     """Struct of the payload's fields as VARIANTs, plus its text when malformed."""
-    return F.from_json(payload, _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    return F.from_json(payload, _TYPE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
 
 
 def _json_type(field: Column) -> Column:
@@ -58,7 +62,7 @@ def _is_number(field: Column) -> Column:
 
 
 def _is_absent_or_null(field: Column) -> Column:
-    return field.isNull() | (_json_type(field) == "VOID")
+    return field.isNull() | F.is_variant_null(field)
 
 
 def decode_columns(payload: Column) -> dict[str, Column]:
@@ -69,11 +73,15 @@ def decode_columns(payload: Column) -> dict[str, Column]:
     meaningful when ``reason`` is null.
     """
     parsed = parse_payload(payload)
+    # Any option keeps Catalyst from splitting this parse into one parse per field.
+    values = F.from_json(payload, _VALUE_SCHEMA, {"allowNonNumericNumbers": "true"})
     dev, temp, hum, ts = (parsed[f] for f in PAYLOAD_FIELDS)
+    body = F.btrim(payload, F.lit(_JSON_SPACE))
     one_object = (
         parsed.isNotNull()
         & parsed[_CORRUPT].isNull()
-        & payload.rlike(r"^\s*\{[\s\S]*\}\s*$")
+        & body.startswith("{")
+        & body.endswith("}")
     )
     bad_value = (~_is_absent_or_null(temp) & ~_is_number(temp)) | (
         ~_is_absent_or_null(hum) & ~_is_number(hum)
@@ -84,15 +92,11 @@ def decode_columns(payload: Column) -> dict[str, Column]:
         .when(~_is_number(ts), F.lit(BAD_TIMESTAMP))
         .when(bad_value, F.lit(BAD_VALUE))
     )
-
-    def number(field: Column) -> Column:
-        return F.when(_is_number(field), F.try_variant_get(field, "$", "double"))
-
     return {
-        "device_id": F.try_variant_get(dev, "$", "string"),
-        "reading_ts": number(ts),
-        "temperature": number(temp),
-        "humidity": number(hum),
+        "device_id": values["device_id"],
+        "reading_ts": values["timestamp"],
+        "temperature": values["temperature"],
+        "humidity": values["humidity"],
         "reason": reason,
     }
 

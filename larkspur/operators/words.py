@@ -9,6 +9,7 @@ partial count per partition rather than one row per occurrence.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -67,20 +68,25 @@ def frequent_words(df: DataFrame, text_col: str, support: float = 0.001,
         # batches are counted exactly and merged in; whenever the summary
         # exceeds capacity, every counter drops by the (capacity+1)-th largest
         # and non-positive ones go.  A count undercounts the truth by at most
-        # (words in this partition) / (capacity + 1).  Defined inside so that
-        # executors receive it by value, without importing this package.
+        # (words in this partition) / (capacity + 1).  A last row with a null
+        # word carries minus the partition's number of words, so it can never
+        # pass the final threshold.  Defined inside so that executors receive
+        # it by value, without importing this package.
         summary = pd.Series(dtype="int64")
+        seen = 0
         for batch in batches:
+            seen += len(batch)
             summary = summary.add(batch["word"].value_counts(), fill_value=0).astype("int64")
             if len(summary) > capacity:
                 cut = summary.nlargest(capacity + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"word": summary.index.astype(object), "est_count": summary.values})
-
-    tokens = words(df, text_col)
-    total = tokens.agg(F.count(F.lit(1)).alias("_total"))
-    summaries = tokens.mapInPandas(misra_gries, "word string, est_count bigint")
-    estimates = summaries.groupBy("word").agg(F.sum("est_count").alias("est_count"))
-    return (estimates.crossJoin(F.broadcast(total))  # one row: the word total N
-            .where(F.col("est_count") >= F.col("_total") * F.lit(error))
+        words_col = [*summary.index.astype(object), None]
+        yield pd.DataFrame({"word": words_col, "est_count": [*summary.values, -seen]})
+
+    summaries = words(df, text_col).mapInPandas(misra_gries, "word string, est_count bigint")
+    sums = summaries.groupBy("word").agg(F.sum("est_count").alias("est_count"))
+    # N, the number of words; it reads the same aggregate, whose shuffle Spark reuses.
+    total = sums.agg(F.sum(F.when(F.col("word").isNull(), -F.col("est_count"))).alias("_total"))
+    return (sums.crossJoin(F.broadcast(total))  # one row
+            .where(F.col("est_count") >= F.col("_total") * F.lit(Decimal(str(error))))
             .select("word", F.col("est_count").cast("bigint").alias("est_count")))
