@@ -19,7 +19,9 @@ def is_missing(col: Column | str, dtype: DataType) -> Column:
     """Boolean Column: true when ``col`` (of type ``dtype``) holds a missing value."""
     c = F.col(col) if isinstance(col, str) else col
     if isinstance(dtype, StringType):
-        return c.isNull() | (c == "") | (F.lower(strip_whitespace(c)) == "nan")
+        # The cheap substring test guards the regular expression.
+        reads_nan = F.when(F.lower(c).contains("nan"), F.lower(strip_whitespace(c)) == "nan")
+        return c.isNull() | (c == "") | F.coalesce(reads_nan, F.lit(False))
     if isinstance(dtype, (DoubleType, FloatType)):
         return c.isNull() | F.isnan(c)
     return c.isNull()

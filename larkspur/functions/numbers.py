@@ -91,6 +91,6 @@ def plain_decimal_text(value: Column) -> Column:
     return (
         F.when(value.isNull(), F.lit("null"))
         .when(F.isnan(value), F.lit("NaN"))
-        .when(text.rlike(sci), expanded)
+        .when(F.instr(text, "E") > 0, expanded)
         .otherwise(text)
     )

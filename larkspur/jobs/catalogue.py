@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larkspur.operators.cleaning import keep_at_least, keep_between
 from larkspur.operators.profiling import (
     cleaning_audit,
+    describe_numeric,
     missing_profile,
     row_count,
     schema_report,
@@ -29,14 +30,27 @@ def clean_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the catalogue, write it and its reports, and return the cleaned table.
 
     Reports (schema, missing values, row counts, statistics) are written as small
-    tables beside ``cleaned/`` in the run folder.
+    tables beside ``cleaned/`` in the run folder.  The raw catalogue is scanned
+    twice: once for the missing-value profile (which also gives the row count)
+    and once to write the cleaned table.  Row counts after cleaning and the
+    statistics are then read from the written table.
     """
     out = run_folder(spark, "clean_catalogue")
-    report = plan.clean_catalogue(spark, films(spark, tables_dir))
-    report.cleaned.write.parquet(f"{out}/cleaned")
-    for name in ("schema", "missing", "audit", "describe"):
-        getattr(report, name).coalesce(1).write.parquet(f"{out}/report_{name}")
-    return spark.read.parquet(f"{out}/cleaned")
+    raw = films(spark, tables_dir)
+    plan.cleaned(raw).write.parquet(f"{out}/cleaned")
+    cleaned = spark.read.parquet(f"{out}/cleaned")
+    schema_report(spark, raw).coalesce(1).write.parquet(f"{out}/report_schema")
+    missing_profile(raw).coalesce(1).write.parquet(f"{out}/report_missing")
+    missing = spark.read.parquet(f"{out}/report_missing")
+    before = missing.agg(F.max("total_rows").alias("rows_before"))
+    after = cleaned.agg(F.count(F.lit(1)).alias("rows_after_drop"))
+    audit = before.crossJoin(after).select(
+        F.coalesce("rows_before", F.lit(0)).alias("rows_before"), "rows_after_drop",
+        (F.coalesce("rows_before", F.lit(0)) - F.col("rows_after_drop")).alias("rows_dropped"),
+        F.col("rows_after_drop").alias("rows_after_fill"))
+    audit.write.parquet(f"{out}/report_audit")
+    describe_numeric(cleaned, plan.DESCRIBED).coalesce(1).write.parquet(f"{out}/report_describe")
+    return cleaned
 
 
 def analysis_base(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,21 +71,33 @@ def _fs_and_path(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def committed_versions(spark: SparkSession, store: str) -> list[int]:
-    """Versions of ``store`` that Spark finished writing (they hold ``_SUCCESS``)."""
-    fs, root = _fs_and_path(spark, store)
+def committed_partitions(spark: SparkSession, path: str, column: str,
+                         need_success: bool = False) -> list[int]:
+    """Integer values of the ``<column>=<n>`` folders directly under ``path``.
+
+    With ``need_success``, only folders holding Spark's ``_SUCCESS`` marker count.
+    Lists folder names only; no data is read.
+    """
+    fs, root = _fs_and_path(spark, path)
     if not fs.exists(root):
         return []
     jvm = spark.sparkContext._jvm
+    prefix = f"{column}="
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("version=") and name[8:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[8:]))
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            if not need_success or fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[len(prefix):]))
     return sorted(found)
 
 
+def committed_versions(spark: SparkSession, store: str) -> list[int]:
+    """Versions of ``store`` that Spark finished writing (they hold ``_SUCCESS``)."""
+    return committed_partitions(spark, store, "version", need_success=True)
+
+
 def read_snapshot(spark: SparkSession, store: str, version: int | None = None) -> DataFrame:
     """The store's latest committed snapshot (or a given ``version``)."""
     versions = committed_versions(spark, store)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from larkspur.sources.schemas import FILMS_SCHEMA, TEXT_LINES_SCHEMA
 
-__all__ = ["FILMS_SCHEMA", "TEXT_LINES_SCHEMA", "read_table", "table_path"]
+__all__ = ["FILMS_SCHEMA", "TEXT_LINES_SCHEMA", "read_table", "spread", "table_path"]
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -20,3 +20,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df``, spread over every core when its scan has fewer splits than cores.
+
+    A small table stored as one Parquet row group is read by a single task; for
+    per-row work as heavy as JSON decoding or tokenizing, a round-robin
+    repartition first lets every core take part.  A large table already has
+    enough splits and is returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

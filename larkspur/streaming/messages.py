@@ -16,10 +16,13 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from larkspur.operators.keyed_store import committed_partitions
 from larkspur.plans import sensors as plan
 from larkspur.sources.messages import message_stream
+from larkspur.sources.tables import spread
 from larkspur.sources.schemas import (
     ENVELOPE_SCHEMA,
     LOG_SCHEMA,
@@ -27,7 +30,7 @@ from larkspur.sources.schemas import (
     QUARANTINE_SCHEMA,
     STORE_RECORD_SCHEMA,
 )
-from larkspur.streaming.sinks import read_batches, run_available, write_batch
+from larkspur.streaming.sinks import BATCH_COL, read_batches, run_available, write_batch
 
 
 
@@ -59,7 +62,7 @@ def read_published(spark: SparkSession, target: str) -> DataFrame:
 
 def _ingest_batch(batch: DataFrame, batch_id: int, store: str,
                   quarantine: str | None, log: str | None) -> None:
-    decoded = plan.decode(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = plan.decode(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if quarantine:
             write_batch(plan.rejects_of(decoded), quarantine, batch_id)
@@ -82,10 +85,47 @@ def ingest(spark: SparkSession, source: str, store: str, checkpoint: str,
     return run_available(writer, checkpoint, continuous)
 
 
+def _compactions(store: str) -> str:
+    return store.rstrip("/") + "_compacted"
+
+
+def _store_records(spark: SparkSession, store: str, upto: int | None = None) -> DataFrame:
+    """Store records to resolve: the newest compaction plus the batches after it."""
+    batches = read_batches(spark, store, STORE_RECORD_SCHEMA)
+    snapshots = committed_partitions(spark, _compactions(store), "upto", need_success=True)
+    if upto is not None:
+        snapshots = [s for s in snapshots if s <= upto]
+        batches = batches.where(F.col(BATCH_COL) <= upto)
+    if snapshots:
+        base = snapshots[-1]
+        snapshot = spark.read.schema(STORE_RECORD_SCHEMA).parquet(
+            f"{_compactions(store)}/upto={base}")
+        batches = batches.where(F.col(BATCH_COL) > base).drop(BATCH_COL).unionByName(snapshot)
+        return batches
+    return batches.drop(BATCH_COL)
+
+
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The keyed store as of the last committed batch: one record per key."""
-    batches = read_batches(spark, store, STORE_RECORD_SCHEMA).drop("batch_id")
-    return plan.resolve_records(batches).select(*STORE_RECORD_SCHEMA.fieldNames())
+    """The keyed store as of the last written batch: one record per key."""
+    records = _store_records(spark, store)
+    return plan.resolve_records(records).select(*STORE_RECORD_SCHEMA.fieldNames())
+
+
+def compact_store(spark: SparkSession, store: str) -> int | None:
+    """Fold every batch written so far into one resolved snapshot; return its batch id.
+
+    The snapshot goes to ``<store>_compacted/upto=<n>``; later reads combine it
+    with batches after ``n`` only, so their cost stops growing with the stream's
+    age.  Nothing is deleted: older batches stay until an operator removes them.
+    """
+    batches = committed_partitions(spark, store, BATCH_COL)
+    if not batches:
+        return None
+    upto = batches[-1]
+    resolved = plan.resolve_records(_store_records(spark, store, upto))
+    resolved.select(*STORE_RECORD_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(
+        f"{_compactions(store)}/upto={upto}")
+    return upto
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:

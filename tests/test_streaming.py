@@ -82,6 +82,21 @@ def test_ingest_equals_batch_answer_across_restarts(spark, landed_messages, scra
     assert n_rejected == sensor_plan.quarantine(messages).count()
 
 
+def test_compaction_keeps_the_store_and_later_batches(spark, landed_messages, scratch):
+    source, store, ckpt = (os.path.join(scratch, n) for n in ("source", "store", "ckpt"))
+    for chunk in landed_messages[:2]:
+        arrive(chunk, source)
+    msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=1)
+    assert msg_streams.compact_store(spark, store) == 1
+    for chunk in landed_messages[2:]:
+        arrive(chunk, source)
+    msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=1)
+    columns, expected = duck_rows(data_dir("sf0.01"), sensors_sql.SENSOR_INGEST)
+    assert_same_rows(msg_streams.read_store(spark, store).collect(), expected)
+    assert msg_streams.compact_store(spark, store) == 3
+    assert_same_rows(msg_streams.read_store(spark, store).collect(), expected)
+
+
 def test_replayed_batch_leaves_the_store_unchanged(spark, landed_messages, scratch):
     source, store, ckpt = (os.path.join(scratch, n) for n in ("source", "store", "ckpt"))
     for chunk in landed_messages:
