@@ -90,6 +90,15 @@ def device_top_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.device_top_readings(messages(spark, tables_dir))
 
 
+def live_keys_per_device(spark: SparkSession, tables_dir: str,
+                         as_of: str = LIVE_AS_OF) -> DataFrame:
+    return plan.live_keys_per_device(store(spark, tables_dir), messages(spark, tables_dir), as_of)
+
+
+def device_hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.device_hourly_stats(messages(spark, tables_dir))
+
+
 def _store_copy(spark: SparkSession, tables_dir: str, job: str) -> str:
     """A store folder in a fresh run folder, holding the prior store as version 0."""
     target = f"{run_folder(spark, job)}/store"

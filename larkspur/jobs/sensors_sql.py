@@ -212,6 +212,21 @@ DEVICE_TOP_READINGS = _DECODED + """
 SELECT * FROM ranked WHERE rank <= 3
 """
 
+LIVE_KEYS_PER_DEVICE = _DECODED + _WRITES + f"""
+SELECT json_extract_string(value, '$.device_id') AS device_id, count(*) AS live_keys,
+       max(written_at) AS last_write
+FROM last
+WHERE written_at > {_AS_OF} - {_TTL} AND written_at <= {_AS_OF}
+GROUP BY 1
+"""
+
+DEVICE_HOURLY_STATS = _DECODED + """
+SELECT device_id, date_trunc('hour', arrival_time) AS hour, count(*) AS readings,
+       avg(CASE WHEN NOT isnan(temperature) THEN temperature END) AS mean_temperature,
+       avg(CASE WHEN NOT isnan(humidity) THEN humidity END) AS mean_humidity
+FROM accepted GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
     "sensor_ingest": SENSOR_INGEST,
     "live_readings": LIVE_READINGS,
@@ -232,4 +247,6 @@ REFERENCE_SQL = {
     "reading_describe": READING_DESCRIBE,
     "repeated_reading_keys": REPEATED_READING_KEYS,
     "device_top_readings": DEVICE_TOP_READINGS,
+    "live_keys_per_device": LIVE_KEYS_PER_DEVICE,
+    "device_hourly_stats": DEVICE_HOURLY_STATS,
 }

@@ -269,3 +269,30 @@ def sweep_expired(store: DataFrame, as_of: datetime | str) -> DataFrame:
     """Store entries not yet expired at ``as_of`` (``expires_at > as_of``)."""
     return store.where(F.col("expires_at") > instant(as_of))
 
+
+
+def live_keys_per_device(store: DataFrame, messages: DataFrame, as_of: datetime | str,
+                         ttl_seconds: int = TTL_SECONDS) -> DataFrame:
+    """Live keys per device at ``as_of``, with the device's latest live write.
+
+    The device is read from each live record's stored value.
+    """
+    live = live_reading_values(store, messages, as_of, ttl_seconds)
+    return (live.groupBy("device_id")
+            .agg(F.count(F.lit(1)).alias("live_keys"), F.max("written_at").alias("last_write")))
+
+
+def device_hourly_stats(messages: DataFrame) -> DataFrame:
+    """Accepted readings per device and arrival hour, with mean temperature and humidity.
+
+    Means are over values that are neither null nor NaN; -999.0 is a value.
+    """
+    ok = accepted(messages).withColumn("hour", F.date_trunc("hour", F.col("arrival_time")))
+
+    def mean(field: str) -> Column:
+        return F.avg(F.when(usable(F.col(field)), F.col(field)))
+
+    return (ok.groupBy("device_id", "hour")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 mean("temperature").alias("mean_temperature"),
+                 mean("humidity").alias("mean_humidity")))

@@ -158,6 +158,7 @@ PAYLOADS = [
     ('{"device_id": "d", "timestamp": 1.9, "temperature": NaN, "humidity": null}', None),
     ('{"device_id": "D ", "timestamp": -1.9, "fw": "2", "temperature": -999.0}', None),
     ('{"timestamp": 1741316598606, "device_id": "d", "temperature": 20}', None),
+    ('{"device_id": "d", "temperature": "x", "timestamp": 7.5, "temperature": 3}', None),
 ]
 
 
@@ -171,6 +172,8 @@ def test_decode_reasons_and_values(spark):
     assert ok[0].key == "sensor:d:1" and math.isnan(ok[0].temperature) and ok[0].humidity is None
     assert ok[1].key == "sensor:D :-1" and ok[1].temperature == -999.0
     assert ok[2].key == "sensor:d:1741316598606" and ok[2].reading_ts == 1741316598606.0
+    # A repeated key: the last occurrence counts, as in Python's json module.
+    assert ok[3].key == "sensor:d:7" and ok[3].temperature == 3.0
 
 
 def _envelopes(spark, rows):
