@@ -2,6 +2,7 @@
 
 from larkspur.functions.missing import is_missing
 from larkspur.functions.numbers import (
+    mean_exact,
     mean_rounded,
     mean_rounding_aggs,
     plain_decimal_text,
@@ -12,6 +13,7 @@ __all__ = [
     "WHITESPACE_CLASS",
     "WORD_PATTERN",
     "is_missing",
+    "mean_exact",
     "mean_rounded",
     "mean_rounding_aggs",
     "plain_decimal_text",

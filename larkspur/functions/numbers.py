@@ -62,6 +62,21 @@ def mean_rounded(prefix: str, digits: int = 2, half_even: bool = False) -> Colum
     )
 
 
+def mean_exact(prefix: str) -> Column:
+    """Unrounded mean from ``mean_rounding_aggs``: the exact micro-unit sum divided once.
+
+    The same value whatever the partitioning or summation order (a double
+    ``avg`` may differ in its last bits between runs).  Null with no values,
+    NaN (or infinite) when any value was.
+    """
+    n, total = f"`{prefix}_n`", f"`{prefix}_micro`"
+    odd, dbl = f"`{prefix}_odd`", f"`{prefix}_dbl`"
+    return F.expr(
+        f"CASE WHEN {n} = 0 THEN CAST(NULL AS DOUBLE) WHEN {odd} > 0 THEN {dbl} "
+        f"ELSE CAST({total} AS DOUBLE) / (CAST({n} AS DOUBLE) * {MICRO}.0D) END"
+    )
+
+
 def plain_decimal_text(value: Column) -> Column:
     """Shortest round-trip decimal text of a double, never in exponent form.
 

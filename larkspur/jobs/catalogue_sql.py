@@ -5,28 +5,12 @@ and compare the result with the Spark job.  Rounded means use exact integer
 arithmetic on micro-units, the same rule as ``larkspur.functions.numbers``.
 """
 
+from larkspur.functions.text import WHITESPACE_CLASS
+from larkspur.jobs.sql_fragments import exact_mean as _exact_mean
+from larkspur.jobs.sql_fragments import rounded_mean as _rounded_mean
+
 UNKNOWN = "未知"  # fill value for a missing genre or country list ("unknown")
-_WS = (r"\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-       r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}")
-
-
-def _rounded_mean(col: str, half_even: bool = False) -> str:
-    """Aggregate SQL: mean of non-null ``col`` rounded to 2 decimals, exactly."""
-    s = (f"sum(TRY_CAST(round(CASE WHEN abs({col}) < 1e12 THEN {col} END * 1000000) "
-         "AS BIGINT))")
-    n = f"count({col})"
-    d = f"({n} * 10000)"
-    q = f"(abs({s}) // {d})"
-    r = f"(abs({s}) % {d})"
-    if half_even:
-        bump = f"(2 * {r} > {d} OR (2 * {r} = {d} AND {q} % 2 = 1))"
-    else:
-        bump = f"(2 * {r} >= {d})"
-    steps = f"({q} + CASE WHEN {bump} THEN 1 ELSE 0 END)"
-    odd = f"count(*) FILTER (WHERE {col} IS NOT NULL AND NOT abs({col}) < 1e12)"
-    return (f"CASE WHEN {n} = 0 THEN CAST(NULL AS DOUBLE) "
-            f"WHEN {odd} > 0 THEN avg({col}) "
-            f"ELSE CAST(CASE WHEN {s} < 0 THEN -{steps} ELSE {steps} END AS DOUBLE) / 100.0 END")
+_WS = WHITESPACE_CLASS
 
 
 _COLUMNS = ("film_id, title, original_title, directors, genres, countries, summary, "
@@ -72,14 +56,14 @@ _USABLE = "CASE WHEN NOT isnan(rating_score) THEN rating_score END"
 
 GENRE_RATED_STATS = f"""
 WITH base AS ({_COMPARISON_BASE}), pairs AS ({_PAIRS})
-SELECT genre, count({_USABLE}) AS rated_count, avg({_USABLE}) AS mean_rating
+SELECT genre, count({_USABLE}) AS rated_count, {_exact_mean(_USABLE)} AS mean_rating
 FROM pairs GROUP BY genre
 """
 
 GENRE_RATINGS_RATED_ONLY = f"""
 WITH base AS ({_COMPARISON_BASE}),
 pairs AS (SELECT genre, {_USABLE} AS r FROM ({_PAIRS})),
-stats AS (SELECT genre, count(r) AS movie_count, avg(r) AS mean,
+stats AS (SELECT genre, count(r) AS movie_count, {_exact_mean('r')} AS mean,
                  {_rounded_mean('r', half_even=True)} AS avg_rating
           FROM pairs GROUP BY genre)
 SELECT genre, movie_count, avg_rating FROM stats WHERE movie_count >= 10

@@ -8,6 +8,8 @@ two equal keys in one object where Spark keeps the last; payloads here have
 no repeated keys.
 """
 
+from larkspur.jobs.sql_fragments import rounded_mean
+
 _NUMERIC = "('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')"
 
 _DECODED = f"""
@@ -220,11 +222,14 @@ WHERE written_at > {_AS_OF} - {_TTL} AND written_at <= {_AS_OF}
 GROUP BY 1
 """
 
-DEVICE_HOURLY_STATS = _DECODED + """
+DEVICE_HOURLY_STATS = _DECODED + f"""
+, usable AS (
+  SELECT device_id, arrival_time,
+         CASE WHEN NOT isnan(temperature) THEN temperature END AS t,
+         CASE WHEN NOT isnan(humidity) THEN humidity END AS h FROM accepted)
 SELECT device_id, date_trunc('hour', arrival_time) AS hour, count(*) AS readings,
-       avg(CASE WHEN NOT isnan(temperature) THEN temperature END) AS mean_temperature,
-       avg(CASE WHEN NOT isnan(humidity) THEN humidity END) AS mean_humidity
-FROM accepted GROUP BY 1, 2
+       {rounded_mean('t')} AS mean_temperature, {rounded_mean('h')} AS mean_humidity
+FROM usable GROUP BY 1, 2
 """
 
 REFERENCE_SQL = {

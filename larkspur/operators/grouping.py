@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.functions.numbers import mean_rounded, mean_rounding_aggs
+from larkspur.functions.numbers import mean_exact, mean_rounded, mean_rounding_aggs
 from larkspur.operators.cleaning import usable
 
 
@@ -49,13 +49,14 @@ def usable_stats(df: DataFrame, keys: Sequence[str], value: str,
                  rounded_name: str | None = None, digits: int = 2) -> DataFrame:
     """Count and unrounded mean of the usable values (neither null nor NaN) per group.
 
-    Groups with no usable value are kept, with count 0 and a null mean.  When
-    ``rounded_name`` is given, the mean is also returned rounded half to even.
+    Groups with no usable value are kept, with count 0 and a null mean.  The
+    mean is exact for values with at most six decimals (see
+    ``larkspur.functions.numbers``).  When ``rounded_name`` is given, the mean
+    is also returned rounded half to even.
     """
     v = F.when(usable(F.col(value)), F.col(value))
-    out = df.groupBy(*keys).agg(F.count(v).alias(count_name), F.avg(v).alias(mean_name),
-                                *mean_rounding_aggs(v, "_m"))
-    cols = [*keys, count_name, mean_name]
+    out = df.groupBy(*keys).agg(F.count(v).alias(count_name), *mean_rounding_aggs(v, "_m"))
+    cols = [*keys, count_name, mean_exact("_m").alias(mean_name)]
     if rounded_name:
         cols.append(mean_rounded("_m", digits, half_even=True).alias(rounded_name))
     return out.select(*cols)

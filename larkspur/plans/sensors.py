@@ -18,6 +18,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larkspur.functions.numbers import mean_rounded, mean_rounding_aggs
 from larkspur.functions.readings import (
     READINGS_TOPIC,
     decode_columns,
@@ -285,14 +286,18 @@ def live_keys_per_device(store: DataFrame, messages: DataFrame, as_of: datetime
 def device_hourly_stats(messages: DataFrame) -> DataFrame:
     """Accepted readings per device and arrival hour, with mean temperature and humidity.
 
-    Means are over values that are neither null nor NaN; -999.0 is a value.
+    Means are over values that are neither null nor NaN (-999.0 is a value),
+    rounded exactly to two decimals with halves away from zero.
     """
     ok = accepted(messages).withColumn("hour", F.date_trunc("hour", F.col("arrival_time")))
 
-    def mean(field: str) -> Column:
-        return F.avg(F.when(usable(F.col(field)), F.col(field)))
+    def usable_value(field: str) -> Column:
+        return F.when(usable(F.col(field)), F.col(field))
 
     return (ok.groupBy("device_id", "hour")
             .agg(F.count(F.lit(1)).alias("readings"),
-                 mean("temperature").alias("mean_temperature"),
-                 mean("humidity").alias("mean_humidity")))
+                 *mean_rounding_aggs(usable_value("temperature"), "_t"),
+                 *mean_rounding_aggs(usable_value("humidity"), "_h"))
+            .select("device_id", "hour", "readings",
+                    mean_rounded("_t").alias("mean_temperature"),
+                    mean_rounded("_h").alias("mean_humidity")))
