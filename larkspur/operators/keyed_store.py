@@ -71,6 +71,21 @@ def _fs_and_path(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def list_folders(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """``(name, committed)`` for each folder directly under ``path``.
+
+    ``committed`` tells whether Spark finished the write (a ``_SUCCESS`` marker).
+    Lists names only; no data is read.
+    """
+    fs, root = _fs_and_path(spark, path)
+    if not fs.exists(root):
+        return []
+    jvm = spark.sparkContext._jvm
+    return [(st.getPath().getName(),
+             bool(fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))))
+            for st in fs.listStatus(root) if st.isDirectory()]
+
+
 def committed_partitions(spark: SparkSession, path: str, column: str,
                          need_success: bool = False) -> list[int]:
     """Integer values of the ``<column>=<n>`` folders directly under ``path``.

@@ -2,6 +2,6 @@
 
 Sinks are idempotent so that a restart or a replayed micro-batch leaves the
 same result: file sinks keep their own commit log, and ``foreachBatch`` sinks
-write each micro-batch into its own ``batch_id=<n>`` partition with dynamic
-partition overwrite, so replaying batch n replaces exactly what it wrote.
+write each micro-batch once into its own folder (``larkspur.streaming.sinks``);
+a replayed batch that is already complete writes nothing.
 """

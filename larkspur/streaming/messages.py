@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larkspur.operators.keyed_store import committed_partitions
@@ -30,7 +29,13 @@ from larkspur.sources.schemas import (
     QUARANTINE_SCHEMA,
     STORE_RECORD_SCHEMA,
 )
-from larkspur.streaming.sinks import BATCH_COL, read_batches, run_available, write_batch
+from larkspur.streaming.sinks import (
+    BATCH_COL,
+    committed_batches,
+    read_batches,
+    run_available,
+    write_batch,
+)
 
 
 
@@ -91,18 +96,16 @@ def _compactions(store: str) -> str:
 
 def _store_records(spark: SparkSession, store: str, upto: int | None = None) -> DataFrame:
     """Store records to resolve: the newest compaction plus the batches after it."""
-    batches = read_batches(spark, store, STORE_RECORD_SCHEMA)
     snapshots = committed_partitions(spark, _compactions(store), "upto", need_success=True)
     if upto is not None:
         snapshots = [s for s in snapshots if s <= upto]
-        batches = batches.where(F.col(BATCH_COL) <= upto)
-    if snapshots:
-        base = snapshots[-1]
-        snapshot = spark.read.schema(STORE_RECORD_SCHEMA).parquet(
-            f"{_compactions(store)}/upto={base}")
-        batches = batches.where(F.col(BATCH_COL) > base).drop(BATCH_COL).unionByName(snapshot)
+    base = snapshots[-1] if snapshots else None
+    batches = read_batches(spark, store, STORE_RECORD_SCHEMA, after=base, upto=upto)
+    batches = batches.drop(BATCH_COL)
+    if base is None:
         return batches
-    return batches.drop(BATCH_COL)
+    snapshot = spark.read.schema(STORE_RECORD_SCHEMA).parquet(f"{_compactions(store)}/upto={base}")
+    return batches.unionByName(snapshot)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
@@ -118,10 +121,10 @@ def compact_store(spark: SparkSession, store: str) -> int | None:
     with batches after ``n`` only, so their cost stops growing with the stream's
     age.  Nothing is deleted: older batches stay until an operator removes them.
     """
-    batches = committed_partitions(spark, store, BATCH_COL)
+    batches = committed_batches(spark, store)
     if not batches:
         return None
-    upto = batches[-1]
+    upto = max(batches)
     resolved = plan.resolve_records(_store_records(spark, store, upto))
     resolved.select(*STORE_RECORD_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(
         f"{_compactions(store)}/upto={upto}")

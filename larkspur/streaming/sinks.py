@@ -1,34 +1,70 @@
-"""Helpers shared by the streaming jobs."""
+"""Write-once micro-batch tables shared by the streaming jobs.
+
+Each micro-batch is written to its own folder ``batch-<id>-<attempt>`` and
+never touched again.  Spark writes ``_SUCCESS`` when a folder is complete; a
+replay of batch ``id`` (after a restart) does nothing if a complete folder for
+it exists, and otherwise writes a new attempt beside any half-written one.
+Readers take the first complete attempt of every batch, so a batch counts
+exactly once and nothing is ever deleted.
+"""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
+from larkspur.operators.keyed_store import list_folders
+
 BATCH_COL = "batch_id"
+_FOLDER = re.compile(r"^batch-(\d+)-(\d+)$")
+
+
+def _folders(spark: SparkSession, target: str) -> dict[int, list[tuple[int, bool]]]:
+    """Attempts of every batch under ``target``: batch id -> [(attempt, complete)]."""
+    found: dict[int, list[tuple[int, bool]]] = {}
+    for name, complete in list_folders(spark, target):
+        m = _FOLDER.match(name)
+        if m:
+            found.setdefault(int(m.group(1)), []).append((int(m.group(2)), complete))
+    return found
 
 
 def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
-    """Write one micro-batch as partition ``batch_id=<n>`` of ``target``, replacing
-    that partition only (a replay of the batch rewrites the same rows)."""
-    (df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COL)
-     .parquet(target))
+    """Write micro-batch ``batch_id`` of ``target`` once."""
+    attempts = _folders(df.sparkSession, target).get(batch_id, [])
+    if any(complete for _, complete in attempts):
+        return
+    attempt = max((a for a, _ in attempts), default=-1) + 1
+    df.write.mode("errorifexists").parquet(
+        f"{target.rstrip('/')}/batch-{batch_id:012d}-{attempt}")
+
+
+def committed_batches(spark: SparkSession, target: str) -> dict[int, str]:
+    """Batch id -> folder of its first complete attempt."""
+    chosen = {}
+    for batch, attempts in _folders(spark, target).items():
+        done = sorted(a for a, complete in attempts if complete)
+        if done:
+            chosen[batch] = f"{target.rstrip('/')}/batch-{batch:012d}-{done[0]}"
+    return chosen
 
 
-def read_batches(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """All micro-batches written to ``target`` (empty with ``schema`` if none yet)."""
+def read_batches(spark: SparkSession, target: str, schema: StructType,
+                 after: int | None = None, upto: int | None = None) -> DataFrame:
+    """Rows of the complete micro-batches in ``(after, upto]`` with their ``batch_id``."""
+    chosen = committed_batches(spark, target)
+    paths = [p for b, p in sorted(chosen.items())
+             if (after is None or b > after) and (upto is None or b <= upto)]
     full = StructType(list(schema.fields)).add(BATCH_COL, LongType())
-    try:
-        return spark.read.schema(full).parquet(target)
-    except Exception as err:  # no batch committed yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    if not paths:
         return spark.createDataFrame([], full)
+    rows = spark.read.schema(schema).parquet(*paths)
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch-(\d+)-\d+/", 1)
+    return rows.select(*schema.fieldNames(), batch.cast("bigint").alias(BATCH_COL))
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, continuous: bool = False,

@@ -15,6 +15,7 @@ from larkspur.sources.schemas import ENVELOPE_SCHEMA, TEXT_LINES_SCHEMA
 from larkspur.sources.tables import read_table
 from larkspur.streaming import messages as msg_streams
 from larkspur.streaming import words as word_streams
+from larkspur.streaming.sinks import committed_batches
 from tests.conftest import assert_same_rows, data_dir, duck_rows
 
 FILES = 4
@@ -67,8 +68,7 @@ def test_ingest_equals_batch_answer_across_restarts(spark, landed_messages, scra
     for chunk in landed_messages[2:]:
         arrive(chunk, source)
     msg_streams.ingest(spark, source, store, ckpt, quarantine, log, max_files_per_trigger=1)
-    batches = spark.read.parquet(store).select("batch_id").distinct().count()
-    assert batches == FILES
+    assert sorted(committed_batches(spark, store)) == list(range(FILES))
     columns, expected = duck_rows(data_dir("sf0.01"), sensors_sql.SENSOR_INGEST)
     result = msg_streams.read_store(spark, store)
     assert result.columns == columns
@@ -113,7 +113,29 @@ def test_replayed_batch_leaves_the_store_unchanged(spark, landed_messages, scrat
     msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=2)
     after = msg_streams.read_store(spark, store).collect()
     assert_same_rows(after, before)
-    assert spark.read.parquet(store).where(F.col("batch_id") == last).count() > 0
+    assert last in committed_batches(spark, store)
+
+
+def test_half_written_batch_is_ignored_and_rewritten(spark, landed_messages, scratch):
+    source, store, ckpt = (os.path.join(scratch, n) for n in ("source", "store", "ckpt"))
+    for chunk in landed_messages[:2]:
+        arrive(chunk, source)
+    msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=1)
+    # Simulate a crash inside batch 1's write: its folder lost the completion
+    # marker, and the stream did not record the batch as committed.
+    folder = committed_batches(spark, store)[1]
+    os.remove(os.path.join(folder, "_SUCCESS"))
+    for name in ("1", ".1.crc"):
+        path = os.path.join(ckpt, "commits", name)
+        if os.path.exists(path):
+            os.remove(path)
+    assert 1 not in committed_batches(spark, store)
+    for chunk in landed_messages[2:]:
+        arrive(chunk, source)
+    msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=1)
+    assert committed_batches(spark, store)[1].endswith("-1")
+    columns, expected = duck_rows(data_dir("sf0.01"), sensors_sql.SENSOR_INGEST)
+    assert_same_rows(msg_streams.read_store(spark, store).collect(), expected)
 
 
 def test_mirror_topic_delivers_each_message_once(spark, landed_messages, scratch):
