@@ -51,6 +51,7 @@ def test_tokenize_equals_python_split(spark, lines):
 
 
 def test_missing_values_by_type(spark):
+    # Made-up values: each kind of missing text, NaN and null.
     df = spark.createDataFrame(
         [(None, None, None), ("", float("nan"), 1), ("NaN", 1.0, None), (" Nan ", 2.0, 3),
          (" ", 3.0, 4), ("abc", 4.0, 5)], "s string, d double, i int")
@@ -177,6 +178,7 @@ def test_decode_reasons_and_values(spark):
 
 
 def _envelopes(spark, rows):
+    """Envelopes around made-up payloads, one second apart from T0 as given."""
     return spark.createDataFrame(
         [Row(msg_id=i, topic="sensors/temperature", client_id="edge-1", payload=p,
              arrival_time=T0 + timedelta(seconds=s)) for i, (p, s) in enumerate(rows)],
@@ -211,6 +213,7 @@ def test_merge_twice_changes_nothing_and_sweep(spark):
     msgs = _envelopes(spark, [('{"device_id": "d", "timestamp": 10.5}', 0),
                               ('{"device_id": "d", "timestamp": 10.2}', 60),
                               ('{"device_id": "e", "timestamp": 3}', 60), ('{bad', 70)])
+    # A made-up prior store: one key the messages overwrite, one long expired.
     store = spark.createDataFrame(
         [("sensor:d:10", "old", T0 - timedelta(seconds=10), T0 + timedelta(seconds=3590)),
          ("sensor:z:1", "z", T0 - timedelta(hours=2), T0 - timedelta(hours=1))],
