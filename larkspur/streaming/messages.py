@@ -65,28 +65,35 @@ def read_published(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(PUBLISHED_SCHEMA).parquet(target)
 
 
-def _ingest_batch(batch: DataFrame, batch_id: int, store: str,
-                  quarantine: str | None, log: str | None) -> None:
+def _ingest_batch(batch: DataFrame, batch_id: int, store: str, quarantine: str | None,
+                  log: str | None, compact_every: int | None) -> None:
     decoded = plan.decode(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if quarantine:
-            write_batch(plan.rejects_of(decoded), quarantine, batch_id)
+            write_batch(plan.rejects_of(decoded), quarantine, batch_id, rebalance=True)
         readings = plan.accepted_of(decoded)
         write_batch(plan.resolve_records(plan.store_records(readings)), store, batch_id)
         if log:
-            write_batch(plan.log_lines(readings), log, batch_id)
+            write_batch(plan.log_lines(readings), log, batch_id, rebalance=True)
     finally:
         decoded.unpersist()
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact_store(batch.sparkSession, store)
 
 
 def ingest(spark: SparkSession, source: str, store: str, checkpoint: str,
            quarantine: str | None = None, log: str | None = None,
-           max_files_per_trigger: int | None = None,
-           continuous: bool = False) -> StreamingQuery:
-    """Ingest readings into the keyed store; the last arrival of each key wins."""
+           max_files_per_trigger: int | None = None, continuous: bool = False,
+           compact_every: int | None = None) -> StreamingQuery:
+    """Ingest readings into the keyed store; the last arrival of each key wins.
+
+    Rejected messages go to ``quarantine`` and one log line per stored reading
+    to ``log`` when given.  With ``compact_every = k`` the store is compacted
+    after every k-th micro-batch.
+    """
     stream = message_stream(spark, source, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: _ingest_batch(df, batch_id, store, quarantine, log))
+        lambda df, batch_id: _ingest_batch(df, batch_id, store, quarantine, log, compact_every))
     return run_available(writer, checkpoint, continuous)
 
 
@@ -125,6 +132,8 @@ def compact_store(spark: SparkSession, store: str) -> int | None:
     if not batches:
         return None
     upto = max(batches)
+    if upto in committed_partitions(spark, _compactions(store), "upto", need_success=True):
+        return upto
     resolved = plan.resolve_records(_store_records(spark, store, upto))
     resolved.select(*STORE_RECORD_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(
         f"{_compactions(store)}/upto={upto}")

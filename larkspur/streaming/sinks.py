@@ -33,12 +33,18 @@ def _folders(spark: SparkSession, target: str) -> dict[int, list[tuple[int, bool
     return found
 
 
-def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
-    """Write micro-batch ``batch_id`` of ``target`` once."""
+def write_batch(df: DataFrame, target: str, batch_id: int, rebalance: bool = False) -> None:
+    """Write micro-batch ``batch_id`` of ``target`` once.
+
+    ``rebalance`` lets adaptive execution size the files (one shuffle), for rows
+    that come straight from the source rather than from an aggregate.
+    """
     attempts = _folders(df.sparkSession, target).get(batch_id, [])
     if any(complete for _, complete in attempts):
         return
     attempt = max((a for a, _ in attempts), default=-1) + 1
+    if rebalance:
+        df = df.hint("rebalance")
     df.write.mode("errorifexists").parquet(
         f"{target.rstrip('/')}/batch-{batch_id:012d}-{attempt}")
 

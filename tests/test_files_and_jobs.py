@@ -102,3 +102,12 @@ def test_analysis_run_holds_all_four_results(spark):
     expected = {name: getattr(catalogue_jobs, name)(spark, data_dir("sf0.01")).count()
                 for name in ("genre_ratings", "most_rated", "yearly_trend", "top_rated_per_year")}
     assert counts == expected
+
+
+def test_command_line_runner_writes_a_job_result(spark):
+    from larkspur.__main__ import main
+
+    out = os.path.join(tempfile.mkdtemp(prefix="larkspur-cli-"), "result")
+    main(["yearly_trend", data_dir("sf0.01"), "--out", out])
+    expected = catalogue_jobs.yearly_trend(spark, data_dir("sf0.01")).collect()
+    assert_same_rows(spark.read.parquet(out).collect(), expected)

@@ -97,6 +97,16 @@ def test_compaction_keeps_the_store_and_later_batches(spark, landed_messages, sc
     assert_same_rows(msg_streams.read_store(spark, store).collect(), expected)
 
 
+def test_ingest_compacts_on_its_own(spark, landed_messages, scratch):
+    source, store, ckpt = (os.path.join(scratch, n) for n in ("source", "store", "ckpt"))
+    for chunk in landed_messages:
+        arrive(chunk, source)
+    msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=1, compact_every=2)
+    assert sorted(os.listdir(store + "_compacted")) == ["upto=1", "upto=3"]
+    columns, expected = duck_rows(data_dir("sf0.01"), sensors_sql.SENSOR_INGEST)
+    assert_same_rows(msg_streams.read_store(spark, store).collect(), expected)
+
+
 def test_replayed_batch_leaves_the_store_unchanged(spark, landed_messages, scratch):
     source, store, ckpt = (os.path.join(scratch, n) for n in ("source", "store", "ckpt"))
     for chunk in landed_messages:
