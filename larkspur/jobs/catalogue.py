@@ -64,7 +64,7 @@ def catalogue_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The analysis job as a whole: prepare once, then four results, each shown.
 
     The prepared table is written once and all four queries read it.  Returns
-    the results stacked as ``(result, position, row)`` with ``row`` as JSON.
+    the four results stacked as ``(result, row)``, each row as JSON text.
     """
     base = analysis_base(spark, tables_dir)
     # The prepared table already had the drop and fill applied; re-applying
