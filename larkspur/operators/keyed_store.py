@@ -5,8 +5,8 @@ are ordered by an ``order`` struct such as ``(written_at, source, msg_id)``,
 regardless of the reading's own timestamp.  A key expires ``ttl`` seconds after
 its last write; a new write restarts the clock.
 
-* ``latest_per_key`` resolves writes with ``max_by``, a partial aggregate: each
-  partition keeps only its newest write per key before the shuffle.
+* ``latest_per_key`` keeps the newest write per key; each partition keeps only
+  its newest write per key before the shuffle.
 * ``live_at`` first keeps the writes inside ``(as_of - ttl, as_of]`` and then
   resolves them.  That is exact - if a key has any write in the window, its
   last write up to ``as_of`` is in the window too - and it lets the time filter
@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -38,10 +38,16 @@ def instant(value: datetime | str | int) -> Column:
 
 def latest_per_key(writes: DataFrame, key: str, order: Sequence[str],
                    values: Sequence[str]) -> DataFrame:
-    """One row per ``key``: the ``values`` of its greatest write in ``order``."""
-    return (writes.groupBy(key)
-            .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_w"))
-            .select(key, *[F.col(f"_w.{v}").alias(v) for v in values]))
+    """One row per ``key``: the ``values`` of its greatest write in ``order``.
+
+    Planned as ``row_number() = 1`` per key, which Spark limits on every
+    partition before the shuffle (``WindowGroupLimit``): each partition sends
+    at most one write per key, like a partial aggregate.
+    """
+    newest_first = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return (writes.withColumn("_newest", F.row_number().over(newest_first))
+            .where(F.col("_newest") == 1)
+            .select(key, *values))
 
 
 def within_lifetime(writes: DataFrame, time_col: str, as_of: Column,
