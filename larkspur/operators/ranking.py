@@ -19,6 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Largest number of (partition, group) spans joined by broadcast; a span is a
+# group key and three longs, so this bounds the broadcast to tens of megabytes.
+MAX_BROADCAST_SPANS = 1_000_000
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` (a global top-k, no full sort)."""
     return df.orderBy(*order).limit(k)
@@ -62,7 +67,11 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         F.col("_part").alias("_span_part"),
         *[F.col(k).alias(f"_span_key{i}") for i, k in enumerate(keys)],
         "_first",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")).checkpoint(eager=True)
+    # Without keys there is one span per partition; with keys, broadcast only
+    # after counting them, so the sorted rows are never shuffled for the join.
+    if not keys or spans.count() <= MAX_BROADCAST_SPANS:
+        spans = F.broadcast(spans)
     # Null-safe: a null key (sorted first) is a group like any other.
     cond = F.col("_part") == F.col("_span_part")
     for i, k in enumerate(keys):
