@@ -227,7 +227,8 @@ DEVICE_HOURLY_STATS = _DECODED + f"""
   SELECT device_id, arrival_time,
          CASE WHEN NOT isnan(temperature) THEN temperature END AS t,
          CASE WHEN NOT isnan(humidity) THEN humidity END AS h FROM accepted)
-SELECT device_id, date_trunc('hour', arrival_time) AS hour, count(*) AS readings,
+SELECT device_id, to_timestamp(epoch_us(arrival_time) // 3600000000 * 3600) AS hour,
+       count(*) AS readings,
        {rounded_mean('t')} AS mean_temperature, {rounded_mean('h')} AS mean_humidity
 FROM usable GROUP BY 1, 2
 """

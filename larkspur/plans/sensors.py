@@ -286,10 +286,13 @@ def live_keys_per_device(store: DataFrame, messages: DataFrame, as_of: datetime
 def device_hourly_stats(messages: DataFrame) -> DataFrame:
     """Accepted readings per device and arrival hour, with mean temperature and humidity.
 
-    Means are over values that are neither null nor NaN (-999.0 is a value),
-    rounded exactly to two decimals with halves away from zero.
+    Hours are UTC hours whatever the session time zone.  Means are over values
+    that are neither null nor NaN (-999.0 is a value), rounded exactly to two
+    decimals with halves away from zero.
     """
-    ok = accepted(messages).withColumn("hour", F.date_trunc("hour", F.col("arrival_time")))
+    hour_us = 3_600_000_000
+    start = F.floor(F.unix_micros(F.col("arrival_time")) / F.lit(hour_us)) * F.lit(hour_us)
+    ok = accepted(messages).withColumn("hour", F.timestamp_micros(start.cast("bigint")))
 
     def usable_value(field: str) -> Column:
         return F.when(usable(F.col(field)), F.col(field))
