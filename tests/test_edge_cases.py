@@ -227,3 +227,19 @@ def test_merge_twice_changes_nothing_and_sweep(spark):
     assert set(merged) == {"sensor:d:10", "sensor:e:3", "sensor:z:1"}
     swept = sensor_plan.sweep_expired(once, T0)
     assert {r.store_key for r in swept.collect()} == {"sensor:d:10", "sensor:e:3"}
+
+
+def test_date_columns_are_missing_only_when_null(spark):
+    df = spark.createDataFrame([(None,), ("2024-01-01",)], "d string").select(
+        F.to_date("d").alias("d"))
+    row = missing_profile(df).collect()[0]
+    assert (row.missing_count, row.total_rows, row.missing_pct) == (1, 2, 50.0)
+
+
+def test_lifetime_follows_arrival_not_reading_time(spark):
+    day_old = (T0 - timedelta(days=1)).timestamp()
+    # Made-up reading stamped a day before it arrives at T0.
+    msgs = _envelopes(spark, [(f'{{"device_id": "d", "timestamp": {day_old}}}', 0)])
+    live = sensor_plan.expire_after(msgs, T0 + timedelta(seconds=3599)).collect()
+    assert len(live) == 1 and live[0].expires_at == T0.replace(tzinfo=None) + timedelta(hours=1)
+    assert sensor_plan.expire_after(msgs, T0 + timedelta(seconds=3600)).count() == 0
