@@ -23,14 +23,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df``, spread over every core when its scan has fewer splits than cores.
+    """``df``, spread over the cores when its scan has fewer splits than cores.
 
     A small table stored as one Parquet row group is read by a single task; for
     per-row work as heavy as JSON decoding or tokenizing, a round-robin
     repartition first lets every core take part.  A large table already has
     enough splits and is returned unchanged, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    spark = df.sparkSession
+    # No wider than the session's shuffle parallelism: a small input on a very
+    # large cluster should not turn into thousands of near-empty tasks.
+    target = min(spark.sparkContext.defaultParallelism,
+                 int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
     return df
