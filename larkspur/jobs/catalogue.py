@@ -42,11 +42,10 @@ def clean_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema_report(spark, raw).coalesce(1).write.parquet(f"{out}/report_schema")
     missing_profile(raw).coalesce(1).write.parquet(f"{out}/report_missing")
     missing = spark.read.parquet(f"{out}/report_missing")
-    before = missing.agg(F.max("total_rows").alias("rows_before"))
-    after = cleaned.agg(F.count(F.lit(1)).alias("rows_after_drop"))
-    audit = before.crossJoin(after).select(
-        F.coalesce("rows_before", F.lit(0)).alias("rows_before"), "rows_after_drop",
-        (F.coalesce("rows_before", F.lit(0)) - F.col("rows_after_drop")).alias("rows_dropped"),
+    before = F.coalesce(missing.select(F.max("total_rows")).scalar(), F.lit(0))
+    audit = cleaned.agg(F.count(F.lit(1)).alias("rows_after_drop")).select(
+        before.cast("bigint").alias("rows_before"), "rows_after_drop",
+        (before - F.col("rows_after_drop")).cast("bigint").alias("rows_dropped"),
         F.col("rows_after_drop").alias("rows_after_fill"))
     audit.write.parquet(f"{out}/report_audit")
     describe_numeric(cleaned, plan.DESCRIBED).coalesce(1).write.parquet(f"{out}/report_describe")

@@ -85,8 +85,8 @@ def frequent_words(df: DataFrame, text_col: str, support: float = 0.001,
 
     summaries = words(df, text_col).mapInPandas(misra_gries, "word string, est_count bigint")
     sums = summaries.groupBy("word").agg(F.sum("est_count").alias("est_count"))
-    # N, the number of words; it reads the same aggregate, whose shuffle Spark reuses.
-    total = sums.agg(F.sum(F.when(F.col("word").isNull(), -F.col("est_count"))).alias("_total"))
-    return (sums.crossJoin(F.broadcast(total))  # one row
-            .where(F.col("est_count") >= F.col("_total") * F.lit(Decimal(str(error))))
+    # N, the number of words, as a scalar subquery over the same aggregate
+    # (Spark reuses its shuffle).
+    total = sums.select(F.sum(F.when(F.col("word").isNull(), -F.col("est_count")))).scalar()
+    return (sums.where(F.col("est_count") >= total * F.lit(Decimal(str(error))))
             .select("word", F.col("est_count").cast("bigint").alias("est_count")))
