@@ -106,11 +106,27 @@ def _store_copy(spark: SparkSession, tables_dir: str, job: str) -> str:
     return target
 
 
+def upsert_store(spark: SparkSession, store_dir: str, new_messages: DataFrame) -> int:
+    """Upsert accepted readings into the versioned store at ``store_dir``.
+
+    Writes the merged table as the next version and returns its number; the
+    previous version stays readable until then, and two writers racing for the
+    same version cannot both succeed.  Merging the same messages again yields
+    an identical version.
+    """
+    merged = plan.merge_into_store(read_snapshot(spark, store_dir), new_messages)
+    return write_snapshot(merged, store_dir)
+
+
+def sweep_store(spark: SparkSession, store_dir: str, as_of: str) -> int:
+    """Write the next version of the store without the entries expired at ``as_of``."""
+    return write_snapshot(plan.sweep_expired(read_snapshot(spark, store_dir), as_of), store_dir)
+
+
 def store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert all accepted readings into a copy of the store; return the new version."""
     target = _store_copy(spark, tables_dir, "store_merge")
-    merged = plan.merge_into_store(read_snapshot(spark, target), messages(spark, tables_dir))
-    write_snapshot(merged, target)
+    upsert_store(spark, target, messages(spark, tables_dir))
     return read_snapshot(spark, target)
 
 
@@ -118,5 +134,5 @@ def store_expiry_sweep(spark: SparkSession, tables_dir: str,
                        as_of: str = SWEEP_AS_OF) -> DataFrame:
     """Remove expired entries from a copy of the store; return the new version."""
     target = _store_copy(spark, tables_dir, "store_sweep")
-    write_snapshot(plan.sweep_expired(read_snapshot(spark, target), as_of), target)
+    sweep_store(spark, target, as_of)
     return read_snapshot(spark, target)

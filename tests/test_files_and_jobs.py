@@ -111,3 +111,21 @@ def test_command_line_runner_writes_a_job_result(spark):
     main(["yearly_trend", data_dir("sf0.01"), "--out", out])
     expected = catalogue_jobs.yearly_trend(spark, data_dir("sf0.01")).collect()
     assert_same_rows(spark.read.parquet(out).collect(), expected)
+
+
+def test_store_versions_merge_idempotently(spark):
+    from larkspur.jobs import sensors as sensor_jobs
+    from larkspur.operators.keyed_store import committed_versions, read_snapshot, write_snapshot
+
+    tables = data_dir("odd")
+    store = os.path.join(tempfile.mkdtemp(prefix="larkspur-store-"), "store")
+    write_snapshot(sensor_jobs.store(spark, tables), store)
+    messages = sensor_jobs.messages(spark, tables)
+    assert sensor_jobs.upsert_store(spark, store, messages) == 1
+    assert sensor_jobs.upsert_store(spark, store, messages) == 2
+    assert committed_versions(spark, store) == [0, 1, 2]
+    assert_same_rows(read_snapshot(spark, store, 2).collect(),
+                     read_snapshot(spark, store, 1).collect())
+    assert sensor_jobs.sweep_store(spark, store, "2025-03-07T00:00:00+00:00") == 3
+    swept = read_snapshot(spark, store)
+    assert swept.where(F.col("expires_at") <= F.lit("2025-03-07 00:00:00")).count() == 0
