@@ -19,7 +19,7 @@ rule gives the reject reason, in this order:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.functions.numbers import plain_decimal_text
@@ -65,21 +65,25 @@ def _is_absent_or_null(field: Column) -> Column:
     return field.isNull() | F.is_variant_null(field)
 
 
-def decode_columns(payload: Column) -> dict[str, Column]:
-    """Typed fields and reject reason of a payload, as named Columns.
+def parse_both(payload: Column) -> Column:
+    """Struct ``(types, values)``: the payload parsed as VARIANTs and as typed fields."""
+    # Any option keeps Catalyst from splitting the typed parse into one per field.
+    values = F.from_json(payload, _VALUE_SCHEMA, {"allowNonNumericNumbers": "true"})
+    return F.struct(parse_payload(payload).alias("types"), values.alias("values"))
+
+
+def decode_parsed(payload: Column, types: Column, values: Column) -> dict[str, Column]:
+    """Typed fields and reject reason from the two parses of ``payload``.
 
     Keys: ``device_id`` (string), ``reading_ts``, ``temperature``, ``humidity``
     (doubles) and ``reason`` (null for an accepted message).  Values are only
     meaningful when ``reason`` is null.
     """
-    parsed = parse_payload(payload)
-    # Any option keeps Catalyst from splitting this parse into one parse per field.
-    values = F.from_json(payload, _VALUE_SCHEMA, {"allowNonNumericNumbers": "true"})
-    dev, temp, hum, ts = (parsed[f] for f in PAYLOAD_FIELDS)
+    dev, temp, hum, ts = (types[f] for f in PAYLOAD_FIELDS)
     body = F.btrim(payload, F.lit(_JSON_SPACE))
     one_object = (
-        parsed.isNotNull()
-        & parsed[_CORRUPT].isNull()
+        types.isNotNull()
+        & types[_CORRUPT].isNull()
         & body.startswith("{")
         & body.endswith("}")
     )
@@ -101,6 +105,24 @@ def decode_columns(payload: Column) -> dict[str, Column]:
     }
 
 
+def decode_columns(payload: Column) -> dict[str, Column]:
+    """``decode_parsed`` on a payload Column (for use inside a single projection)."""
+    both = parse_both(payload)
+    return decode_parsed(payload, both["types"], both["values"])
+
+
+def decode_frame(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """``df`` with the decoded fields and ``reason`` of its ``payload`` column added.
+
+    The two parses run inside a one-row generator (``inline``), so each message
+    is parsed exactly once per schema, after any repartition of ``df``; filters
+    on the decoded fields stay above the parse instead of re-running it.
+    """
+    parsed = df.select("*", F.inline(F.array(parse_both(F.col(payload)))))
+    cols = decode_parsed(F.col(payload), F.col("types"), F.col("values"))
+    return parsed.select(*df.columns, *[c.alias(n) for n, c in cols.items()])
+
+
 def whole_second_text(ts: Column) -> Column:
     """The timestamp truncated toward zero, in plain digits (1.9 -> 1, -1.9 -> -1)."""
     as_long = ts.try_cast("bigint")  # truncates toward zero; null beyond the bigint range

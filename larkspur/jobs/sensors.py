@@ -11,15 +11,15 @@ from larkspur.operators.keyed_store import read_snapshot, write_snapshot
 from larkspur.plans import sensors as plan
 from larkspur.session import run_folder
 from larkspur.sources.messages import ENVELOPE_SCHEMA, STORE_SCHEMA
-from larkspur.sources.tables import read_table, spread
+from larkspur.sources.tables import read_table
 
 LIVE_AS_OF = "2025-03-05T12:00:00+00:00"
 SWEEP_AS_OF = "2025-03-01T00:30:00+00:00"
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Message envelopes, spread over all cores for decoding."""
-    return spread(read_table(spark, tables_dir, "sensor_messages", ENVELOPE_SCHEMA))
+    """Message envelopes (decoding spreads a too-coarse scan over the cores)."""
+    return read_table(spark, tables_dir, "sensor_messages", ENVELOPE_SCHEMA)
 
 
 def store(spark: SparkSession, tables_dir: str) -> DataFrame:

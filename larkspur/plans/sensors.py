@@ -22,6 +22,7 @@ from larkspur.functions.numbers import mean_rounded, mean_rounding_aggs
 from larkspur.functions.readings import (
     READINGS_TOPIC,
     decode_columns,
+    decode_frame,
     reading_json,
     reading_key,
     reading_log_line,
@@ -36,6 +37,7 @@ from larkspur.operators.keyed_store import (
 )
 from larkspur.operators.profiling import percent_of
 from larkspur.operators.ranking import top_n_per_group
+from larkspur.sources.tables import spread_width
 
 TTL_SECONDS = 3600
 OUTGOING_TOPIC = "readings/clean"
@@ -50,9 +52,19 @@ def on_topic(messages: DataFrame, topic: str = READINGS_TOPIC) -> DataFrame:
 
 
 def decode(messages: DataFrame) -> DataFrame:
-    """Reading messages with typed fields and ``reason`` (null when accepted)."""
+    """Reading messages with typed fields and ``reason`` (null when accepted).
+
+    Input with enough splits is decoded in plain projections.  A batch input
+    with fewer splits than cores is first spread over them, and its payloads
+    are parsed inside a generator: otherwise Catalyst would push the reject
+    test, and with it a parse, beneath the spread into the single scan task.
+    """
+    readings = on_topic(messages)
+    width = spread_width(readings)
+    if width:
+        return decode_frame(readings.repartition(width))
     cols = decode_columns(F.col("payload"))
-    return on_topic(messages).select("*", *[c.alias(n) for n, c in cols.items()])
+    return readings.select("*", *[c.alias(n) for n, c in cols.items()])
 
 
 def accepted(messages: DataFrame) -> DataFrame:

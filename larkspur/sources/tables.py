@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 
 from larkspur.sources.schemas import FILMS_SCHEMA, TEXT_LINES_SCHEMA
 
-__all__ = ["FILMS_SCHEMA", "TEXT_LINES_SCHEMA", "read_table", "spread", "table_path"]
+__all__ = ["FILMS_SCHEMA", "TEXT_LINES_SCHEMA", "read_table", "spread", "spread_width",
+           "table_path"]
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -22,6 +23,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(table_path(tables_dir, name))
 
 
+def spread_width(df: DataFrame) -> int | None:
+    """Partitions to spread a batch ``df`` over, or None when it has enough splits.
+
+    A small table stored as one Parquet row group is read by a single task; for
+    per-row work as heavy as JSON decoding or tokenizing, every core should take
+    part.  The width is capped at the session's shuffle parallelism, so a small
+    input on a very large cluster does not become thousands of near-empty tasks.
+    """
+    if df.isStreaming:
+        return None
+    spark = df.sparkSession
+    target = min(spark.sparkContext.defaultParallelism,
+                 int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return target if df.rdd.getNumPartitions() < target else None
+
+
 def spread(df: DataFrame) -> DataFrame:
     """``df``, spread over the cores when its scan has fewer splits than cores.
 
@@ -30,11 +47,5 @@ def spread(df: DataFrame) -> DataFrame:
     repartition first lets every core take part.  A large table already has
     enough splits and is returned unchanged, without a shuffle.
     """
-    spark = df.sparkSession
-    # No wider than the session's shuffle parallelism: a small input on a very
-    # large cluster should not turn into thousands of near-empty tasks.
-    target = min(spark.sparkContext.defaultParallelism,
-                 int(spark.conf.get("spark.sql.shuffle.partitions")))
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    width = spread_width(df)
+    return df.repartition(width) if width else df
