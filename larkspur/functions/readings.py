@@ -2,9 +2,10 @@
 
 A reading payload is one JSON object ``{"device_id": str, "temperature": num,
 "humidity": num, "timestamp": num}``; firmware may reorder fields or add some.
-Each top-level field is parsed into a VARIANT, so one JSON parse per message
-tells us both the value and its JSON type: a number ``19.4`` is kept while the
-text ``"19.4"`` rejects the message.  NaN is accepted as a number.
+Each payload is parsed twice, each time in a single pass: with its fields as
+VARIANTs, whose JSON types decide acceptance (a number ``19.4`` is kept while
+the text ``"19.4"`` rejects the message), and with typed fields, which give the
+values quickly and exactly.  NaN is accepted as a number.
 
 A message is accepted when it is one JSON object with a string ``device_id``
 and a numeric ``timestamp``; ``temperature`` and ``humidity`` may be absent or
