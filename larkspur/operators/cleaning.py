@@ -9,13 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 
-def drop_missing(df: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Drop rows where any ``required`` column is null (or NaN, for floats).
-
-    Empty strings are present values and survive.  Same rows as
-    ``df.na.drop(subset=required)``, but written as ``IS NOT NULL`` tests, which
-    the Parquet scan can use to skip row groups.
-    """
+def all_present(df: DataFrame, required: Sequence[str]) -> Column:
+    """True when no ``required`` column is null (or NaN, for floats); '' is present."""
     types = {f.name: f.dataType for f in df.schema.fields}
     keep = F.lit(True)
     for c in required:
@@ -23,7 +18,17 @@ def drop_missing(df: DataFrame, required: Sequence[str]) -> DataFrame:
         if isinstance(types[c], (DoubleType, FloatType)):
             present = present & ~F.isnan(F.col(c))
         keep = keep & present
-    return df.where(keep)
+    return keep
+
+
+def drop_missing(df: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Drop rows where any ``required`` column is null (or NaN, for floats).
+
+    Empty strings are present values and survive.  Same rows as
+    ``df.na.drop(subset=required)``, but written as ``IS NOT NULL`` tests, which
+    the Parquet scan can use to skip row groups.
+    """
+    return df.where(all_present(df, required))
 
 
 def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:

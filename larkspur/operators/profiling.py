@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.functions.missing import is_missing
+from larkspur.operators.cleaning import all_present
 
 
 def schema_report(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -101,11 +102,8 @@ def describe_numeric(df: DataFrame, cols: Sequence[str],
 def cleaning_audit(df: DataFrame, required: Sequence[str]) -> DataFrame:
     """One row: rows before, after dropping rows missing a required column,
     dropped, and after filling defaults (filling never changes the count)."""
-    present = F.lit(True)
-    for c in required:
-        present = present & F.col(c).isNotNull()
     counts = df.agg(F.count(F.lit(1)).alias("rows_before"),
-                    F.count_if(present).alias("rows_after_drop"))
+                    F.count_if(all_present(df, required)).alias("rows_after_drop"))
     return counts.select(
         "rows_before", "rows_after_drop",
         (F.col("rows_before") - F.col("rows_after_drop")).alias("rows_dropped"),

@@ -129,3 +129,14 @@ def test_store_versions_merge_idempotently(spark):
     assert sensor_jobs.sweep_store(spark, store, "2025-03-07T00:00:00+00:00") == 3
     swept = read_snapshot(spark, store)
     assert swept.where(F.col("expires_at") <= F.lit("2025-03-07 00:00:00")).count() == 0
+
+
+def test_cleaning_report_pieces(spark):
+    films = read_table(spark, data_dir("odd"), "films", FILMS_SCHEMA)
+    report = plan.clean_catalogue(spark, films)
+    assert report.cleaned.count() == plan.cleaned(films).count()
+    audit = report.audit.collect()[0]
+    assert audit.rows_before == films.count()
+    assert audit.rows_after_drop == audit.rows_after_fill == report.cleaned.count()
+    assert report.missing.count() == report.schema.count() == len(films.columns)
+    assert report.describe.count() == len(plan.DESCRIBED)
