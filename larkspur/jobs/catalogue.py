@@ -163,6 +163,10 @@ def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.rating_quantiles(films(spark, tables_dir))
 
 
+def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.rating_histogram(films(spark, tables_dir))
+
+
 def genres_min_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.genres_min_count(films(spark, tables_dir))
 

@@ -83,6 +83,13 @@ FROM base GROUP BY countries HAVING count(*) >= 10
 ORDER BY avg_rating DESC NULLS LAST, countries LIMIT 15
 """
 
+RATING_HISTOGRAM = f"""
+WITH base AS ({_BASE}), pairs AS ({_PAIRS})
+SELECT genre, CAST(floor(rating_score) AS INTEGER) AS rating_bucket, count(*) AS movie_count
+FROM pairs WHERE rating_score IS NOT NULL AND NOT isnan(rating_score)
+GROUP BY 1, 2
+"""
+
 MOST_RATED = f"""
 SELECT title, year, rating_score, rating_count FROM ({_BASE})
 ORDER BY rating_count DESC NULLS LAST, film_id, title NULLS FIRST, year NULLS FIRST,
@@ -245,6 +252,7 @@ REFERENCE_SQL = {
     "genre_year_stats": GENRE_YEAR_STATS,
     "country_ratings": COUNTRY_RATINGS,
     "genres_min_count": GENRES_MIN_COUNT,
+    "rating_histogram": RATING_HISTOGRAM,
     "catalogue_missing_profile": CATALOGUE_MISSING_PROFILE,
     "catalogue_cleaning_audit": CATALOGUE_CLEANING_AUDIT,
     "catalogue_describe": CATALOGUE_DESCRIBE,

@@ -35,6 +35,10 @@ def top_words_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.top_words_per_source(text_lines(spark, tables_dir))
 
 
+def text_source_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.source_stats(text_lines(spark, tables_dir))
+
+
 def text_lines_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one text file per source, then load every file back as lines."""
     out = run_folder(spark, "text_files")

@@ -35,6 +35,21 @@ ranked AS (SELECT source, CAST(row_number() OVER (PARTITION BY source
 SELECT * FROM ranked WHERE rank <= 3
 """
 
+TEXT_SOURCE_STATS = f"""
+WITH tokens AS (
+  SELECT source, coalesce(regexp_extract_all(line, '{WORD_PATTERN}'), []) AS words
+  FROM text_lines),
+per_line AS (
+  SELECT source, count(*) AS lines, count(*) FILTER (WHERE len(words) = 0) AS blank_lines,
+         CAST(sum(len(words)) AS BIGINT) AS words
+  FROM tokens GROUP BY source),
+vocabulary AS (
+  SELECT source, count(DISTINCT word) AS distinct_words
+  FROM (SELECT source, unnest(words) AS word FROM tokens) GROUP BY source)
+SELECT p.source, lines, blank_lines, words, coalesce(distinct_words, 0) AS distinct_words
+FROM per_line p LEFT JOIN vocabulary v ON p.source = v.source
+"""
+
 TEXT_LINES_LOAD = r"""
 SELECT coalesce(regexp_replace(line, '\r$', ''), '') AS line FROM text_lines
 """
@@ -46,4 +61,5 @@ REFERENCE_SQL = {
     "text_lines_load": TEXT_LINES_LOAD,
     "streaming_word_count": STREAMING_WORD_COUNT,
     "top_words_per_source": TOP_WORDS_PER_SOURCE,
+    "text_source_stats": TEXT_SOURCE_STATS,
 }

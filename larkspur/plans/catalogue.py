@@ -143,6 +143,16 @@ def rating_quantiles(films: DataFrame, accuracy: int = 10_000) -> DataFrame:
                     F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75")))
 
 
+def rating_histogram(films: DataFrame) -> DataFrame:
+    """Films per genre and whole-point rating bucket (``floor(rating)``, 0-10).
+
+    Over the analysis base's (film row, genre) pairs with a usable rating.
+    """
+    pairs = genre_pairs(analysis_base(films)).where(usable(F.col("rating_score")))
+    return (pairs.groupBy("genre", F.floor("rating_score").cast("int").alias("rating_bucket"))
+            .agg(F.count(F.lit(1)).alias("movie_count")))
+
+
 # -- rankings of films ------------------------------------------------------------
 
 def most_rated(films: DataFrame, k: int = 20) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larkspur.functions.text import tokenize
 from larkspur.operators.ranking import top_k
 from larkspur.operators.words import frequent_words, top_words_per_group, word_count, words
 
@@ -41,3 +42,22 @@ def approx_top_words(lines: DataFrame, support: float = 0.001,
                      error: float = 0.0005) -> DataFrame:
     """Frequent words found in bounded memory, with approximate counts."""
     return frequent_words(lines, TEXT, support, error)
+
+
+def source_stats(lines: DataFrame) -> DataFrame:
+    """Per landed file: lines, blank lines (null or white space only), words and
+    distinct words.
+
+    Distinct words are counted exactly in two aggregation steps, (source,
+    word) first, so a large file's vocabulary is spread over the cluster.
+    """
+    tokens = F.size(F.coalesce(tokenize(F.col(TEXT)), F.array()))
+    per_line = lines.groupBy("source").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(tokens == 0).alias("blank_lines"),
+        F.sum(tokens).cast("bigint").alias("words"))
+    vocabulary = (words(lines, TEXT, keep=("source",)).select("source", "word").distinct()
+                  .groupBy("source").agg(F.count(F.lit(1)).alias("distinct_words")))
+    return (per_line.join(vocabulary, "source", "left")
+            .select("source", "lines", "blank_lines", "words",
+                    F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words")))
