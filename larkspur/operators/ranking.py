@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larkspur.session import shared_root
+
 
 # Largest number of (partition, group) spans joined by broadcast; a span is a
 # group key and three longs, so this bounds the broadcast to tens of megabytes.
@@ -49,12 +51,14 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     With no keys the place is global.  The sorted rows are checkpointed once (to the
     session's checkpoint dir) so the partition boundaries used for the counts
     and for the final numbering are the same even if executors are lost.
+    Without ``partitions``, adaptive execution sizes the ranges (merging
+    adjacent ones keeps the order).
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_root(df.sparkSession)  # makes sure a checkpoint dir is set
     sort_key = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    sorted_rows = (df.repartitionByRange(n_parts, *sort_key)
-                   .sortWithinPartitions(*sort_key)
+    ranged = (df.repartitionByRange(*sort_key) if partitions is None
+              else df.repartitionByRange(partitions, *sort_key))
+    sorted_rows = (ranged.sortWithinPartitions(*sort_key)
                    .withColumn("_part", F.spark_partition_id())
                    .withColumn("_idx", F.monotonically_increasing_id())
                    .checkpoint(eager=True))
