@@ -37,7 +37,6 @@ from larkspur.streaming.sinks import (
 )
 
 
-
 def mirror_topic(spark: SparkSession, source: str, target: str, checkpoint: str,
                  topic: str = plan.READINGS_TOPIC, max_files_per_trigger: int | None = None,
                  continuous: bool = False) -> StreamingQuery:

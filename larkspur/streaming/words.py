@@ -1,9 +1,10 @@
 """Streaming word count over text lines landing as Parquet files.
 
 The count per word is Spark streaming state (checkpointed with the query), and
-each micro-batch writes the words whose count changed (update mode) into its
-own ``batch_id`` partition.  A word's current count is the one from its latest
-batch; a restart resumes from the checkpoint, so no line is lost or counted twice.
+each micro-batch writes the words whose count changed (update mode) once into
+its own folder (``larkspur.streaming.sinks``).  A word's current count is the
+one from its latest batch; a restart resumes from the checkpoint, so no line is
+lost or counted twice.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from larkspur.sources.schemas import TEXT_LINES_SCHEMA, WORD_COUNTS_SCHEMA
 from larkspur.streaming.sinks import read_batches, run_available, write_batch
 
 
-
 def line_stream(spark: SparkSession, source: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(TEXT_LINES_SCHEMA)
