@@ -170,7 +170,8 @@ def reading_missing_profile(messages: DataFrame) -> DataFrame:
     }
     counts = ok.agg(F.count(F.lit(1)).alias("total"),
                     *[F.count_if(cond).alias(f"_m_{name}") for name, cond in missing.items()])
-    entries = F.array(*[F.struct(F.lit(name).alias("field"), F.col(f"_m_{name}").alias("missing_count"))
+    entries = F.array(*[F.struct(F.lit(name).alias("field"),
+                                 F.col(f"_m_{name}").alias("missing_count"))
                         for name in missing])
     return (counts.select("total", F.inline(entries))
             .select("field", "missing_count", "total",
@@ -283,7 +284,6 @@ def sweep_expired(store: DataFrame, as_of: datetime | str) -> DataFrame:
     return store.where(F.col("expires_at") > instant(as_of))
 
 
-
 def live_keys_per_device(store: DataFrame, messages: DataFrame, as_of: datetime | str,
                          ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     """Live keys per device at ``as_of``, with the device's latest live write.

@@ -8,7 +8,6 @@ from larkspur.sources.schemas import ENVELOPE_SCHEMA, STORE_SCHEMA
 __all__ = ["ENVELOPE_SCHEMA", "STORE_SCHEMA", "message_stream"]
 
 
-
 def message_stream(spark: SparkSession, source: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Unbounded DataFrame of envelopes landing as Parquet files under ``source``.

@@ -45,11 +45,13 @@ def test_text_files_round_trip(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="larkspur-text-"), "files")
     write_text_files(df.repartition(3), path)
     folders = sorted(os.listdir(path))
-    assert [f for f in folders if f.startswith("source=")] == ["source=f%2Fa.txt", "source=f%2Fb.txt"]
+    expected_folders = ["source=f%2Fa.txt", "source=f%2Fb.txt"]
+    assert [f for f in folders if f.startswith("source=")] == expected_folders
     a_files = [f for f in os.listdir(os.path.join(path, folders[folders.index("source=f%2Fa.txt")]))
                if f.startswith("part-")]
     assert len(a_files) == 1
-    with open(os.path.join(path, "source=f%2Fa.txt", a_files[0]), encoding="utf-8", newline="") as fh:
+    a_path = os.path.join(path, "source=f%2Fa.txt", a_files[0])
+    with open(a_path, encoding="utf-8", newline="") as fh:
         assert fh.read() == "first\tline　x\n\nends in cr\r\n"
     back = sorted(r.line for r in lines_source(spark, path).collect())
     assert back == sorted(["first\tline　x", "", "ends in cr", "  b one ", ""])

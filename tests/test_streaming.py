@@ -43,7 +43,8 @@ def arrive(chunk: str, source: str) -> None:
     os.makedirs(source, exist_ok=True)
     for name in os.listdir(chunk):
         if name.endswith(".parquet"):
-            shutil.copy(os.path.join(chunk, name), os.path.join(source, os.path.basename(chunk) + ".parquet"))
+            target = os.path.join(source, os.path.basename(chunk) + ".parquet")
+            shutil.copy(os.path.join(chunk, name), target)
 
 
 @pytest.fixture()
@@ -176,8 +177,8 @@ def test_publish_writes_each_reading_once_with_its_decoded_values(spark, landed_
     joined = parsed.join(decoded, "msg_id", "full_outer")
     assert joined.count() == decoded.count() == out.count()
     assert joined.where(F.col("topic") != "readings/clean").count() == 0
-    assert joined.where(F.array_sort("keys") != F.array(
-        F.lit("device_id"), F.lit("humidity"), F.lit("temperature"), F.lit("timestamp"))).count() == 0
+    fields = F.array(*[F.lit(f) for f in ("device_id", "humidity", "temperature", "timestamp")])
+    assert joined.where(F.array_sort("keys") != fields).count() == 0
 
     def same(a, b):
         # NaN is published as null; everything else must be equal.
