@@ -64,3 +64,19 @@ def test_scans_read_only_needed_columns_and_push_filters(spark):
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", live)
     assert any("GreaterThan(arrival_time" in p and "LessThanOrEqual(arrival_time" in p
                for p in pushed)
+
+
+def test_decoding_plan_follows_input_shape(spark):
+    from larkspur.plans import sensors as sensor_plan
+
+    # Made-up envelopes; only the shape of the plan matters here.
+    rows = [(i, "sensors/temperature", "edge-1", '{"device_id": "d", "timestamp": 1}', None)
+            for i in range(64)]
+    msgs = spark.createDataFrame(
+        rows, "msg_id bigint, topic string, client_id string, payload string, "
+              "arrival_time timestamp")
+    narrow = plan_of(sensor_plan.decode(msgs.coalesce(1)).where("reason IS NULL"))
+    assert "RoundRobinPartitioning" in narrow and "Generate" in narrow
+    assert narrow.index("Filter") < narrow.index("Generate") < narrow.index("RoundRobin")
+    wide = plan_of(sensor_plan.decode(msgs.repartition(64)).where("reason IS NULL"))
+    assert "Generate" not in wide and wide.count("Exchange") == 1
