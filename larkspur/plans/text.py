@@ -48,16 +48,19 @@ def source_stats(lines: DataFrame) -> DataFrame:
     """Per landed file: lines, blank lines (null or white space only), words and
     distinct words.
 
-    Distinct words are counted exactly in two aggregation steps, (source,
-    word) first, so a large file's vocabulary is spread over the cluster.
+    One pass over the lines: every word occurrence becomes a row, a blank line
+    one row without a word, and each line's first row is marked, so counting
+    per (source, word) first and per source second gives all four figures
+    exactly, with a large file's vocabulary spread over the cluster.
     """
-    tokens = F.size(F.coalesce(tokenize(F.col(TEXT)), F.array()))
-    per_line = lines.groupBy("source").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(tokens == 0).alias("blank_lines"),
-        F.sum(tokens).cast("bigint").alias("words"))
-    vocabulary = (words(lines, TEXT, keep=("source",)).select("source", "word").distinct()
-                  .groupBy("source").agg(F.count(F.lit(1)).alias("distinct_words")))
-    return (per_line.join(vocabulary, "source", "left")
-            .select("source", "lines", "blank_lines", "words",
-                    F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words")))
+    rows = lines.select("source", F.posexplode_outer(tokenize(F.col(TEXT))).alias("pos", "word"))
+    per_word = rows.groupBy("source", "word").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("starts"))
+    has_word = F.col("word").isNotNull()
+    return per_word.groupBy("source").agg(
+        F.sum("starts").cast("bigint").alias("lines"),
+        F.coalesce(F.sum(F.when(~has_word, F.col("n"))), F.lit(0)).cast("bigint")
+        .alias("blank_lines"),
+        F.coalesce(F.sum(F.when(has_word, F.col("n"))), F.lit(0)).cast("bigint").alias("words"),
+        F.count_if(has_word).cast("bigint").alias("distinct_words"))
