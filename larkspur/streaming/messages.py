@@ -5,20 +5,23 @@
 * ``ingest``        - decode, quarantine rejects, upsert the keyed store and log
   one line per stored reading.
 
-Ingest keeps no streaming state: each micro-batch is reduced to the last write
-per key (a partial aggregate) and stored as its own partition; readers resolve
-the last write per key across partitions with the same rule.  State therefore
-does not grow with the number of keys, and the order in which batches run does
-not change the result.
+Ingest keeps no streaming state: each micro-batch appends its accepted writes
+to the store as a folder of its own, and readers resolve the last write per key
+with the store's rule.  State therefore does not grow with the number of keys,
+the order in which batches run does not change the result, and the write log
+answers "what was live at instant t" for any t.  ``compact_store`` folds the
+log into a snapshot of the latest records for current-state reads.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from larkspur.operators.keyed_store import committed_partitions
+from larkspur.operators.keyed_store import committed_partitions, instant, live_at
 from larkspur.plans import sensors as plan
 from larkspur.sources.messages import message_stream
 from larkspur.sources.schemas import (
@@ -70,7 +73,7 @@ def _ingest_batch(batch: DataFrame, batch_id: int, store: str, quarantine: str |
         if quarantine:
             write_batch(plan.rejects_of(decoded), quarantine, batch_id, rebalance=True)
         readings = plan.accepted_of(decoded)
-        write_batch(plan.resolve_records(plan.store_records(readings)), store, batch_id)
+        write_batch(plan.store_records(readings), store, batch_id, rebalance=True)
         if log:
             write_batch(plan.log_lines(readings), log, batch_id, rebalance=True)
     finally:
@@ -119,6 +122,22 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return plan.resolve_records(records).select(*STORE_RECORD_SCHEMA.fieldNames())
 
 
+def read_live(spark: SparkSession, store: str, as_of: datetime | str,
+              ttl_seconds: int = plan.TTL_SECONDS) -> DataFrame:
+    """Live records of the ingested store at ``as_of``: keys whose last write
+    arrived within ``ttl_seconds`` before it, with that write's record.
+
+    Reads the write log itself, not a compaction, so the answer is exact for
+    any instant; the time filter is applied before resolving, so Parquet
+    footers let the scan skip row groups outside the last hour.
+    """
+    records = read_batches(spark, store, STORE_RECORD_SCHEMA).drop(BATCH_COL)
+    live = live_at(records, "store_key", "written_at", ("written_at", "msg_id"),
+                   [c for c in STORE_RECORD_SCHEMA.fieldNames() if c != "store_key"],
+                   instant(as_of), ttl_seconds)
+    return live.select(*STORE_RECORD_SCHEMA.fieldNames())
+
+
 def compact_store(spark: SparkSession, store: str) -> int | None:
     """Fold every batch written so far into one resolved snapshot; return its batch id.
 

@@ -205,3 +205,20 @@ def test_word_count_stream_equals_batch_count_after_restart(spark, scratch):
     result = word_streams.read_counts(spark, sink)
     assert result.columns == columns
     assert_same_rows(result.collect(), expected)
+
+
+def test_live_view_of_the_ingested_store(spark, landed_messages, scratch):
+    from larkspur.operators.keyed_store import instant, live_at
+
+    source, store, ckpt = (os.path.join(scratch, n) for n in ("source", "store", "ckpt"))
+    for chunk in landed_messages:
+        arrive(chunk, source)
+    msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=2)
+    as_of = "2025-03-05T12:00:00+00:00"
+    got = msg_streams.read_live(spark, store, as_of)
+    messages = read_table(spark, data_dir("sf0.01"), "sensor_messages", ENVELOPE_SCHEMA)
+    writes = sensor_plan.store_records(sensor_plan.accepted(messages))
+    want = live_at(writes, "store_key", "written_at", ("written_at", "msg_id"),
+                   [c for c in got.columns if c != "store_key"], instant(as_of), 3600)
+    assert got.count() > 0
+    assert_same_rows(got.collect(), want.select(*got.columns).collect())
