@@ -79,29 +79,27 @@ SELECT msg_id, 'Stored: ' || store_key || ' -> temp=' || {_text('temperature')}
 FROM accepted
 """
 
-LATEST_PER_KEY = _DECODED + """
-SELECT store_key,
-       arg_max(msg_id, (arrival_time, msg_id)) AS msg_id,
-       arg_max(device_id, (arrival_time, msg_id)) AS device_id,
-       arg_max(reading_ts, (arrival_time, msg_id)) AS reading_ts,
-       arg_max(temperature, (arrival_time, msg_id)) AS temperature,
-       arg_max(humidity, (arrival_time, msg_id)) AS humidity,
-       max(arrival_time) AS written_at
-FROM accepted GROUP BY store_key
+# The last write per key, by window: arg_max would skip a last write whose
+# value is null and report an older one.
+_LAST_WRITE = """
+, last_write AS (
+  SELECT *, row_number() OVER (PARTITION BY store_key
+                               ORDER BY arrival_time DESC, msg_id DESC) AS newest
+  FROM accepted)
+"""
+
+LATEST_PER_KEY = _DECODED + _LAST_WRITE + """
+SELECT store_key, msg_id, device_id, reading_ts, temperature, humidity,
+       arrival_time AS written_at
+FROM last_write WHERE newest = 1
 """
 
 STREAMING_LATEST_PER_KEY = LATEST_PER_KEY
 
-SENSOR_INGEST = _DECODED + """
-SELECT store_key,
-       arg_max(msg_id, (arrival_time, msg_id)) AS msg_id,
-       arg_max(payload, (arrival_time, msg_id)) AS value,
-       arg_max(device_id, (arrival_time, msg_id)) AS device_id,
-       arg_max(reading_ts, (arrival_time, msg_id)) AS reading_ts,
-       arg_max(temperature, (arrival_time, msg_id)) AS temperature,
-       arg_max(humidity, (arrival_time, msg_id)) AS humidity,
-       max(arrival_time) AS written_at
-FROM accepted GROUP BY store_key
+SENSOR_INGEST = _DECODED + _LAST_WRITE + """
+SELECT store_key, msg_id, payload AS value, device_id, reading_ts, temperature, humidity,
+       arrival_time AS written_at
+FROM last_write WHERE newest = 1
 """
 
 EXPIRE_AFTER = _DECODED + f"""
@@ -115,10 +113,11 @@ _WRITES = f"""
   FROM reading_store
   UNION ALL
   SELECT store_key, payload, arrival_time, 1, msg_id FROM accepted WHERE arrival_time <= {_AS_OF}),
-last AS (
-  SELECT store_key, arg_max(value, (written_at, source_rank, msg_id)) AS value,
-         max(written_at) AS written_at
-  FROM writes GROUP BY store_key)
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY store_key ORDER BY written_at DESC,
+                               source_rank DESC, msg_id DESC NULLS LAST) AS newest
+  FROM writes),
+last AS (SELECT store_key, value, written_at FROM ranked WHERE newest = 1)
 """
 
 LIVE_READINGS = _DECODED + _WRITES + f"""
@@ -143,9 +142,11 @@ STORE_MERGE = _DECODED + f"""
   FROM reading_store
   UNION ALL
   SELECT store_key, payload, arrival_time, 1, msg_id FROM accepted)
-SELECT store_key, arg_max(value, (written_at, source_rank, msg_id)) AS value,
-       max(written_at) AS written_at, max(written_at) + {_TTL} AS expires_at
-FROM writes GROUP BY store_key
+SELECT store_key, value, written_at, written_at + {_TTL} AS expires_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY store_key ORDER BY written_at DESC,
+                               source_rank DESC, msg_id DESC NULLS LAST) AS newest
+  FROM writes)
+WHERE newest = 1
 """
 
 STORE_EXPIRY_SWEEP = """

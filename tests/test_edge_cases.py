@@ -192,6 +192,13 @@ def test_last_arrival_wins_even_with_older_timestamp(spark):
     assert len(rows) == 1 and rows[0].reading_ts == 100.1 and rows[0].temperature == 2.0
 
 
+def test_last_write_wins_even_with_null_values(spark):
+    msgs = _envelopes(spark, [('{"device_id": "d", "timestamp": 5, "temperature": 20.5}', 0),
+                              ('{"device_id": "d", "timestamp": 5.5, "temperature": null}', 9)])
+    rows = sensor_plan.latest_readings(msgs).collect()
+    assert len(rows) == 1 and rows[0].temperature is None and rows[0].reading_ts == 5.5
+
+
 def test_expiry_follows_the_last_write(spark):
     writes = spark.createDataFrame(
         [("k", "v1", T0, 1), ("j", "w1", T0, 2), ("j", "w2", T0 + timedelta(seconds=1800), 3)],

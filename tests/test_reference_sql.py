@@ -25,3 +25,15 @@ def test_job_matches_reference_sql(spark, name, scale):
     columns, expected = duck_rows(tables, sql)
     assert df.columns == columns
     assert_same_rows(df.collect(), expected)
+
+
+@pytest.mark.parametrize("name", ["latest_per_key", "live_readings", "live_reading_values",
+                                  "store_merge"])
+def test_store_queries_match_at_the_larger_scale(spark, name):
+    # sf0.1 holds keys whose last write has a null temperature after a non-null one.
+    job, sql = JOBS[name]
+    tables = data_dir("sf0.1")
+    columns, expected = duck_rows(tables, sql)
+    df = job(spark, tables)
+    assert df.columns == columns
+    assert_same_rows(df.collect(), expected)
