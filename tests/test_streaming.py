@@ -222,3 +222,8 @@ def test_live_view_of_the_ingested_store(spark, landed_messages, scratch):
                    [c for c in got.columns if c != "store_key"], instant(as_of), 3600)
     assert got.count() > 0
     assert_same_rows(got.collect(), want.select(*got.columns).collect())
+    # A compaction folds history away for current-state reads; live views of
+    # past instants still read the write log and stay exact.
+    assert msg_streams.compact_store(spark, store) is not None
+    assert_same_rows(msg_streams.read_live(spark, store, as_of).collect(),
+                     want.select(*got.columns).collect())
