@@ -234,8 +234,13 @@ SELECT device_id, to_timestamp(epoch_us(arrival_time) // 3600000000 * 3600) AS h
 FROM usable GROUP BY 1, 2
 """
 
+# A compacted snapshot holds exactly the resolved store.
+STORE_COMPACTION = SENSOR_INGEST
+
+
 REFERENCE_SQL = {
     "sensor_ingest": SENSOR_INGEST,
+    "store_compaction": STORE_COMPACTION,
     "live_readings": LIVE_READINGS,
     "store_merge": STORE_MERGE,
     "store_expiry_sweep": STORE_EXPIRY_SWEEP,

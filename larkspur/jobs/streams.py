@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larkspur.session import run_folder
+from larkspur.sources.schemas import STORE_RECORD_SCHEMA
 from larkspur.streaming import messages as msg_streams
 from larkspur.streaming import words as word_streams
 
@@ -37,6 +38,25 @@ def sensor_ingest(spark: SparkSession, source: str, files_per_batch: int = 1) ->
     return msg_streams.read_store(spark, f"{out}/store")
 
 
+def store_compaction(spark: SparkSession, source: str, files_per_batch: int = 1,
+                     compact_every: int = 2) -> DataFrame:
+    """Ingest, compacting the store after every ``compact_every``-th micro-batch,
+    and return the newest snapshot: one resolved record per key.
+
+    Each compaction starts from the previous snapshot plus the batches after
+    it, so its cost follows the live keys and the new writes, not the stream's
+    whole history.  A final compaction folds in any batches after the last one.
+    """
+    out = run_folder(spark, "store_compaction")
+    store = f"{out}/store"
+    msg_streams.ingest(spark, source, store, f"{out}/checkpoint",
+                       max_files_per_trigger=files_per_batch, compact_every=compact_every)
+    upto = msg_streams.compact_store(spark, store)
+    if upto is None:
+        return spark.createDataFrame([], STORE_RECORD_SCHEMA)
+    return msg_streams.read_snapshot(spark, store, upto)
+
+
 def streaming_latest_per_key(spark: SparkSession, source: str,
                              files_per_batch: int = 1) -> DataFrame:
     out = run_folder(spark, "latest_per_key_stream")

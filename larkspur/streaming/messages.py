@@ -157,6 +157,11 @@ def compact_store(spark: SparkSession, store: str) -> int | None:
     return upto
 
 
+def read_snapshot(spark: SparkSession, store: str, upto: int) -> DataFrame:
+    """The compacted snapshot of batches up to ``upto``: one resolved record per key."""
+    return spark.read.schema(STORE_RECORD_SCHEMA).parquet(f"{_compactions(store)}/upto={upto}")
+
+
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     return read_batches(spark, quarantine, QUARANTINE_SCHEMA).drop("batch_id")
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larkspur.jobs import sensors_sql, text_sql
+from larkspur.jobs import streams as stream_jobs
 from larkspur.plans import sensors as sensor_plan
 from larkspur.sources.schemas import ENVELOPE_SCHEMA, TEXT_LINES_SCHEMA
 from larkspur.sources.tables import read_table
@@ -108,6 +109,23 @@ def test_ingest_compacts_on_its_own(spark, landed_messages, scratch):
     assert_same_rows(msg_streams.read_store(spark, store).collect(), expected)
 
 
+def test_compaction_job_returns_the_resolved_store(spark, landed_messages, scratch):
+    source = os.path.join(scratch, "source")
+    for chunk in landed_messages:
+        arrive(chunk, source)
+    result = stream_jobs.store_compaction(spark, source)
+    columns, expected = duck_rows(data_dir("sf0.01"), sensors_sql.STORE_COMPACTION)
+    assert result.columns == columns
+    assert_same_rows(result.collect(), expected)
+
+
+def test_compaction_job_on_an_empty_landing(spark, scratch):
+    source = os.path.join(scratch, "empty")
+    os.makedirs(source)
+    result = stream_jobs.store_compaction(spark, source)
+    assert result.count() == 0
+
+
 def test_replayed_batch_leaves_the_store_unchanged(spark, landed_messages, scratch):
     source, store, ckpt = (os.path.join(scratch, n) for n in ("source", "store", "ckpt"))
     for chunk in landed_messages:
