@@ -12,7 +12,8 @@ its last write; a new write restarts the clock.
   last write up to ``as_of`` is in the window too - and it lets the time filter
   reach the Parquet scan, so only the last hour of writes is read.
 * Snapshots are whole tables written under ``<store>/version=<n>``; a new
-  version is only visible once Spark has committed it.
+  version is only visible once Spark has committed it, and a half-written one
+  is skipped by readers and by the next writer.
 """
 
 from __future__ import annotations
@@ -129,8 +130,13 @@ def read_snapshot(spark: SparkSession, store: str, version: int | None = None) -
 
 
 def write_snapshot(df: DataFrame, store: str) -> int:
-    """Write ``df`` as the next version of ``store`` and return its number."""
-    versions = committed_versions(df.sparkSession, store)
+    """Write ``df`` as the next version of ``store`` and return its number.
+
+    The number follows every version folder present, committed or not, so a
+    write that died half-way (no ``_SUCCESS``) is passed over, never reused;
+    readers skip it because it was never committed.
+    """
+    versions = committed_partitions(df.sparkSession, store, "version")
     v = versions[-1] + 1 if versions else 0
     df.write.mode("errorifexists").parquet(f"{store.rstrip('/')}/version={v}")
     return v

@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from larkspur.operators.keyed_store import committed_partitions, instant, live_at
+from larkspur.operators.keyed_store import instant, live_at
 from larkspur.plans import sensors as plan
 from larkspur.sources.messages import message_stream
 from larkspur.sources.schemas import (
@@ -104,15 +104,14 @@ def _compactions(store: str) -> str:
 
 def _store_records(spark: SparkSession, store: str, upto: int | None = None) -> DataFrame:
     """Store records to resolve: the newest compaction plus the batches after it."""
-    snapshots = committed_partitions(spark, _compactions(store), "upto", need_success=True)
-    if upto is not None:
-        snapshots = [s for s in snapshots if s <= upto]
-    base = snapshots[-1] if snapshots else None
+    snapshots = committed_batches(spark, _compactions(store))
+    eligible = [s for s in snapshots if upto is None or s <= upto]
+    base = max(eligible) if eligible else None
     batches = read_batches(spark, store, STORE_RECORD_SCHEMA, after=base, upto=upto)
     batches = batches.drop(BATCH_COL)
     if base is None:
         return batches
-    snapshot = spark.read.schema(STORE_RECORD_SCHEMA).parquet(f"{_compactions(store)}/upto={base}")
+    snapshot = spark.read.schema(STORE_RECORD_SCHEMA).parquet(snapshots[base])
     return batches.unionByName(snapshot)
 
 
@@ -141,25 +140,25 @@ def read_live(spark: SparkSession, store: str, as_of: datetime | str,
 def compact_store(spark: SparkSession, store: str) -> int | None:
     """Fold every batch written so far into one resolved snapshot; return its batch id.
 
-    The snapshot goes to ``<store>_compacted/upto=<n>``; later reads combine it
-    with batches after ``n`` only, so their cost stops growing with the stream's
+    The snapshot of batches up to ``n`` is written once to ``<store>_compacted``
+    like a micro-batch numbered ``n``: a compaction that died half-way is left
+    beside a new attempt, never read.  Later reads combine the snapshot with
+    batches after ``n`` only, so their cost stops growing with the stream's
     age.  Nothing is deleted: older batches stay until an operator removes them.
     """
     batches = committed_batches(spark, store)
     if not batches:
         return None
     upto = max(batches)
-    if upto in committed_partitions(spark, _compactions(store), "upto", need_success=True):
-        return upto
     resolved = plan.resolve_records(_store_records(spark, store, upto))
-    resolved.select(*STORE_RECORD_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(
-        f"{_compactions(store)}/upto={upto}")
+    write_batch(resolved.select(*STORE_RECORD_SCHEMA.fieldNames()), _compactions(store), upto)
     return upto
 
 
 def read_snapshot(spark: SparkSession, store: str, upto: int) -> DataFrame:
     """The compacted snapshot of batches up to ``upto``: one resolved record per key."""
-    return spark.read.schema(STORE_RECORD_SCHEMA).parquet(f"{_compactions(store)}/upto={upto}")
+    return spark.read.schema(STORE_RECORD_SCHEMA).parquet(
+        committed_batches(spark, _compactions(store))[upto])
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:

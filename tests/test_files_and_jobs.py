@@ -115,6 +115,23 @@ def test_command_line_runner_writes_a_job_result(spark):
     assert_same_rows(spark.read.parquet(out).collect(), expected)
 
 
+def test_half_written_version_is_skipped(spark):
+    from larkspur.operators.keyed_store import committed_versions, read_snapshot, write_snapshot
+
+    store = os.path.join(tempfile.mkdtemp(prefix="larkspur-store-"), "store")
+    first = spark.createDataFrame([("a", 1)], "k string, v int")
+    assert write_snapshot(first, store) == 0
+    # A writer that died before committing version 1: data part, no _SUCCESS.
+    os.makedirs(os.path.join(store, "version=1"))
+    open(os.path.join(store, "version=1", "part-00000.parquet"), "wb").close()
+    assert committed_versions(spark, store) == [0]
+    assert read_snapshot(spark, store).collect() == first.collect()
+    second = spark.createDataFrame([("b", 2)], "k string, v int")
+    assert write_snapshot(second, store) == 2
+    assert committed_versions(spark, store) == [0, 2]
+    assert read_snapshot(spark, store).collect() == second.collect()
+
+
 def test_store_versions_merge_idempotently(spark):
     from larkspur.jobs import sensors as sensor_jobs
     from larkspur.operators.keyed_store import committed_versions, read_snapshot, write_snapshot

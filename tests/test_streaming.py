@@ -104,11 +104,30 @@ def test_ingest_compacts_on_its_own(spark, landed_messages, scratch):
     for chunk in landed_messages:
         arrive(chunk, source)
     msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=1, compact_every=2)
-    assert sorted(os.listdir(store + "_compacted")) == ["upto=1", "upto=3"]
+    assert sorted(committed_batches(spark, store + "_compacted")) == [1, 3]
     columns, expected = duck_rows(data_dir("sf0.01"), sensors_sql.SENSOR_INGEST)
     assert_same_rows(msg_streams.read_store(spark, store).collect(), expected)
 
 
+def test_compaction_after_a_half_written_one(spark, landed_messages, scratch):
+    source, store, ckpt = (os.path.join(scratch, n) for n in ("source", "store", "ckpt"))
+    for chunk in landed_messages:
+        arrive(chunk, source)
+    msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=1)
+    # A compaction of batches up to 3 that died before committing: no _SUCCESS.
+    broken = os.path.join(store + "_compacted", f"batch-{3:012d}-0")
+    os.makedirs(broken)
+    open(os.path.join(broken, "part-00000.parquet"), "wb").close()
+    assert msg_streams.compact_store(spark, store) == 3
+    assert sorted(os.listdir(store + "_compacted")) == [f"batch-{3:012d}-0", f"batch-{3:012d}-1"]
+    columns, expected = duck_rows(data_dir("sf0.01"), sensors_sql.SENSOR_INGEST)
+    assert_same_rows(msg_streams.read_snapshot(spark, store, 3).collect(), expected)
+    assert_same_rows(msg_streams.read_store(spark, store).collect(), expected)
+    # A second call finds the committed snapshot and writes nothing.
+    assert msg_streams.compact_store(spark, store) == 3
+    assert len(os.listdir(store + "_compacted")) == 2
+
+
 def test_compaction_job_returns_the_resolved_store(spark, landed_messages, scratch):
     source = os.path.join(scratch, "source")
     for chunk in landed_messages:
