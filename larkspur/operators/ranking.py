@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 from larkspur.session import shared_root
 
 
-# Largest number of (partition, group) spans joined by broadcast; a span is a
-# group key and three longs, so this bounds the broadcast to tens of megabytes.
+# Bounds on the (partition, group) spans joined by broadcast: their number, and
+# their measured size (group key bytes plus a fixed part for the partition id,
+# three longs and row overhead).
 MAX_BROADCAST_SPANS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
+_SPAN_FIXED_BYTES = 48
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
@@ -73,8 +76,8 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")).checkpoint(eager=True)
     # Without keys there is one span per partition; with keys, broadcast only
-    # after counting them, so the sorted rows are never shuffled for the join.
-    if not keys or spans.count() <= MAX_BROADCAST_SPANS:
+    # after measuring them, so the sorted rows are never shuffled for the join.
+    if not keys or _small_enough(spans, [f"_span_key{i}" for i in range(len(keys))]):
         spans = F.broadcast(spans)
     # Null-safe: a null key (sorted first) is a group like any other.
     cond = F.col("_part") == F.col("_span_part")
@@ -85,3 +88,11 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                         .cast("bigint"))
             .drop("_part", "_idx", "_first", "_before", "_span_part",
                   *[f"_span_key{i}" for i in range(len(keys))]))
+
+
+def _small_enough(spans: DataFrame, key_cols: Sequence[str]) -> bool:
+    """Whether ``spans`` is within both broadcast bounds (one aggregate, one row back)."""
+    row_bytes = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0))
+                     for c in key_cols), F.lit(_SPAN_FIXED_BYTES))
+    n, size = spans.agg(F.count(F.lit(1)), F.sum(row_bytes)).first()
+    return n <= MAX_BROADCAST_SPANS and (size or 0) <= MAX_BROADCAST_BYTES

@@ -128,6 +128,20 @@ def test_number_rows_matches_row_number_on_skewed_groups(spark):
         want_flat.select("id", "pos").collect())
 
 
+def test_number_rows_without_broadcast_for_wide_keys(spark, monkeypatch):
+    # Spans over the byte bound are joined by shuffle instead; the numbering is the same.
+    from larkspur.operators import ranking
+
+    monkeypatch.setattr(ranking, "MAX_BROADCAST_BYTES", 0)
+    rows = [(None if i % 7 == 0 else "group-" + "x" * (i % 5), i % 4, i) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, s int, id int")
+    order = [F.col("s").desc(), F.col("id").asc()]
+    got = number_rows(df, ["k"], order, out="pos", partitions=4)
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
+    assert sorted(got.select("id", "pos").collect()) == sorted(want.select("id", "pos").collect())
+    assert "BroadcastHashJoin" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_describe_numeric(spark):
     df = spark.createDataFrame([(1,), (2,), (3,)], "x int")
     r = describe_numeric(df, ["x"]).collect()[0]
