@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from larkspur.llm.exact_copies import find_copies
 from larkspur.llm.license_notices import find_licenses
 from larkspur.llm.mixing import mix_sources
+from larkspur.llm.near_duplicates import near_duplicates
 from larkspur.llm.secret_spans import find_secrets
 from larkspur.llm.sharding import assign_shards
 from larkspur.llm.token_counts import count_tokens
@@ -63,3 +64,8 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The document that stays for every document, of those with equal text."""
     return find_copies(read_table(spark, tables_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their three-word shingles."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), words=3, percent=85)
