@@ -3,7 +3,8 @@
 The texts of an Arrow column are one run of UTF-8 bytes.  A running polynomial
 hash over that run gives the hash of any word from two of its values, so a batch
 is split and hashed with a few numpy passes and no Python object per word.
-Upper-case A-Z hash as a-z; all other characters hash as they are.
+Upper-case A-Z hash as a-z unless asked otherwise; all other characters hash as
+they are.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ CHUNK_BYTES = 1 << 21
 _BASE = 0x9E3779B97F4A7C13
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _LETTERS = np.random.default_rng(20_011).integers(1, 1 << 63, 256, dtype=np.uint64)
-_LETTERS[ord("A"):ord("Z") + 1] = _LETTERS[ord("a"):ord("z") + 1]
+_FOLDED = _LETTERS.copy()
+_FOLDED[ord("A"):ord("Z") + 1] = _LETTERS[ord("a"):ord("z") + 1]
 _STEPS = np.random.default_rng(20_021).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -36,6 +38,11 @@ def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
 WHITE_SPACE = byte_class((0x09, 0x0D), (0x20, 0x20))
 NOT_ALPHANUMERIC = byte_class((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 
+#: Ways to cut a text: a word is a longest run of bytes of one class that is not 0.
+BETWEEN_SPACES = (~WHITE_SPACE).astype(np.uint8)
+ALPHANUMERIC = (~NOT_ALPHANUMERIC).astype(np.uint8)
+WORDS_AND_MARKS = BETWEEN_SPACES + ALPHANUMERIC
+
 
 class Words(NamedTuple):
     """Words of some texts; text ``i`` has words ``first[i]`` to ``first[i + 1]``."""
@@ -90,23 +97,20 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def hash_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
-    """Hash each longest run of bytes outside ``separators``, text by text."""
+def hash_words(texts: pa.Array, classes: np.ndarray = BETWEEN_SPACES, fold_case: bool = True) -> Words:
+    """Hash the words of each text, cut by the byte ``classes``."""
     data, offsets = utf8(texts)
     if not len(data):
         return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
-    inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(separators[data], out=inside[:-1])
-    edges = offsets[:-1][offsets[:-1] < len(data)]
-    after_gap = np.ones(len(data), bool)
-    np.logical_not(inside[:-2], out=after_gap[1:])
-    after_gap[edges] = True
-    before_gap = np.logical_not(inside[1:])
-    before_gap[edges[edges > 0] - 1] = True
-    starts = np.flatnonzero(inside[:-1] & after_gap)
-    ends = np.flatnonzero(inside[:-1] & before_gap)
+    kind = classes[data]
+    edges = offsets[:-1][(offsets[:-1] > 0) & (offsets[:-1] < len(data))]
+    changes = np.ones(len(data) + 1, bool)
+    np.not_equal(kind[1:], kind[:-1], out=changes[1:-1])
+    changes[edges] = True
+    starts = np.flatnonzero(changes[:-1] & (kind > 0))
+    ends = np.flatnonzero(changes[1:] & (kind > 0))
     powers, inverses = _power_tables(len(data))
-    running = _LETTERS[data]
+    running = (_FOLDED if fold_case else _LETTERS)[data]
     running *= powers[:len(data)]
     letters = running[starts]
     np.cumsum(running, out=running)

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.llm.decontamination import find_contained
 from larkspur.llm.exact_copies import find_copies
 from larkspur.llm.license_notices import find_licenses
 from larkspur.llm.mixing import mix_sources
 from larkspur.llm.near_duplicates import near_duplicates
+from larkspur.llm.quality import QualityModel, fit_quality, score_quality
 from larkspur.llm.secret_spans import find_secrets
 from larkspur.llm.sharding import assign_shards
 from larkspur.llm.token_counts import count_tokens
@@ -29,6 +31,9 @@ MIX_WEIGHTS = (5.0, 2.0, 1.0)
 
 SHARDS = 16
 
+#: Documents that score lower are taken for debris.
+LEAST_QUALITY = 0.3
+
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and how many characters fit one training sequence."""
@@ -69,3 +74,27 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), words=3, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain an item of ``benchmark``, and which."""
+    return find_contained(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> QualityModel:
+    """Quality model from ``labels``, without the fifth of them that is held out."""
+    labels = read_table(spark, tables_dir, "labels")
+    return fit_quality(docs, labels.where(~held_out("doc_id")))
+
+
+def held_out(key: str) -> Column:
+    """Whether a document's label is kept for testing: one in five, by its key."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, from 0 to 1."""
+    docs = read_table(spark, tables_dir, "documents")
+    scored = score_quality(docs, quality_model(spark, docs, tables_dir))
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))

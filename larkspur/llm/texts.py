@@ -19,24 +19,28 @@ def column(name: str) -> Column:
 
 
 def map_texts(docs: DataFrame, text: str, keep: Sequence[str], results: str,
-              function: Callable[[pa.Array], Sequence], max_bytes: int = CHUNK_BYTES) -> DataFrame:
+              function: Callable[..., Sequence], max_bytes: int = CHUNK_BYTES,
+              beside: Sequence[str] = ()) -> DataFrame:
     """``keep`` columns of every row plus what ``function`` returns for its text.
 
     ``function`` gets an Arrow array of about ``max_bytes`` of whole texts (null
-    as it is) and returns one sequence per column of the DDL string ``results``.
+    as it is), and one array per column of ``beside``, and returns one sequence per
+    column of the DDL string ``results``.
     A kept column whose name is also a result column is left out.
     """
     added = StructType.fromDDL(results)
     kept = [c for c in dict.fromkeys(keep) if c not in added.names]
-    rows = docs.select(*(column(c) for c in kept), column(text).cast("string").alias("_text_"))
+    rows = docs.select(*(column(c) for c in kept), column(text).cast("string").alias("_text_"),
+                       *(column(c).alias(f"_beside_{i}_") for i, c in enumerate(beside)))
     schema = StructType([*(rows.schema[c] for c in kept), *added])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in chunks(batch.column(len(kept)), max_bytes):
+                others = [batch.column(len(kept) + 1 + i).slice(start, len(texts)) for i in range(len(beside))]
                 found = [x if isinstance(x, pa.Array) else pa.array(x, arrow.field(len(kept) + i).type)
-                         for i, x in enumerate(function(texts))]
+                         for i, x in enumerate(function(texts, *others))]
                 before = [batch.column(i).slice(start, len(texts)) for i in range(len(kept))]
                 yield pa.RecordBatch.from_arrays(before + found, names=arrow.names)
 
