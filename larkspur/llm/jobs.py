@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from larkspur.llm.decontamination import find_contained
 from larkspur.llm.exact_copies import find_copies
 from larkspur.llm.license_notices import find_licenses
+from larkspur.llm.line_dedup import add_documents, drop_repeated_lines, new_index
 from larkspur.llm.mixing import mix_sources
 from larkspur.llm.near_duplicates import near_duplicates
 from larkspur.llm.quality import QualityModel, fit_quality, score_quality
@@ -98,3 +99,10 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = score_quality(docs, quality_model(spark, docs, tables_dir))
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score",
                          (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the lines that five or more share."""
+    docs = read_table(spark, tables_dir, "documents")
+    cleaned = drop_repeated_lines(docs, add_documents(new_index(), docs))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
