@@ -280,7 +280,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, *, text: str = "text"
     named = docs.select(column(key).cast("long").alias("doc"), column(text).alias("text"))
     held = _held(_passing(spark, index)).select("key", "doc").checkpoint()
     keepers = (held.groupBy("key").agg(F.count("*").alias("documents"), F.max("doc").alias("keeper"))
-               .where(F.col("documents") >= index.min_docs))
+               .where(F.col("documents") >= index.min_docs).checkpoint())  # apart from the join, which can then be split
     drops = (held.join(keepers, "key").where("doc <> keeper").groupBy("doc")
              .agg(F.collect_list("key").alias("drops")))
 
