@@ -14,7 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its smallest
     neighbour to its larger neighbours, then to its smaller ones.  Nodes without an
     edge to another node are not listed.  A node with very many edges is no
-    trouble: its smallest neighbour is found by partial aggregation.
+    trouble: its smallest neighbour is found by partial aggregation and written
+    first, so that the join back to its edges can be split over tasks.
     """
     shared_root(edges.sparkSession)
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
@@ -23,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # To the larger neighbours of each node, through its edges in both directions.
         smallest = (links.select(F.col("high").alias("node"), F.col("low").alias("other"))
                     .union(links.select("low", "high")).groupBy("node")
-                    .agg(F.least(F.min("other"), F.first("node")).alias("least")))
+                    .agg(F.least(F.min("other"), F.first("node")).alias("least")).checkpoint())
         links = (links.withColumnRenamed("low", "node").join(smallest, "node")
                  .select("high", F.col("least").alias("low")).distinct())
         # To each node itself and its smaller neighbours.
