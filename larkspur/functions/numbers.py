@@ -2,11 +2,10 @@
 
 Rounding a floating-point mean to two decimals is fragile: the same ratings
 may average to 6.644999... or 6.645000... depending on the order in which
-partitions were summed.  Instead we sum the values as whole micro-units (1e-6)
-in a ``bigint`` - exact and independent of order - and round ``sum / count``
-with integer arithmetic.  This is exact for values with at most six decimals
-(catalogue ratings have one).  Groups holding NaN or an infinity fall back to
-the IEEE double mean, which is then NaN or infinite.
+partitions were summed.  Instead the values are summed as decimals with 18
+places, which is exact and independent of order, and ``sum / count`` is rounded
+with decimal arithmetic.  Groups with a value that is no such decimal (NaN,
+infinite, or 1e20 and more), or whose sum is none, have the plain double mean.
 """
 
 from __future__ import annotations
@@ -14,24 +13,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICRO = 1_000_000
-_FINITE_LIMIT = 1e12  # larger magnitudes would not fit micro-unit sums in a bigint
+_DECIMAL = "decimal(38,18)"
+_STEPS_LIMIT = "9e18D"  # whole steps of the last kept digit are counted in a bigint
 
 
 def mean_rounding_aggs(value: Column, prefix: str) -> list[Column]:
     """Aggregate Columns whose results ``mean_rounded`` turns into a rounded mean.
 
-    Produces ``{prefix}_n`` (non-null values, NaN included), ``{prefix}_micro``
-    (sum of finite values in micro-units), ``{prefix}_odd`` (NaN or infinite
-    values) and ``{prefix}_dbl`` (plain double mean, used only when odd > 0).
-    All four are partial aggregates, so they combine map-side before a shuffle.
+    Produces ``{prefix}_n`` (non-null values, NaN included), ``{prefix}_sum``
+    (their decimal sum, null if it overflows), ``{prefix}_odd`` (values that are
+    no decimals) and ``{prefix}_dbl`` (plain double mean, for the groups that need
+    it).  All four are partial aggregates, so they combine map-side before a shuffle.
     """
-    finite = F.abs(value) < F.lit(_FINITE_LIMIT)  # false for NaN and +-Infinity
-    micro = F.when(finite, F.round(value * F.lit(float(MICRO))).cast("bigint"))
+    exact = value.try_cast(_DECIMAL)
     return [
         F.count(value).alias(f"{prefix}_n"),
-        F.sum(micro).alias(f"{prefix}_micro"),
-        F.count_if(value.isNotNull() & ~finite).alias(f"{prefix}_odd"),
+        F.try_sum(exact).alias(f"{prefix}_sum"),
+        F.count_if(value.isNotNull() & exact.isNull()).alias(f"{prefix}_odd"),
         F.avg(value).alias(f"{prefix}_dbl"),
     ]
 
@@ -42,38 +40,40 @@ def mean_rounded(prefix: str, digits: int = 2, half_even: bool = False) -> Colum
     Halves go away from zero, or to the even neighbour when ``half_even``.
     Null when there are no values; NaN (or infinite) when any value was.
     """
-    n, total = f"`{prefix}_n`", f"`{prefix}_micro`"
+    n, total = f"`{prefix}_n`", f"`{prefix}_sum`"
     odd, dbl = f"`{prefix}_odd`", f"`{prefix}_dbl`"
-    unit = MICRO // 10**digits  # micro-units per step of the last kept digit
-    denom = f"({n} * {unit})"
+    count = f"CAST({n} AS DECIMAL(19,0))"
+    denom = f"({count} * {10**-digits:.{digits}f}BD)"
+    half = f"({count} * {5 * 10**-(digits + 1):.{digits + 1}f}BD)"
     quotient = f"(abs({total}) div {denom})"
     remainder = f"(abs({total}) % {denom})"
     if half_even:
-        bump = f"(2 * {remainder} > {denom} OR (2 * {remainder} = {denom} AND {quotient} % 2 = 1))"
+        bump = f"({remainder} > {half} OR ({remainder} = {half} AND {quotient} % 2 = 1))"
         fallback = f"bround({dbl}, {digits})"
     else:
-        bump = f"(2 * {remainder} >= {denom})"
+        bump = f"({remainder} >= {half})"
         fallback = f"round({dbl}, {digits})"
     steps = f"({quotient} + IF({bump}, 1, 0))"
     exact = f"CAST(IF({total} < 0, -{steps}, {steps}) AS DOUBLE) / {10**digits}.0D"
     return F.expr(
         f"CASE WHEN {n} = 0 THEN CAST(NULL AS DOUBLE) "
-        f"WHEN {odd} > 0 THEN {fallback} ELSE {exact} END"
+        f"WHEN {odd} > 0 OR {total} IS NULL OR abs({dbl}) * {10**digits} >= {_STEPS_LIMIT} "
+        f"THEN {fallback} ELSE {exact} END"
     )
 
 
 def mean_exact(prefix: str) -> Column:
-    """Unrounded mean from ``mean_rounding_aggs``: the exact micro-unit sum divided once.
+    """Unrounded mean from ``mean_rounding_aggs``: the exact decimal sum divided once.
 
     The same value whatever the partitioning or summation order (a double
     ``avg`` may differ in its last bits between runs).  Null with no values,
     NaN (or infinite) when any value was.
     """
-    n, total = f"`{prefix}_n`", f"`{prefix}_micro`"
+    n, total = f"`{prefix}_n`", f"`{prefix}_sum`"
     odd, dbl = f"`{prefix}_odd`", f"`{prefix}_dbl`"
     return F.expr(
-        f"CASE WHEN {n} = 0 THEN CAST(NULL AS DOUBLE) WHEN {odd} > 0 THEN {dbl} "
-        f"ELSE CAST({total} AS DOUBLE) / (CAST({n} AS DOUBLE) * {MICRO}.0D) END"
+        f"CASE WHEN {n} = 0 THEN CAST(NULL AS DOUBLE) WHEN {odd} > 0 OR {total} IS NULL THEN {dbl} "
+        f"ELSE CAST({total} AS DOUBLE) / CAST({n} AS DOUBLE) END"
     )
 
 

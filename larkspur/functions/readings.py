@@ -20,7 +20,7 @@ rule gives the reject reason, in this order:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from larkspur.functions.numbers import plain_decimal_text
@@ -38,16 +38,22 @@ PAYLOAD_FIELDS = ("device_id", "temperature", "humidity", "timestamp")
 # Parsed twice per message, each in one pass: as VARIANTs to learn every
 # field's JSON type, and typed, for fast and exact values of accepted messages.
 _TYPE_SCHEMA = (
-    "struct<" + ", ".join(f"{f} variant" for f in PAYLOAD_FIELDS) + f", {_CORRUPT} string>"
+    "struct<p struct<" + ", ".join(f"{f} variant" for f in PAYLOAD_FIELDS) + f">, end int, {_CORRUPT} string>"
 )
-_VALUE_SCHEMA = "struct<device_id string, temperature double, humidity double, timestamp double>"
+_VALUE_SCHEMA = ("struct<p array<struct<device_id string, temperature double, humidity double, "
+                 "timestamp double>>, end int>")
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 _JSON_SPACE = " \t\n\r"
 
 
 def parse_payload(payload: Column) -> Column:
-    """Struct of the payload's fields as VARIANTs, plus its text when malformed."""
-    return F.from_json(payload, _TYPE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    """Struct of ``p``, the payload's fields as VARIANTs, and ``end``, 1 if it is one value.
+
+    The parser stops after the first value of a text, so the payload is parsed as a
+    field with another after it: anything beyond one value breaks that.
+    """
+    return F.from_json(F.concat(F.lit('{"p":'), payload, F.lit(',"end":1}')), _TYPE_SCHEMA,
+                       {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"})
 
 
 def _json_type(field: Column) -> Column:
@@ -68,8 +74,10 @@ def _is_absent_or_null(field: Column) -> Column:
 
 def parse_both(payload: Column) -> Column:
     """Struct ``(types, values)``: the payload parsed as VARIANTs and as typed fields."""
-    # Any option keeps Catalyst from splitting the typed parse into one per field.
-    values = F.from_json(payload, _VALUE_SCHEMA, {"allowNonNumericNumbers": "true"})
+    # Here it is the only element of a list: text that adds fields after the payload
+    # in one of the two forms breaks the other.
+    values = F.from_json(F.concat(F.lit('{"p":['), payload, F.lit('],"end":1}')), _VALUE_SCHEMA,
+                         {"allowSingleQuotes": "false"})
     return F.struct(parse_payload(payload).alias("types"), values.alias("values"))
 
 
@@ -80,11 +88,13 @@ def decode_parsed(payload: Column, types: Column, values: Column) -> dict[str, C
     (doubles) and ``reason`` (null for an accepted message).  Values are only
     meaningful when ``reason`` is null.
     """
-    dev, temp, hum, ts = (types[f] for f in PAYLOAD_FIELDS)
+    dev, temp, hum, ts = (types["p"][f] for f in PAYLOAD_FIELDS)
     body = F.btrim(payload, F.lit(_JSON_SPACE))
     one_object = (
-        types.isNotNull()
+        types["p"].isNotNull()
+        & (types["end"] == 1)
         & types[_CORRUPT].isNull()
+        & (F.size(values["p"]) == 1)
         & body.startswith("{")
         & body.endswith("}")
     )
@@ -97,11 +107,12 @@ def decode_parsed(payload: Column, types: Column, values: Column) -> dict[str, C
         .when(~_is_number(ts), F.lit(BAD_TIMESTAMP))
         .when(bad_value, F.lit(BAD_VALUE))
     )
+    reading = F.get(values["p"], F.lit(0))
     return {
-        "device_id": values["device_id"],
-        "reading_ts": values["timestamp"],
-        "temperature": values["temperature"],
-        "humidity": values["humidity"],
+        "device_id": reading["device_id"],
+        "reading_ts": reading["timestamp"],
+        "temperature": reading["temperature"],
+        "humidity": reading["humidity"],
         "reason": reason,
     }
 
@@ -112,25 +123,13 @@ def decode_columns(payload: Column) -> dict[str, Column]:
     return decode_parsed(payload, both["types"], both["values"])
 
 
-def decode_frame(df: DataFrame, payload: str = "payload") -> DataFrame:
-    """``df`` with the decoded fields and ``reason`` of its ``payload`` column added.
-
-    The two parses run inside a one-row generator (``inline``), so each message
-    is parsed exactly once per schema, after any repartition of ``df``; filters
-    on the decoded fields stay above the parse instead of re-running it.
-    """
-    parsed = df.select("*", F.inline(F.array(parse_both(F.col(payload)))))
-    cols = decode_parsed(F.col(payload), F.col("types"), F.col("values"))
-    return parsed.select(*df.columns, *[c.alias(n) for n, c in cols.items()])
-
-
 def whole_second_text(ts: Column) -> Column:
     """The timestamp truncated toward zero, in plain digits (1.9 -> 1, -1.9 -> -1)."""
     as_long = ts.try_cast("bigint")  # truncates toward zero; null beyond the bigint range
-    huge = ts.try_cast("decimal(38,0)")  # doubles that large are whole numbers already
+    huge = F.regexp_replace(plain_decimal_text(ts), r"\.0$", "")  # doubles that large are whole
     return (
         F.when(F.isnan(ts) | (F.abs(ts) == F.lit(float("inf"))), ts.cast("string"))
-        .otherwise(F.coalesce(as_long.cast("string"), huge.cast("string")))
+        .otherwise(F.coalesce(as_long.cast("string"), huge))
     )
 
 
@@ -152,11 +151,11 @@ def reading_json(device_id: Column, temperature: Column, humidity: Column,
                  ts: Column) -> Column:
     """JSON object text with exactly the four reading fields; null as JSON null.
 
-    NaN is written as null: JSON has no NaN literal and Spark would otherwise
-    quote it as the string "NaN".
+    NaN and infinite values are written as null: JSON has no literal for them and
+    Spark would otherwise quote their names as strings.
     """
     def num(c: Column) -> Column:
-        return F.when(~F.isnan(c), c)
+        return F.when(F.abs(c) < F.lit(float("inf")), c)
 
     return F.to_json(
         F.struct(

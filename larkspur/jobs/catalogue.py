@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from larkspur.operators.cleaning import keep_at_least, keep_between
 from larkspur.operators.profiling import (
@@ -86,12 +87,17 @@ def catalogue_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalogue_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the catalogue as headered UTF-8 CSV and load it back with inferred types.
 
-    CSV cannot tell '' from null, so empty text comes back null.  Columns are
-    cast back to the catalogue's types.
+    CSV cannot tell '' from null, so empty text comes back null.  Text columns are
+    read as text even if all their values look like numbers (``007`` stays); the
+    others are cast back to the catalogue's types.
     """
     out = run_folder(spark, "catalogue_csv")
     write_csv(films(spark, tables_dir), f"{out}/films_csv")
-    loaded = csv_scan(spark, f"{out}/films_csv")
+    declared = {f.name: f.dataType for f in FILMS_SCHEMA.fields}
+    inferred = StructType([
+        StructField(f.name, StringType() if declared.get(f.name) == StringType() else f.dataType)
+        for f in csv_scan(spark, f"{out}/films_csv").schema.fields])
+    loaded = csv_scan(spark, f"{out}/films_csv", inferred)
     cols = []
     for f in FILMS_SCHEMA.fields:
         c = F.col(f.name).cast(f.dataType)

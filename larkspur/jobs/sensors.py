@@ -18,7 +18,7 @@ SWEEP_AS_OF = "2025-03-01T00:30:00+00:00"
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Message envelopes (decoding spreads a too-coarse scan over the cores)."""
+    """Message envelopes of the landed topic."""
     return read_table(spark, tables_dir, "sensor_messages", ENVELOPE_SCHEMA)
 
 

@@ -1,7 +1,7 @@
 """SQL fragments (DuckDB dialect) shared by the reference SQL modules.
 
-They state the exact-rounding rule of ``larkspur.functions.numbers``: values are
-summed as whole micro-units in a BIGINT, so results do not depend on order.
+Means are sums of whole micro-units in a BIGINT, which is exact for values of up
+to six decimals below 1e12, as all ratings and readings of the tables are.
 """
 
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larkspur.plans import text as plan
 from larkspur.session import run_folder
-from larkspur.sources.tables import TEXT_LINES_SCHEMA, read_table, spread
+from larkspur.sources.tables import TEXT_LINES_SCHEMA, read_table
 from larkspur.sources.text_files import lines_source, write_text_files
 
 
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Text lines, spread over all cores for tokenizing."""
-    return spread(read_table(spark, tables_dir, "text_lines", TEXT_LINES_SCHEMA))
+    """Lines of the landed text files."""
+    return read_table(spark, tables_dir, "text_lines", TEXT_LINES_SCHEMA)
 
 
 def top_words(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,6 +93,12 @@ def list_folders(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
             for st in fs.listStatus(root) if st.isDirectory()]
 
 
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob ``pattern`` whose write Spark finished, in one listing."""
+    fs, marker = _fs_and_path(spark, f"{pattern}/_SUCCESS")
+    return sorted(st.getPath().getParent().toString() for st in fs.globStatus(marker) or [])
+
+
 def committed_partitions(spark: SparkSession, path: str, column: str,
                          need_success: bool = False) -> list[int]:
     """Integer values of the ``<column>=<n>`` folders directly under ``path``.

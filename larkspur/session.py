@@ -19,18 +19,16 @@ _LOCAL_ROOTS: dict[str, str] = {}
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder for job output, setting a checkpoint dir if unset."""
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    key = sc.applicationId
+    root = (sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(key)
+            or sc.getCheckpointDir())
     if not root:
-        key = sc.applicationId
-        root = _LOCAL_ROOTS.get(key)
-        if root is None:
-            if not sc.master.startswith("local"):
-                raise RuntimeError(
-                    "spark.checkpoint.dir is not set: point it at a folder every "
-                    "executor can reach (HDFS, S3, ...) before running jobs that write"
-                )
-            root = tempfile.mkdtemp(prefix="larkspur-")
-            _LOCAL_ROOTS[key] = root
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at a folder every "
+                "executor can reach (HDFS, S3, ...) before running jobs that write"
+            )
+        root = _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="larkspur-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
     return root.rstrip("/")

@@ -8,13 +8,16 @@ from larkspur.sources.schemas import ENVELOPE_SCHEMA, STORE_SCHEMA
 __all__ = ["ENVELOPE_SCHEMA", "STORE_SCHEMA", "message_stream"]
 
 
-def message_stream(spark: SparkSession, source: str,
+def message_stream(spark: SparkSession, source: str | DataFrame,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Unbounded DataFrame of envelopes landing as Parquet files under ``source``.
 
     The declared envelope schema is used as is, so a file with other columns
-    cannot silently change the stream's types.
+    cannot silently change the stream's types.  A streaming DataFrame with the
+    envelope columns (from a broker, say) is taken as it is.
     """
+    if isinstance(source, DataFrame):
+        return source.select(*ENVELOPE_SCHEMA.fieldNames())
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

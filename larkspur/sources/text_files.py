@@ -24,9 +24,12 @@ def write_text_files(lines: DataFrame, path: str, file_col: str = "source",
 def lines_source(spark: SparkSession, lines_or_path: str | list[str]) -> DataFrame:
     """Table ``line string`` from text files (a path or glob) or a list of strings.
 
-    Files are split at ``\\n``, ``\\r\\n`` or ``\\r``; the break is not kept.
+    Files are split at ``\\n`` or ``\\r\\n``; the break is not kept, and any other
+    carriage return is part of its line.
     """
     if isinstance(lines_or_path, str):
-        return (spark.read.option("recursiveFileLookup", "true")
-                .text(lines_or_path).withColumnRenamed("value", "line"))
+        return (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
+                .text(lines_or_path)
+                .withColumn("value", F.regexp_replace("value", r"\r\z", ""))
+                .withColumnRenamed("value", "line"))
     return spark.createDataFrame([(s,) for s in lines_or_path], "line string")

@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from larkspur.operators.keyed_store import instant, live_at
+from larkspur.operators.keyed_store import expires_at, instant, live_at
 from larkspur.plans import sensors as plan
 from larkspur.sources.messages import message_stream
 from larkspur.sources.schemas import (
@@ -40,7 +40,7 @@ from larkspur.streaming.sinks import (
 )
 
 
-def mirror_topic(spark: SparkSession, source: str, target: str, checkpoint: str,
+def mirror_topic(spark: SparkSession, source: str | DataFrame, target: str, checkpoint: str,
                  topic: str = plan.READINGS_TOPIC, max_files_per_trigger: int | None = None,
                  continuous: bool = False) -> StreamingQuery:
     """Persist every message of ``topic`` (valid payload or not) exactly once."""
@@ -53,7 +53,7 @@ def read_mirror(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(target)
 
 
-def publish(spark: SparkSession, source: str, target: str, checkpoint: str,
+def publish(spark: SparkSession, source: str | DataFrame, target: str, checkpoint: str,
             topic: str = plan.OUTGOING_TOPIC, max_files_per_trigger: int | None = None,
             continuous: bool = False) -> StreamingQuery:
     """Publish each accepted reading once as ``(msg_id, topic, payload)`` JSON messages."""
@@ -68,21 +68,22 @@ def read_published(spark: SparkSession, target: str) -> DataFrame:
 
 def _ingest_batch(batch: DataFrame, batch_id: int, store: str, quarantine: str | None,
                   log: str | None, compact_every: int | None) -> None:
-    decoded = plan.decode(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    # One shuffle sizes the files of all three tables.
+    decoded = plan.decode(batch).hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if quarantine:
-            write_batch(plan.rejects_of(decoded), quarantine, batch_id, rebalance=True)
+            write_batch(plan.rejects_of(decoded), quarantine, batch_id)
         readings = plan.accepted_of(decoded)
-        write_batch(plan.store_records(readings), store, batch_id, rebalance=True)
+        write_batch(plan.store_records(readings), store, batch_id)
         if log:
-            write_batch(plan.log_lines(readings), log, batch_id, rebalance=True)
+            write_batch(plan.log_lines(readings), log, batch_id)
     finally:
         decoded.unpersist()
     if compact_every and (batch_id + 1) % compact_every == 0:
         compact_store(batch.sparkSession, store)
 
 
-def ingest(spark: SparkSession, source: str, store: str, checkpoint: str,
+def ingest(spark: SparkSession, source: str | DataFrame, store: str, checkpoint: str,
            quarantine: str | None = None, log: str | None = None,
            max_files_per_trigger: int | None = None, continuous: bool = False,
            compact_every: int | None = None) -> StreamingQuery:
@@ -137,20 +138,26 @@ def read_live(spark: SparkSession, store: str, as_of: datetime | str,
     return live.select(*STORE_RECORD_SCHEMA.fieldNames())
 
 
-def compact_store(spark: SparkSession, store: str) -> int | None:
+def compact_store(spark: SparkSession, store: str, expired_at: datetime | str | None = None,
+                  ttl_seconds: int = plan.TTL_SECONDS) -> int | None:
     """Fold every batch written so far into one resolved snapshot; return its batch id.
 
     The snapshot of batches up to ``n`` is written once to ``<store>_compacted``
     like a micro-batch numbered ``n``: a compaction that died half-way is left
     beside a new attempt, never read.  Later reads combine the snapshot with
     batches after ``n`` only, so their cost stops growing with the stream's
-    age.  Nothing is deleted: older batches stay until an operator removes them.
+    age.  With ``expired_at`` the snapshot leaves out keys that have expired by that
+    instant, so it stays the size of what is live.  Nothing is deleted: batches up
+    to the returned id are no longer needed for current reads and can be removed by
+    the storage's own retention.
     """
     batches = committed_batches(spark, store)
     if not batches:
         return None
     upto = max(batches)
     resolved = plan.resolve_records(_store_records(spark, store, upto))
+    if expired_at is not None:
+        resolved = resolved.where(expires_at("written_at", ttl_seconds) > instant(expired_at))
     write_batch(resolved.select(*STORE_RECORD_SCHEMA.fieldNames()), _compactions(store), upto)
     return upto
 

@@ -1,9 +1,9 @@
 """Write-once micro-batch tables shared by the streaming jobs.
 
-Each micro-batch is written to its own folder ``batch-<id>-<attempt>`` and
-never touched again.  Spark writes ``_SUCCESS`` when a folder is complete; a
-replay of batch ``id`` (after a restart) does nothing if a complete folder for
-it exists, and otherwise writes a new attempt beside any half-written one.
+Each micro-batch has a folder ``batch-<id>``, and each attempt to write it a
+folder ``attempt-<n>`` inside, never touched again.  Spark writes ``_SUCCESS``
+when an attempt is complete; a replay of the batch (after a restart) does nothing
+if there is a complete one, and otherwise writes beside any half-written one.
 Readers take the first complete attempt of every batch, so a batch counts
 exactly once and nothing is ever deleted.
 """
@@ -17,46 +17,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
-from larkspur.operators.keyed_store import list_folders
+from larkspur.operators.keyed_store import complete_folders, list_folders
 
 BATCH_COL = "batch_id"
-_FOLDER = re.compile(r"^batch-(\d+)-(\d+)$")
+_ATTEMPT = re.compile(r"^attempt-(\d+)$")
+_COMPLETE = re.compile(r"/batch-(\d+)/attempt-(\d+)$")
 
 
-def _folders(spark: SparkSession, target: str) -> dict[int, list[tuple[int, bool]]]:
-    """Attempts of every batch under ``target``: batch id -> [(attempt, complete)]."""
-    found: dict[int, list[tuple[int, bool]]] = {}
-    for name, complete in list_folders(spark, target):
-        m = _FOLDER.match(name)
-        if m:
-            found.setdefault(int(m.group(1)), []).append((int(m.group(2)), complete))
-    return found
+def _batch_folder(target: str, batch_id: int) -> str:
+    return f"{target.rstrip('/')}/batch-{batch_id:012d}"
 
 
-def write_batch(df: DataFrame, target: str, batch_id: int, rebalance: bool = False) -> None:
+def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
     """Write micro-batch ``batch_id`` of ``target`` once.
 
-    ``rebalance`` lets adaptive execution size the files (one shuffle), for rows
-    that come straight from the source rather than from an aggregate.
+    Looks at earlier attempts of this batch only, so the cost of a write does not
+    grow with the number of batches before it.
     """
-    attempts = _folders(df.sparkSession, target).get(batch_id, [])
+    folder = _batch_folder(target, batch_id)
+    attempts = list_folders(df.sparkSession, folder)
     if any(complete for _, complete in attempts):
         return
-    attempt = max((a for a, _ in attempts), default=-1) + 1
-    if rebalance:
-        df = df.hint("rebalance")
-    df.write.mode("errorifexists").parquet(
-        f"{target.rstrip('/')}/batch-{batch_id:012d}-{attempt}")
+    tried = [int(m[1]) for name, _ in attempts if (m := _ATTEMPT.match(name))]
+    df.write.mode("errorifexists").parquet(f"{folder}/attempt-{max(tried, default=-1) + 1}")
 
 
 def committed_batches(spark: SparkSession, target: str) -> dict[int, str]:
     """Batch id -> folder of its first complete attempt."""
-    chosen = {}
-    for batch, attempts in _folders(spark, target).items():
-        done = sorted(a for a, complete in attempts if complete)
-        if done:
-            chosen[batch] = f"{target.rstrip('/')}/batch-{batch:012d}-{done[0]}"
-    return chosen
+    chosen: dict[int, int] = {}
+    for path in complete_folders(spark, f"{target.rstrip('/')}/batch-*/attempt-*"):
+        batch, attempt = map(int, _COMPLETE.search(path).groups())
+        chosen[batch] = min(chosen.get(batch, attempt), attempt)
+    return {batch: f"{_batch_folder(target, batch)}/attempt-{attempt}"
+            for batch, attempt in sorted(chosen.items())}
 
 
 def read_batches(spark: SparkSession, target: str, schema: StructType,
@@ -69,7 +62,7 @@ def read_batches(spark: SparkSession, target: str, schema: StructType,
     if not paths:
         return spark.createDataFrame([], full)
     rows = spark.read.schema(schema).parquet(*paths)
-    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch-(\d+)-\d+/", 1)
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch-(\d+)/attempt-\d+/", 1)
     return rows.select(*schema.fieldNames(), batch.cast("bigint").alias(BATCH_COL))
 
 

@@ -43,7 +43,7 @@ def test_top_k_and_top_n_per_group_limit_before_the_shuffle(spark):
 def test_aggregations_combine_before_the_shuffle(spark):
     tables = data_dir("sf0.01")
     plan = plan_of(catalogue.genre_ratings(spark, tables))
-    assert "partial_count" in plan and "partial_sum" in plan
+    assert "partial_count" in plan and "partial_try_sum" in plan
     plan = plan_of(text.word_count(spark, tables))
     assert "partial_count" in plan
 
@@ -66,17 +66,21 @@ def test_scans_read_only_needed_columns_and_push_filters(spark):
                for p in pushed)
 
 
-def test_decoding_plan_follows_input_shape(spark):
+def test_decoding_starts_no_job_and_has_one_plan(spark):
     from larkspur.plans import sensors as sensor_plan
 
-    # Made-up envelopes; only the shape of the plan matters here.
+    # Made-up envelopes; only the plan matters here.
     rows = [(i, "sensors/temperature", "edge-1", '{"device_id": "d", "timestamp": 1}', None)
             for i in range(64)]
     msgs = spark.createDataFrame(
         rows, "msg_id bigint, topic string, client_id string, payload string, "
               "arrival_time timestamp")
-    narrow = plan_of(sensor_plan.decode(msgs.coalesce(1)).where("reason IS NULL"))
-    assert "RoundRobinPartitioning" in narrow and "Generate" in narrow
-    assert narrow.index("Filter") < narrow.index("Generate") < narrow.index("RoundRobin")
-    wide = plan_of(sensor_plan.decode(msgs.repartition(64)).where("reason IS NULL"))
-    assert "Generate" not in wide and wide.count("Exchange") == 1
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("decoding", "building the query")
+    try:
+        plans = [plan_of(sensor_plan.decode(msgs.repartition(n)).where("reason IS NULL"))
+                 for n in (1, 64)]
+        assert not tracker.getJobIdsForGroup("decoding")
+    finally:
+        spark.sparkContext.setJobGroup("default", "")
+    assert all("Generate" not in p and p.count("Exchange") == 1 for p in plans)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
 import shutil
 import tempfile
+from datetime import timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,17 +117,17 @@ def test_compaction_after_a_half_written_one(spark, landed_messages, scratch):
         arrive(chunk, source)
     msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=1)
     # A compaction of batches up to 3 that died before committing: no _SUCCESS.
-    broken = os.path.join(store + "_compacted", f"batch-{3:012d}-0")
+    broken = os.path.join(store + "_compacted", f"batch-{3:012d}", "attempt-0")
     os.makedirs(broken)
     open(os.path.join(broken, "part-00000.parquet"), "wb").close()
     assert msg_streams.compact_store(spark, store) == 3
-    assert sorted(os.listdir(store + "_compacted")) == [f"batch-{3:012d}-0", f"batch-{3:012d}-1"]
+    assert sorted(os.listdir(os.path.dirname(broken))) == ["attempt-0", "attempt-1"]
     columns, expected = duck_rows(data_dir("sf0.01"), sensors_sql.SENSOR_INGEST)
     assert_same_rows(msg_streams.read_snapshot(spark, store, 3).collect(), expected)
     assert_same_rows(msg_streams.read_store(spark, store).collect(), expected)
     # A second call finds the committed snapshot and writes nothing.
     assert msg_streams.compact_store(spark, store) == 3
-    assert len(os.listdir(store + "_compacted")) == 2
+    assert len(os.listdir(os.path.dirname(broken))) == 2
 
 
 def test_compaction_job_returns_the_resolved_store(spark, landed_messages, scratch):
@@ -264,3 +266,29 @@ def test_live_view_of_the_ingested_store(spark, landed_messages, scratch):
     assert msg_streams.compact_store(spark, store) is not None
     assert_same_rows(msg_streams.read_live(spark, store, as_of).collect(),
                      want.select(*got.columns).collect())
+
+
+def test_compaction_can_drop_expired_keys(spark, landed_messages, scratch):
+    source, store, ckpt = (os.path.join(scratch, n) for n in ("source", "store", "ckpt"))
+    for chunk in landed_messages:
+        arrive(chunk, source)
+    msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=2)
+    everything = msg_streams.read_store(spark, store)
+    latest = everything.agg({"written_at": "max"}).first()[0]
+    live = everything.where(everything.written_at > latest - timedelta(hours=1)).count()
+    upto = msg_streams.compact_store(spark, store, expired_at=latest.replace(tzinfo=timezone.utc))
+    assert live and msg_streams.read_snapshot(spark, store, upto).count() == live
+
+
+def test_ingest_takes_any_stream_of_envelopes(spark, scratch):
+    from larkspur.sources.messages import ENVELOPE_SCHEMA
+
+    source, store, ckpt = (os.path.join(scratch, n) for n in ("json", "store", "ckpt"))
+    os.makedirs(source)
+    with open(os.path.join(source, "a.json"), "w") as f:  # one made-up message
+        f.write(json.dumps({"msg_id": 1, "topic": "sensors/temperature", "client_id": "edge-1",
+                            "payload": json.dumps({"device_id": "d", "timestamp": 5}),
+                            "arrival_time": "2025-03-01T00:00:00Z"}) + "\n")
+    stream = spark.readStream.schema(ENVELOPE_SCHEMA).json(source)
+    msg_streams.ingest(spark, stream, store, ckpt)
+    assert [r["store_key"] for r in msg_streams.read_store(spark, store).collect()] == ["sensor:d:5"]
