@@ -42,7 +42,7 @@ _ENCODINGS = (
     (frozenset(string.digits + "abcdef"), 16, 0.6, 0.12),
     (frozenset(string.digits + "ABCDEF"), 16, 0.6, 0.12),
     (frozenset(string.ascii_uppercase + "234567"), 32, 1.1, 0.12),
-    (frozenset(string.ascii_letters + string.digits), 62, 3.1, 0.15),
+    (frozenset(string.ascii_letters + string.digits), 62, 3.1, 0.35),
 )
 _KIND = {c: 0 for c in string.digits} | {c: 1 for c in string.ascii_lowercase} | {c: 2 for c in string.ascii_uppercase}
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from larkspur.llm.hashed_words import CHUNK_BYTES, chunks
 
@@ -30,9 +30,9 @@ def map_texts(docs: DataFrame, text: str, keep: Sequence[str], results: str,
     """
     added = StructType.fromDDL(results)
     kept = [c for c in dict.fromkeys(keep) if c not in added.names]
-    rows = docs.select(*(column(c) for c in kept), column(text).cast("string").alias("_text_"),
+    rows = docs.select(*(column(c).alias(f"_kept_{i}_") for i, c in enumerate(kept)), column(text).cast("string").alias("_text_"),
                        *(column(c).alias(f"_beside_{i}_") for i, c in enumerate(beside)))
-    schema = StructType([*(rows.schema[c] for c in kept), *added])
+    schema = StructType([*(StructField(c, f.dataType) for c, f in zip(kept, rows.schema)), *added])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
