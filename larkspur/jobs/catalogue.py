@@ -76,7 +76,8 @@ def catalogue_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         "top_rated_per_year": plan.top_rated_per_year(base),
     }
     stacked = None
-    for name, df in results.items():
+    for name, result in results.items():
+        df = result.checkpoint()  # small, and read twice: to show and to return
         df.show(50, truncate=False)
         rows = df.select(F.lit(name).alias("result"),
                          F.to_json(F.struct(*df.columns)).alias("row"))

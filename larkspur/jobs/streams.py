@@ -44,8 +44,8 @@ def store_compaction(spark: SparkSession, source: str, files_per_batch: int = 1,
     and return the newest snapshot: one resolved record per key.
 
     Each compaction starts from the previous snapshot plus the batches after
-    it, so its cost follows the live keys and the new writes, not the stream's
-    whole history.  A final compaction folds in any batches after the last one.
+    it, so its cost follows the keys written so far and the new writes, not all
+    writes of the stream's history.  A final compaction folds in any batches after the last one.
     """
     out = run_folder(spark, "store_compaction")
     store = f"{out}/store"
