@@ -20,12 +20,15 @@ rule gives the reject reason, in this order:
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from larkspur.functions.numbers import plain_decimal_text
 
 READINGS_TOPIC = "sensors/temperature"
+STATUS_TOPIC = "sensors/status"
 KEY_PREFIX = "sensor:"
 
 INVALID_JSON = "invalid_json"
@@ -34,25 +37,21 @@ BAD_TIMESTAMP = "bad_timestamp"
 BAD_VALUE = "bad_value"
 
 _CORRUPT = "_corrupt_payload"
-PAYLOAD_FIELDS = ("device_id", "temperature", "humidity", "timestamp")
-# Parsed twice per message, each in one pass: as VARIANTs to learn every
-# field's JSON type, and typed, for fast and exact values of accepted messages.
-_TYPE_SCHEMA = (
-    "struct<p struct<" + ", ".join(f"{f} variant" for f in PAYLOAD_FIELDS) + f">, end int, {_CORRUPT} string>"
-)
-_VALUE_SCHEMA = ("struct<p array<struct<device_id string, temperature double, humidity double, "
-                 "timestamp double>>, end int>")
+# Fields of a reading and of a device's status report, with the types of their values.
+READING_FIELDS = {"device_id": "string", "temperature": "double", "humidity": "double", "timestamp": "double"}
+STATUS_FIELDS = {"device_id": "string", "status": "string", "battery": "double", "timestamp": "double"}
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 _JSON_SPACE = " \t\n\r"
 
 
-def parse_payload(payload: Column) -> Column:
+def parse_payload(payload: Column, fields: Iterable[str] = READING_FIELDS) -> Column:
     """Struct of ``p``, the payload's fields as VARIANTs, and ``end``, 1 if it is one value.
 
     The parser stops after the first value of a text, so the payload is parsed as a
     field with another after it: anything beyond one value breaks that.
     """
-    return F.from_json(F.concat(F.lit('{"p":'), payload, F.lit(',"end":1}')), _TYPE_SCHEMA,
+    schema = f"struct<p struct<{', '.join(f'{f} variant' for f in fields)}>, end int, {_CORRUPT} string>"
+    return F.from_json(F.concat(F.lit('{"p":'), payload, F.lit(',"end":1}')), schema,
                        {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"})
 
 
@@ -72,13 +71,29 @@ def _is_absent_or_null(field: Column) -> Column:
     return field.isNull() | F.is_variant_null(field)
 
 
-def parse_both(payload: Column) -> Column:
-    """Struct ``(types, values)``: the payload parsed as VARIANTs and as typed fields."""
+def parse_both(payload: Column, fields: Mapping[str, str] = READING_FIELDS) -> Column:
+    """Struct ``(types, values)``: the payload parsed as VARIANTs and as typed fields.
+
+    Each parse is one pass: VARIANTs tell every field's JSON type, typed fields give
+    fast and exact values of accepted messages.
+    """
     # Here it is the only element of a list: text that adds fields after the payload
     # in one of the two forms breaks the other.
-    values = F.from_json(F.concat(F.lit('{"p":['), payload, F.lit('],"end":1}')), _VALUE_SCHEMA,
+    schema = f"struct<p array<struct<{', '.join(f'{f} {kind}' for f, kind in fields.items())}>>, end int>"
+    values = F.from_json(F.concat(F.lit('{"p":['), payload, F.lit('],"end":1}')), schema,
                          {"allowSingleQuotes": "false"})
-    return F.struct(parse_payload(payload).alias("types"), values.alias("values"))
+    return F.struct(parse_payload(payload, fields).alias("types"), values.alias("values"))
+
+
+def _is_one_object(payload: Column, types: Column, values: Column) -> Column:
+    body = F.btrim(payload, F.lit(_JSON_SPACE))
+    return F.coalesce(
+        types["p"].isNotNull()
+        & (types["end"] == 1)
+        & types[_CORRUPT].isNull()
+        & (F.size(values["p"]) == 1)
+        & body.startswith("{")
+        & body.endswith("}"), F.lit(False))
 
 
 def decode_parsed(payload: Column, types: Column, values: Column) -> dict[str, Column]:
@@ -88,21 +103,12 @@ def decode_parsed(payload: Column, types: Column, values: Column) -> dict[str, C
     (doubles) and ``reason`` (null for an accepted message).  Values are only
     meaningful when ``reason`` is null.
     """
-    dev, temp, hum, ts = (types["p"][f] for f in PAYLOAD_FIELDS)
-    body = F.btrim(payload, F.lit(_JSON_SPACE))
-    one_object = (
-        types["p"].isNotNull()
-        & (types["end"] == 1)
-        & types[_CORRUPT].isNull()
-        & (F.size(values["p"]) == 1)
-        & body.startswith("{")
-        & body.endswith("}")
-    )
+    dev, temp, hum, ts = (types["p"][f] for f in READING_FIELDS)
     bad_value = (~_is_absent_or_null(temp) & ~_is_number(temp)) | (
         ~_is_absent_or_null(hum) & ~_is_number(hum)
     )
     reason = (
-        F.when(~F.coalesce(one_object, F.lit(False)), F.lit(INVALID_JSON))
+        F.when(~_is_one_object(payload, types, values), F.lit(INVALID_JSON))
         .when(F.coalesce(_json_type(dev) != "STRING", F.lit(True)), F.lit(BAD_DEVICE_ID))
         .when(~_is_number(ts), F.lit(BAD_TIMESTAMP))
         .when(bad_value, F.lit(BAD_VALUE))
@@ -123,6 +129,21 @@ def decode_columns(payload: Column) -> dict[str, Column]:
     return decode_parsed(payload, both["types"], both["values"])
 
 
+def status_report(payload: Column) -> Column:
+    """Struct ``(device_id, status, battery, timestamp)`` of a device's status payload.
+
+    Null unless the payload is one JSON object with a string device_id and status, a
+    numeric timestamp, and battery absent, null or a number.
+    """
+    both = parse_both(payload, STATUS_FIELDS)
+    types, values = both["types"], both["values"]
+    device, status, battery, ts = (types["p"][f] for f in STATUS_FIELDS)
+    usable = (_is_one_object(payload, types, values) & (_json_type(device) == "STRING")
+              & (_json_type(status) == "STRING") & _is_number(ts)
+              & (_is_absent_or_null(battery) | _is_number(battery)))
+    return F.when(usable, F.get(values["p"], F.lit(0)))
+
+
 def whole_second_text(ts: Column) -> Column:
     """The timestamp truncated toward zero, in plain digits (1.9 -> 1, -1.9 -> -1)."""
     as_long = ts.try_cast("bigint")  # truncates toward zero; null beyond the bigint range

@@ -108,6 +108,35 @@ def catalogue_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loaded.select(*cols)
 
 
+def current_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the latest scrape of every film, and the row counts before and after beside it."""
+    out = run_folder(spark, "current_catalogue")
+    raw = films(spark, tables_dir)
+    plan.current_catalogue(raw).write.parquet(f"{out}/current")
+    current = spark.read.parquet(f"{out}/current")
+    counts = current.agg(F.count("*").alias("rows_after")).select(
+        raw.select(F.count("*")).scalar().alias("rows_before"), "rows_after").checkpoint()
+    counts.write.parquet(f"{out}/report_counts")
+    counts.show()
+    return current
+
+
+def rating_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write an estimated rating for every film, and the estimates' error beside it.
+
+    No estimate is learned from its own film, so the error over all rated films is one
+    on unseen films.
+    """
+    out = run_folder(spark, "rating_estimates")
+    raw = films(spark, tables_dir)
+    plan.rating_estimates(raw).write.parquet(f"{out}/estimates")
+    estimates = spark.read.parquet(f"{out}/estimates")
+    error = plan.estimate_error(raw, estimates).checkpoint()
+    error.write.parquet(f"{out}/report_error")
+    error.show()
+    return estimates
+
+
 # -- read-only queries --------------------------------------------------------
 
 def genre_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -234,7 +234,17 @@ SELECT count(*) AS total_rows, count(*) FILTER (WHERE year BETWEEN 2015 AND 2020
 FROM films
 """
 
+# Rows that tie in both counts are told apart by their other columns.
+CURRENT_CATALOGUE = f"""
+SELECT {_COLUMNS} FROM films
+QUALIFY row_number() OVER (PARTITION BY film_id ORDER BY
+  rating_count DESC NULLS LAST, collect_count DESC NULLS LAST, rating_score DESC NULLS LAST,
+  year DESC NULLS LAST, title DESC NULLS LAST, original_title DESC NULLS LAST, directors DESC NULLS LAST,
+  genres DESC NULLS LAST, countries DESC NULLS LAST, summary DESC NULLS LAST) = 1
+"""
+
 REFERENCE_SQL = {
+    "current_catalogue": CURRENT_CATALOGUE,
     "clean_catalogue": CLEAN_CATALOGUE,
     "analysis_base": ANALYSIS_BASE,
     "genre_ratings": GENRE_RATINGS,

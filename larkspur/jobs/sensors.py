@@ -99,6 +99,18 @@ def device_hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.device_hourly_stats(messages(spark, tables_dir))
 
 
+def device_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.device_outages(messages(spark, tables_dir))
+
+
+def readings_with_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.readings_with_status(messages(spark, tables_dir))
+
+
+def temperature_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.temperature_outliers(messages(spark, tables_dir))
+
+
 def _store_copy(spark: SparkSession, tables_dir: str, job: str) -> str:
     """A store folder in a fresh run folder, holding the prior store as version 0."""
     target = f"{run_folder(spark, job)}/store"

@@ -234,6 +234,54 @@ SELECT device_id, to_timestamp(epoch_us(arrival_time) // 3600000000 * 3600) AS h
 FROM usable GROUP BY 1, 2
 """
 
+DEVICE_OUTAGES = _DECODED + """
+, arrivals AS (
+  SELECT device_id, arrival_time AS last_seen,
+         lead(arrival_time) OVER (PARTITION BY device_id ORDER BY arrival_time) AS back_at
+  FROM accepted),
+silences AS (
+  SELECT *, (epoch_us(coalesce(back_at, (SELECT max(arrival_time) FROM sensor_messages)))
+             - epoch_us(last_seen)) / 1e6 AS silent_seconds FROM arrivals)
+SELECT * FROM silences WHERE silent_seconds > 3600
+"""
+
+READINGS_WITH_STATUS = _DECODED + f"""
+, sent AS (
+  SELECT msg_id, CASE WHEN json_valid(payload) THEN payload END AS doc
+  FROM sensor_messages WHERE topic = 'sensors/status'),
+reports AS (
+  SELECT json_extract_string(doc, '$.device_id') AS device_id,
+         json_extract_string(doc, '$.status') AS status,
+         CAST(json_extract_string(doc, '$.battery') AS DOUBLE) AS battery,
+         CAST(json_extract_string(doc, '$.timestamp') AS DOUBLE) AS status_ts, msg_id
+  FROM sent
+  WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.device_id') = 'VARCHAR'
+    AND json_type(doc, '$.status') = 'VARCHAR' AND json_type(doc, '$.timestamp') IN {_NUMERIC}
+    AND coalesce(json_type(doc, '$.battery'), 'NULL') IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')),
+newest AS (
+  SELECT * FROM reports
+  QUALIFY row_number() OVER (PARTITION BY device_id, status_ts ORDER BY msg_id DESC) = 1)
+SELECT a.msg_id, a.device_id, a.reading_ts, a.temperature, r.status, r.battery, r.status_ts
+FROM accepted a ASOF LEFT JOIN newest r ON a.device_id = r.device_id AND a.reading_ts >= r.status_ts
+"""
+
+TEMPERATURE_OUTLIERS = _DECODED + """
+, finite AS (SELECT * FROM accepted WHERE isfinite(temperature)),
+quartiles AS (
+  SELECT device_id, quantile_cont(temperature, 0.25) AS q1, quantile_cont(temperature, 0.75) AS q3
+  FROM finite GROUP BY device_id),
+fences AS (SELECT device_id, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high FROM quartiles)
+SELECT msg_id, f.device_id, temperature, low, high FROM finite f JOIN fences q ON f.device_id = q.device_id
+WHERE temperature < low - 0.000001 OR temperature > high + 0.000001
+"""
+
+# What the gateway sends on, whatever the form of the feeds.
+MESSAGE_GATEWAY = _DECODED + """
+SELECT msg_id, CASE WHEN reason IS NULL THEN 'readings/clean' ELSE 'readings/rejected' END AS topic,
+       payload, arrival_time
+FROM decoded
+"""
+
 # A compacted snapshot holds exactly the resolved store.
 STORE_COMPACTION = SENSOR_INGEST
 
@@ -261,4 +309,8 @@ REFERENCE_SQL = {
     "device_top_readings": DEVICE_TOP_READINGS,
     "live_keys_per_device": LIVE_KEYS_PER_DEVICE,
     "device_hourly_stats": DEVICE_HOURLY_STATS,
+    "device_outages": DEVICE_OUTAGES,
+    "readings_with_status": READINGS_WITH_STATUS,
+    "temperature_outliers": TEMPERATURE_OUTLIERS,
+    "message_gateway": MESSAGE_GATEWAY,
 }

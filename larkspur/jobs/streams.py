@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larkspur.session import run_folder
-from larkspur.sources.schemas import STORE_RECORD_SCHEMA
+from larkspur.sources.messages import read_text_feed
+from larkspur.sources.schemas import FORWARDED_SCHEMA, STORE_RECORD_SCHEMA
 from larkspur.streaming import messages as msg_streams
 from larkspur.streaming import words as word_streams
 
@@ -29,6 +30,14 @@ def publish_readings(spark: SparkSession, source: str, files_per_batch: int = 1)
     return msg_streams.read_published(spark, f"{out}/outgoing")
 
 
+def message_gateway(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+    """Pass the text feed at ``source`` on to an outgoing one; return what went out."""
+    out = run_folder(spark, "message_gateway")
+    msg_streams.forward(spark, source, f"{out}/outgoing", f"{out}/checkpoint",
+                        max_files_per_trigger=files_per_batch)
+    return read_text_feed(spark, f"{out}/outgoing", FORWARDED_SCHEMA)
+
+
 def sensor_ingest(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
     """Ingest with quarantine and log tables; return the keyed store."""
     out = run_folder(spark, "sensor_ingest")

@@ -35,6 +35,10 @@ def top_words_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.top_words_per_source(text_lines(spark, tables_dir))
 
 
+def source_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.source_keywords(text_lines(spark, tables_dir))
+
+
 def text_source_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.source_stats(text_lines(spark, tables_dir))
 

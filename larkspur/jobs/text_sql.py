@@ -35,6 +35,18 @@ ranked AS (SELECT source, CAST(row_number() OVER (PARTITION BY source
 SELECT * FROM ranked WHERE rank <= 3
 """
 
+SOURCE_KEYWORDS = _WORDS + """
+, counts AS (SELECT source, word, count(*) AS word_count FROM occurrences GROUP BY source, word),
+spread AS (SELECT word, count(*) AS source_count FROM counts GROUP BY word),
+scored AS (
+  SELECT source, word, word_count, source_count,
+         word_count * ln((SELECT count(DISTINCT source) FROM counts) / source_count) AS score
+  FROM counts JOIN spread USING (word))
+SELECT source, CAST(row_number() OVER (PARTITION BY source ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, word_count, source_count, score
+FROM scored QUALIFY rank <= 10
+"""
+
 TEXT_SOURCE_STATS = f"""
 WITH tokens AS (
   SELECT source, coalesce(regexp_extract_all(line, '{WORD_PATTERN}'), []) AS words
@@ -61,5 +73,6 @@ REFERENCE_SQL = {
     "text_lines_load": TEXT_LINES_LOAD,
     "streaming_word_count": STREAMING_WORD_COUNT,
     "top_words_per_source": TOP_WORDS_PER_SOURCE,
+    "source_keywords": SOURCE_KEYWORDS,
     "text_source_stats": TEXT_SOURCE_STATS,
 }

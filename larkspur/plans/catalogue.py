@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.operators.cleaning import (
@@ -32,6 +32,7 @@ from larkspur.operators.cleaning import (
     usable,
 )
 from larkspur.operators.grouping import having_min_count, rating_stats, split_explode, usable_stats
+from larkspur.operators.keyed_store import latest_per_key
 from larkspur.operators.profiling import (
     cleaning_audit,
     describe_numeric,
@@ -269,3 +270,52 @@ def fill_missing_defaults(films: DataFrame) -> DataFrame:
 def preview(df: DataFrame, n: int = 5, order_by: tuple[str, ...] = ()) -> DataFrame:
     """The first ``n`` rows (in ``order_by`` order when given), values untruncated."""
     return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
+
+
+# -- one row per film ------------------------------------------------------------
+
+def current_catalogue(films: DataFrame) -> DataFrame:
+    """The latest scrape of every film, as one whole row.
+
+    Rating counts only grow, so the highest is the latest, then the highest collect
+    count; the other columns settle ties to make reruns agree.
+    """
+    order = ("rating_count", "collect_count", "rating_score", "year", "title", "original_title",
+             "directors", "genres", "countries", "summary")
+    return latest_per_key(films, "film_id", order, [c for c in films.columns if c != "film_id"]).select(*films.columns)
+
+
+def _finite_rating() -> Column:
+    return F.when(F.abs("rating_score") < F.lit(float("inf")), F.col("rating_score"))
+
+
+def rating_estimates(films: DataFrame, prior: float = 5.0, without_ratings: float = 5.0) -> DataFrame:
+    """An estimated rating for every film, from other films' ratings only.
+
+    The estimate is the mean over the film's genres of what other films of the genre
+    are rated, each drawn to the mean of all other films as if ``prior`` ratings of the
+    genre lay there.  ``without_ratings`` is returned if no other film has a rating.
+    """
+    rating = _finite_rating()
+    each = films.groupBy("film_id").agg(
+        F.coalesce(F.sum(rating), F.lit(0.0)).alias("own"), F.count(rating).alias("own_n"),
+        F.array_distinct(F.flatten(F.collect_set(F.split("genres", "/")))).alias("genres"))
+    listed = each.select("film_id", "own", "own_n", F.explode_outer("genres").alias("genre"))
+    genres = listed.groupBy("genre").agg(F.sum("own").alias("total"), F.sum("own_n").alias("n"))
+    everything = films.agg(F.struct(F.coalesce(F.sum(rating), F.lit(0.0)).alias("total"),
+                                    F.count(rating).alias("n"))).scalar()
+    others = F.when(everything["n"] > F.col("own_n"),
+                    (everything["total"] - F.col("own")) / (everything["n"] - F.col("own_n")))
+    overall = F.coalesce(others, F.lit(without_ratings))
+    in_genre = (F.col("total") - F.col("own") + prior * overall) / (F.col("n") - F.col("own_n") + prior)
+    return (listed.join(genres, "genre", "left").groupBy("film_id")
+            .agg(F.avg(F.coalesce(in_genre, overall)).alias("estimated_rating")))
+
+
+def estimate_error(films: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Root mean square error of ``estimates`` over all rated rows, and that of their mean."""
+    rated = films.select("film_id", _finite_rating().alias("rating")).where("rating is not null")
+    return rated.join(estimates, "film_id").agg(
+        F.count("*").alias("ratings"),
+        F.sqrt(F.avg((F.col("estimated_rating") - F.col("rating")) ** 2)).alias("error"),
+        F.stddev_pop("rating").alias("error_of_mean"))

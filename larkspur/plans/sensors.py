@@ -15,16 +15,18 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.numbers import mean_rounded, mean_rounding_aggs
 from larkspur.functions.readings import (
     READINGS_TOPIC,
+    STATUS_TOPIC,
     decode_columns,
     reading_json,
     reading_key,
     reading_log_line,
+    status_report,
 )
 from larkspur.operators.cleaning import usable
 from larkspur.operators.keyed_store import (
@@ -35,10 +37,11 @@ from larkspur.operators.keyed_store import (
     within_lifetime,
 )
 from larkspur.operators.profiling import percent_of
-from larkspur.operators.ranking import top_n_per_group
+from larkspur.operators.ranking import number_rows, top_n_per_group
 
 TTL_SECONDS = 3600
 OUTGOING_TOPIC = "readings/clean"
+REJECTED_TOPIC = "readings/rejected"
 READING_COLUMNS = ("device_id", "reading_ts", "temperature", "humidity")
 # Order of writes to the store: time, then store rows before messages, then msg_id.
 WRITE_ORDER = ("written_at", "source_rank", "msg_id")
@@ -110,6 +113,12 @@ def published(messages: DataFrame, topic: str = OUTGOING_TOPIC) -> DataFrame:
                      F.col("reading_ts")).alias("payload"))
 
 
+def forwarded(messages: DataFrame) -> DataFrame:
+    """Reading messages, payload untouched, on a topic for usable or for unusable ones."""
+    topic = F.when(F.col("reason").isNull(), F.lit(OUTGOING_TOPIC)).otherwise(F.lit(REJECTED_TOPIC))
+    return decode(messages).select("msg_id", topic.alias("topic"), "payload", "arrival_time")
+
+
 def late_readings(messages: DataFrame, min_lag_seconds: float = 600) -> DataFrame:
     """Accepted readings that arrived more than ``min_lag_seconds`` after their timestamp."""
     lag = F.unix_micros(F.col("arrival_time")) / F.lit(1e6) - F.col("reading_ts")
@@ -184,6 +193,86 @@ def reading_describe(messages: DataFrame) -> DataFrame:
     return ok.agg(*aggs).select(F.inline(F.array(*entries)))
 
 
+def device_outages(messages: DataFrame, silence_seconds: int = TTL_SECONDS) -> DataFrame:
+    """Periods of more than ``silence_seconds`` without an accepted message of a device.
+
+    One that lasts until the latest message of any kind has no ``back_at``.  Arrivals
+    are first reduced to the first and last of each span of that many seconds: no
+    silence fits inside a span, so only neighbouring spans need comparing, however
+    many messages a device sends.
+    """
+    arrival = F.unix_micros(F.col("arrival_time"))
+    limit = silence_seconds * 1_000_000
+    spans = (accepted(messages).groupBy("device_id", (arrival - F.pmod(arrival, F.lit(limit))).alias("span"))
+             .agg(F.min(arrival).alias("first"), F.max(arrival).alias("last")))
+    following = F.lead("first").over(Window.partitionBy("device_id").orderBy("span"))
+    end = messages.agg(F.max(arrival)).scalar()
+    return (spans.withColumn("back", following)
+            .withColumn("silence", F.coalesce("back", end) - F.col("last"))
+            .where(F.col("silence") > limit)
+            .select("device_id", F.timestamp_micros("last").alias("last_seen"),
+                    F.timestamp_micros("back").alias("back_at"),
+                    (F.col("silence") / F.lit(1e6)).alias("silent_seconds")))
+
+
+def readings_with_status(messages: DataFrame, span_seconds: int = 3600) -> DataFrame:
+    """Each accepted reading with its device's latest status report up to its timestamp.
+
+    Of reports with equal timestamps the one with the highest msg_id counts.  NaN has
+    no place in time: such reports are passed over, such readings get no status.
+    A device's time line is cut into spans that are searched side by side; a reading
+    with no report before it in its own span takes the last one of the spans before.
+    """
+    ts = F.col("ts")
+    readings = accepted(messages).select(
+        "device_id", F.col("reading_ts").alias("ts"), "msg_id", "temperature",
+        F.lit(None).cast("struct<ts double, msg_id bigint, status string, battery double>").alias("report"))
+    reports = (on_topic(messages, STATUS_TOPIC).select("msg_id", status_report(F.col("payload")).alias("r"))
+               .where(F.col("r").isNotNull() & ~F.isnan("r.timestamp"))
+               .select("r.device_id", F.col("r.timestamp").alias("ts"), "msg_id",
+                       F.lit(None).cast("double").alias("temperature"),
+                       F.struct(F.col("r.timestamp").alias("ts"), "msg_id", "r.status", "r.battery").alias("report")))
+    events = readings.unionByName(reports).withColumn("span", F.floor(ts / F.lit(span_seconds)))
+    in_span = (Window.partitionBy("device_id", "span").orderBy("ts", F.col("report").isNull(), "msg_id")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = Window.partitionBy("device_id").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (events.groupBy("device_id", "span").agg(F.max("report").alias("newest"))
+               .select("device_id", "span", F.last("newest", ignorenulls=True).over(before).alias("earlier")))
+    found = F.when(~F.isnan(ts), F.coalesce("latest", "earlier"))
+    return (events.withColumn("latest", F.last("report", ignorenulls=True).over(in_span))
+            .where(F.col("report").isNull())
+            .join(carried, ["device_id", "span"])
+            .withColumn("found", found)
+            .select("msg_id", "device_id", ts.alias("reading_ts"), "temperature", "found.status",
+                    "found.battery", F.col("found.ts").alias("status_ts")))
+
+
+def temperature_outliers(messages: DataFrame, reach: float = 1.5, tolerance: float = 1e-6) -> DataFrame:
+    """Readings whose temperature lies beyond their device's quartiles by ``reach`` times their distance.
+
+    Quartiles are exact, interpolated between neighbours.  Temperatures are numbered in
+    order per device across partitions, so no task sorts all readings of one device.
+    """
+    finite = accepted(messages).where(F.abs("temperature") < F.lit(float("inf")))
+    placed = number_rows(finite.select("msg_id", "device_id", "temperature"), ["device_id"], [F.asc("temperature")])
+    counts = placed.groupBy("device_id").agg(F.count("*").alias("n"))
+
+    def quartile(k: int) -> Column:
+        steps = (F.col("n") - 1) * k  # the quartile's place, counted from 0, in quarters
+        below = F.floor(steps / 4) + 1
+        low = F.max(F.when(F.col("position") == below, F.col("temperature")))
+        high = F.max(F.when(F.col("position") == F.least(below + 1, F.col("n")), F.col("temperature")))
+        return low + (high - low) * F.max(steps % 4) / 4
+
+    fences = (placed.join(counts, "device_id").groupBy("device_id")
+              .agg(quartile(1).alias("q1"), quartile(3).alias("q3"))
+              .select("device_id", (F.col("q1") - reach * (F.col("q3") - F.col("q1"))).alias("low"),
+                      (F.col("q3") + reach * (F.col("q3") - F.col("q1"))).alias("high")))
+    return (placed.join(fences, "device_id")
+            .where((F.col("temperature") < F.col("low") - tolerance) | (F.col("temperature") > F.col("high") + tolerance))
+            .select("msg_id", "device_id", "temperature", "low", "high"))
+
+
 # -- the keyed store ----------------------------------------------------------------
 
 def message_writes(messages: DataFrame, as_of: Column | None = None) -> DataFrame:

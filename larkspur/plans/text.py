@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.functions.text import tokenize
-from larkspur.operators.ranking import top_k
+from larkspur.operators.ranking import top_k, top_n_per_group
 from larkspur.operators.words import frequent_words, top_words_per_group, word_count, words
 
 TEXT = "line"
@@ -38,6 +38,21 @@ def top_words_per_source(lines: DataFrame, n: int = 3) -> DataFrame:
         "source", "rank", "word", "word_count")
 
 
+def source_keywords(lines: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` words that best set each source apart from the others.
+
+    A word scores its occurrences in the source times ln(sources / sources with the
+    word), counting only sources with a word; ties go by word.
+    """
+    counts = word_count(lines, TEXT, ["source"])
+    spread = counts.groupBy("word").agg(F.count("*").alias("source_count"))
+    sources = counts.select(F.count_distinct("source")).scalar()
+    scored = counts.join(spread, "word").withColumn(
+        "score", F.col("word_count") * F.ln(sources / F.col("source_count")))
+    return (top_n_per_group(scored, ["source"], [F.desc("score"), F.asc("word")], n)
+            .select("source", "rank", "word", "word_count", "source_count", "score"))
+
+
 def approx_top_words(lines: DataFrame, support: float = 0.001,
                      error: float = 0.0005) -> DataFrame:
     """Frequent words found in bounded memory, with approximate counts."""

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
 from larkspur.sources.schemas import ENVELOPE_SCHEMA, STORE_SCHEMA
 
-__all__ = ["ENVELOPE_SCHEMA", "STORE_SCHEMA", "message_stream"]
+__all__ = ["ENVELOPE_SCHEMA", "STORE_SCHEMA", "message_stream", "read_text_feed", "text_feed_stream", "write_text_feed"]
+
+# One JSON object per line; timestamps keep their microseconds.
+FEED_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "lineSep": "\n"}
 
 
 def message_stream(spark: SparkSession, source: str | DataFrame,
@@ -22,3 +27,21 @@ def message_stream(spark: SparkSession, source: str | DataFrame,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(source)
+
+
+def write_text_feed(messages: DataFrame, path: str) -> None:
+    """Add ``messages`` to the text feed at ``path``, one JSON object per line."""
+    messages.write.mode("append").options(**FEED_OPTIONS).json(path)
+
+
+def text_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Unbounded DataFrame of the envelopes that arrive in a text feed."""
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).options(**FEED_OPTIONS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.json(path)
+
+
+def read_text_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All messages of a text feed so far."""
+    return spark.read.schema(schema).options(**FEED_OPTIONS).json(path)

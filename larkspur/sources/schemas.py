@@ -53,4 +53,6 @@ QUARANTINE_SCHEMA = struct(
 )
 LOG_SCHEMA = struct(("msg_id", "bigint"), ("log_line", "string"))
 PUBLISHED_SCHEMA = struct(("msg_id", "bigint"), ("topic", "string"), ("payload", "string"))
+FORWARDED_SCHEMA = struct(("msg_id", "bigint"), ("topic", "string"), ("payload", "string"),
+                          ("arrival_time", "timestamp"))
 WORD_COUNTS_SCHEMA = struct(("word", "string"), ("word_count", "bigint"))

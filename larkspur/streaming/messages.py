@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larkspur.operators.keyed_store import expires_at, instant, live_at
 from larkspur.plans import sensors as plan
-from larkspur.sources.messages import message_stream
+from larkspur.sources.messages import FEED_OPTIONS, message_stream, text_feed_stream
 from larkspur.sources.schemas import (
     ENVELOPE_SCHEMA,
     LOG_SCHEMA,
@@ -66,6 +66,17 @@ def read_published(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(PUBLISHED_SCHEMA).parquet(target)
 
 
+def forward(spark: SparkSession, source: str, target: str, checkpoint: str,
+            max_files_per_trigger: int | None = None, continuous: bool = False) -> StreamingQuery:
+    """Pass the readings of one text feed on to another, each message once.
+
+    Usable and unusable ones go out on topics of their own, with their payload as it came.
+    """
+    stream = plan.forwarded(text_feed_stream(spark, source, max_files_per_trigger))
+    return run_available(stream.writeStream.format("json").options(**FEED_OPTIONS).option("path", target),
+                         checkpoint, continuous)
+
+
 def _ingest_batch(batch: DataFrame, batch_id: int, store: str, quarantine: str | None,
                   log: str | None, compact_every: int | None) -> None:
     # One shuffle sizes the files of all three tables.
