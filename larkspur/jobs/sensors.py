@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larkspur.operators.keyed_store import read_snapshot, write_snapshot
+from larkspur.operators.keyed_store import read_snapshot, update_store, write_snapshot
 from larkspur.plans import sensors as plan
 from larkspur.session import run_folder
 from larkspur.sources.messages import ENVELOPE_SCHEMA, STORE_SCHEMA
@@ -122,17 +122,15 @@ def upsert_store(spark: SparkSession, store_dir: str, new_messages: DataFrame) -
     """Upsert accepted readings into the versioned store at ``store_dir``.
 
     Writes the merged table as the next version and returns its number; the
-    previous version stays readable until then, and two writers racing for the
-    same version cannot both succeed.  Merging the same messages again yields
-    an identical version.
+    previous version stays readable.  Of several writers at once each builds on what
+    the others wrote.  Merging the same messages again yields an identical version.
     """
-    merged = plan.merge_into_store(read_snapshot(spark, store_dir), new_messages)
-    return write_snapshot(merged, store_dir)
+    return update_store(spark, store_dir, lambda held: plan.merge_into_store(held, new_messages))
 
 
 def sweep_store(spark: SparkSession, store_dir: str, as_of: str) -> int:
     """Write the next version of the store without the entries expired at ``as_of``."""
-    return write_snapshot(plan.sweep_expired(read_snapshot(spark, store_dir), as_of), store_dir)
+    return update_store(spark, store_dir, lambda held: plan.sweep_expired(held, as_of))
 
 
 def store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ its last write; a new write restarts the clock.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -135,14 +136,48 @@ def read_snapshot(spark: SparkSession, store: str, version: int | None = None) -
     return spark.read.parquet(f"{store.rstrip('/')}/version={v}")
 
 
-def write_snapshot(df: DataFrame, store: str) -> int:
-    """Write ``df`` as the next version of ``store`` and return its number.
+def next_version(spark: SparkSession, store: str) -> int:
+    """The number after every version folder present, committed or not.
 
-    The number follows every version folder present, committed or not, so a
-    write that died half-way (no ``_SUCCESS``) is passed over, never reused;
-    readers skip it because it was never committed.
+    A version that died half-way (no ``_SUCCESS``) is thus passed over, never reused.
     """
-    versions = committed_partitions(df.sparkSession, store, "version")
-    v = versions[-1] + 1 if versions else 0
-    df.write.mode("errorifexists").parquet(f"{store.rstrip('/')}/version={v}")
-    return v
+    versions = committed_partitions(spark, store, "version")
+    return versions[-1] + 1 if versions else 0
+
+
+def write_snapshot(df: DataFrame, store: str, version: int | None = None) -> int:
+    """Write ``df`` as a version of ``store``, by default the next, and return its number.
+
+    The rows are written to a folder of their own, which then takes the version's name
+    in one rename.  Of writers that want the same version one gets it; the others
+    raise ``FileExistsError`` and leave nothing behind.  This needs a file system whose
+    renames are atomic, such as HDFS; on a plain object store keep to one writer.
+    """
+    spark = df.sparkSession
+    version = next_version(spark, store) if version is None else version
+    name = f"_attempt-{uuid.uuid4().hex}"
+    fs, attempt = _fs_and_path(spark, f"{store.rstrip('/')}/{name}")
+    _, target = _fs_and_path(spark, f"{store.rstrip('/')}/version={version}")
+    # A rename onto a folder that exists moves into it, under a name readers pass over.
+    _, inside = _fs_and_path(spark, f"{store.rstrip('/')}/version={version}/{name}")
+    df.write.parquet(attempt.toString())
+    if not fs.exists(target) and fs.rename(attempt, target) and not fs.exists(inside):
+        return version
+    for own in (attempt, inside):
+        fs.delete(own, True)
+    raise FileExistsError(f"version {version} of {store} was written by another writer")
+
+
+def update_store(spark: SparkSession, store: str, change: Callable[[DataFrame], DataFrame]) -> int:
+    """Write ``change`` of the store's latest snapshot as its next version; return the number.
+
+    If another writer is faster, the change is made again on what that one wrote, so
+    no update is lost.
+    """
+    while True:
+        version = next_version(spark, store)  # before reading: any later write takes this number
+        changed = change(read_snapshot(spark, store))
+        try:
+            return write_snapshot(changed, store, version)
+        except FileExistsError:
+            continue

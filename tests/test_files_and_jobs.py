@@ -6,6 +6,7 @@ import math
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from larkspur.jobs import catalogue as catalogue_jobs
@@ -132,6 +133,28 @@ def test_half_written_version_is_skipped(spark):
     assert read_snapshot(spark, store).collect() == second.collect()
 
 
+def test_simultaneous_writers_keep_each_others_updates(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from larkspur.operators.keyed_store import committed_versions, read_snapshot, update_store, write_snapshot
+
+    store = os.path.join(tempfile.mkdtemp(prefix="larkspur-store-"), "store")
+    write_snapshot(spark.createDataFrame([("start",)], "k string"), store)
+
+    def add(name):
+        return update_store(spark, store, lambda held: held.union(spark.createDataFrame([(name,)], "k string")))
+
+    names = [f"writer-{i}" for i in range(8)]
+    with ThreadPoolExecutor(4) as pool:
+        assert sorted(pool.map(add, names)) == list(range(1, 9))
+    assert sorted(r.k for r in read_snapshot(spark, store).collect()) == ["start", *names]
+    assert committed_versions(spark, store) == list(range(9))
+    assert sorted(os.listdir(store)) == [f"version={i}" for i in range(9)]
+    with pytest.raises(FileExistsError):
+        write_snapshot(spark.createDataFrame([("late",)], "k string"), store, 8)
+    assert read_snapshot(spark, store).count() == 9
+
+
 def test_store_versions_merge_idempotently(spark):
     from larkspur.jobs import sensors as sensor_jobs
     from larkspur.operators.keyed_store import committed_versions, read_snapshot, write_snapshot
