@@ -149,6 +149,21 @@ SELECT store_key, value, written_at, written_at + {_TTL} AS expires_at FROM (
 WHERE newest = 1
 """
 
+EXPIRING_STORE = _DECODED + f"""
+, writes AS (
+  SELECT store_key, value, written_at, 0 AS source_rank, CAST(NULL AS BIGINT) AS msg_id
+  FROM reading_store
+  UNION ALL
+  SELECT store_key, payload, arrival_time, 1, msg_id FROM accepted),
+ordered AS (
+  SELECT *, lead(written_at) OVER (PARTITION BY store_key ORDER BY written_at, source_rank, msg_id) AS next_write
+  FROM writes)
+SELECT store_key, value, written_at, written_at + {_TTL} AS expires_at,
+       written_at + {_TTL} <= (SELECT max(arrival_time) FROM sensor_messages) AS expired
+FROM ordered
+WHERE next_write IS NULL OR next_write >= written_at + {_TTL}
+"""
+
 STORE_EXPIRY_SWEEP = """
 SELECT store_key, value, written_at, expires_at FROM reading_store
 WHERE expires_at > TIMESTAMPTZ '2025-03-01 00:30:00+00'
@@ -289,6 +304,7 @@ STORE_COMPACTION = SENSOR_INGEST
 REFERENCE_SQL = {
     "sensor_ingest": SENSOR_INGEST,
     "store_compaction": STORE_COMPACTION,
+    "expiring_store_run": EXPIRING_STORE,
     "live_readings": LIVE_READINGS,
     "store_merge": STORE_MERGE,
     "store_expiry_sweep": STORE_EXPIRY_SWEEP,

@@ -8,10 +8,12 @@ returns the sink's final content as a batch DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larkspur.session import run_folder
 from larkspur.sources.messages import read_text_feed
-from larkspur.sources.schemas import FORWARDED_SCHEMA, STORE_RECORD_SCHEMA
+from larkspur.sources.schemas import ENVELOPE_SCHEMA, FORWARDED_SCHEMA, STORE_RECORD_SCHEMA
+from larkspur.streaming import expiring
 from larkspur.streaming import messages as msg_streams
 from larkspur.streaming import words as word_streams
 
@@ -47,6 +49,21 @@ def sensor_ingest(spark: SparkSession, source: str, files_per_batch: int = 1) ->
     return msg_streams.read_store(spark, f"{out}/store")
 
 
+def expiring_store(spark: SparkSession, source: str, prior: str, files_per_batch: int = 1) -> DataFrame:
+    """Run the store that forgets over all messages at ``source``, from the records in ``prior``.
+
+    Returns every record that ever existed and whether it has expired: expired ones
+    come from the log, and the others are all that the store still holds.
+    """
+    out = run_folder(spark, "expiring_store")
+    expiring.quarantine_rejects(spark, source, f"{out}/quarantine", f"{out}/quarantine-checkpoint", files_per_batch)
+    expiring.keep_live(spark, source, f"{out}/expired", f"{out}/checkpoint", prior,
+                       max_files_per_trigger=files_per_batch)
+    arrivals = spark.read.schema(ENVELOPE_SCHEMA).parquet(source)
+    latest = arrivals.agg(F.unix_micros(F.max("arrival_time"))).first()[0]
+    return expiring.read_records(spark, f"{out}/expired", f"{out}/checkpoint", latest or 0)
+
+
 def store_compaction(spark: SparkSession, source: str, files_per_batch: int = 1,
                      compact_every: int = 2) -> DataFrame:
     """Ingest, compacting the store after every ``compact_every``-th micro-batch,

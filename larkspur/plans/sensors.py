@@ -285,6 +285,15 @@ def message_writes(messages: DataFrame, as_of: Column | None = None) -> DataFram
                      F.lit(1).alias("source_rank"), "msg_id")
 
 
+def attempted_writes(messages: DataFrame) -> DataFrame:
+    """Every message, of any topic, as a store write; one that writes nothing has no key."""
+    cols = decode_columns(F.when(F.col("topic") == F.lit(READINGS_TOPIC), F.col("payload")))
+    decoded = messages.select("*", *[c.alias(n) for n, c in cols.items()])
+    key = F.when(F.col("reason").isNull(), reading_key(F.col("device_id"), F.col("reading_ts")))
+    return decoded.select(key.alias("store_key"), F.col("payload").alias("value"),
+                          F.col("arrival_time").alias("written_at"), F.lit(1).alias("source_rank"), "msg_id")
+
+
 def store_writes(store: DataFrame) -> DataFrame:
     """Existing store rows as earlier writes (they lose ties against messages)."""
     return store.select("store_key", "value", "written_at", F.lit(0).alias("source_rank"),
