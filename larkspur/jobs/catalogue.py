@@ -139,6 +139,10 @@ def rating_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- read-only queries --------------------------------------------------------
 
+def similar_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.similar_films(films(spark, tables_dir))
+
+
 def genre_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.genre_ratings(films(spark, tables_dir))
 

@@ -1,5 +1,6 @@
 """Reusable DataFrame operators; each takes DataFrames and returns a lazy DataFrame."""
 
+from larkspur.operators.alike import most_alike
 from larkspur.operators.cleaning import (
     drop_missing,
     fill_defaults,
@@ -25,7 +26,7 @@ __all__ = [
     "cleaning_audit", "describe_numeric", "drop_missing", "fill_defaults",
     "frequent_words", "having_min_count", "keep_at_least", "keep_between",
     "keep_not_null", "latest_per_key", "live_at", "missing_flags",
-    "missing_profile", "number_rows", "rating_stats", "row_count",
+    "missing_profile", "most_alike", "number_rows", "rating_stats", "row_count",
     "schema_report", "split_explode", "top_k", "top_n_per_group",
     "top_words_per_group", "usable", "usable_stats", "within_lifetime",
     "word_count", "words",

@@ -23,6 +23,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.operators.alike import most_alike
 from larkspur.operators.cleaning import (
     drop_missing,
     fill_defaults,
@@ -319,3 +320,20 @@ def estimate_error(films: DataFrame, estimates: DataFrame) -> DataFrame:
         F.count("*").alias("ratings"),
         F.sqrt(F.avg((F.col("estimated_rating") - F.col("rating")) ** 2)).alias("error"),
         F.stddev_pop("rating").alias("error_of_mean"))
+
+
+def similar_films(films: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` films most like each film by director, genre and country.
+
+    A shared feature counts more the fewer films have it: ln(films / films with it).
+    Rows of one film count as one film with the features of all of them.
+    """
+    lists = {"director": F.split("directors", " / ", -1), "genre": F.split("genres", "/", -1),
+             "country": F.array("countries")}
+    named = F.array(*(F.struct(F.lit(kind).alias("kind"), items.alias("names")) for kind, items in lists.items()))
+    features = (films.select("film_id", F.inline(named)).select("film_id", "kind", F.explode("names").alias("name"))
+                .where("name <> ''").select("film_id", F.xxhash64("kind", "name").alias("feature")).distinct())
+    total = films.agg(F.count_distinct("film_id")).scalar()
+    weights = features.groupBy("feature").agg(F.count("*").alias("films")).withColumn(
+        "weight", F.ln(total / F.col("films")))
+    return most_alike(features.join(weights, "feature"), "film_id", n)
