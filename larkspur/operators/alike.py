@@ -22,7 +22,9 @@ def most_alike(features: DataFrame, item: str, n: int, most_combined: int = MOST
     No pairs are formed within a feature, however common it is.  Each combination of
     features keeps ``n + 1`` items that have it, and an item looks up all combinations
     of its own.  That is exact: if a likely partner is not among those kept for what it
-    shares with the item, ``n`` others that share as much are.
+    shares with the item, ``n`` others that share as much are.  Only items with more than
+    ``most_combined`` features are joined with all that share a feature, at a cost that
+    grows with their number times that of all items.
     """
     shared_root(features.sparkSession)
     sets = (features.where("weight > 0").groupBy(F.col(item).alias("id"))
