@@ -55,10 +55,12 @@ def text_likeness(run: str) -> float:
     """Chance that ordinary text of this length looks as random as ``run``.
 
     Words and identifiers are near 1; random strings are near 0, the more so the
-    longer they are.
+    longer they are.  Ruled lines, with at most one character between separators, are 1.
     """
-    run = _SEPARATOR.sub("", run) or run  # joined words and dates are no more random than their parts
+    run = _SEPARATOR.sub("", run)  # joined words and dates are no more random than their parts
     n = len(run)
+    if n < 2:
+        return 1.0
     used = set(run)
     _, size, unevenness, changes = next((e for e in _ENCODINGS if used <= e[0]), _ENCODINGS[-1])
     expected = n / size

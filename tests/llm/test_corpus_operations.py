@@ -228,6 +228,13 @@ def test_secrets(spark, docs, no_docs):
     assert all(r["spans"] == "" for r in find_secrets(docs).collect()) and find_secrets(no_docs).count() == 0
 
 
+def test_ruled_lines_are_no_secrets(spark):
+    rows = [(1, "-" * 19 + "1"), (2, "total\n" + "_" * 30 + "7\n"), (3, "/-" * 12)]
+    got = find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r["spans"] for r in got] == [""] * 3
+    assert text_likeness("-" * 19 + "1") == text_likeness("-" * 20) == 1.0
+
+
 def test_pipeline_keeps_clean_documents(spark, docs, tmp_path):
     import corpus_pipeline
 
