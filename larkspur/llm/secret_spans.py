@@ -6,7 +6,8 @@ at random.  Each run is tested against what identifiers and words look like in
 its encoding: how evenly it uses the alphabet (chi-squared), how often the kind of
 character changes (runs), and how far neighbouring characters are correlated.
 The three are combined, and a false-discovery bound that expects more of short
-runs than of long ones decides which runs of a text count.
+runs than of long ones decides which runs of a text count.  Runs with and without
+digits are decided apart, so that many long words do not hide a key.
 """
 
 from __future__ import annotations
@@ -99,8 +100,10 @@ def secret_spans(text: str, false_share: float) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    runs = [m for m in _RUN.finditer(text) if _DIGIT.search(m[0])]
-    if runs:
+    with_digit, without = [], []
+    for m in _RUN.finditer(text):
+        (with_digit if _DIGIT.search(m[0]) else without).append(m)
+    for runs in (with_digit, without):
         for m, looks_random in zip(runs, random_runs([m[0] for m in runs], false_share)):
             if looks_random and not any(a < m.end() and m.start() < b for a, _, b in found):
                 found.append((m.start(), 3, m.end()))

@@ -19,7 +19,7 @@ from larkspur.llm.line_dedup import CuckooFilter, add_documents, drop_repeated_l
 from larkspur.llm.mixing import mix_sources
 from larkspur.llm.near_duplicates import near_duplicates
 from larkspur.llm.quality import fit_quality, score_quality
-from larkspur.llm.secret_spans import find_secrets, text_likeness
+from larkspur.llm.secret_spans import find_secrets, secret_spans, text_likeness
 from larkspur.llm.sharding import assign_shards
 from larkspur.llm.token_counts import PrefixCounter, count_tokens, longest_prefix, tokens_in_prefix
 from tests.llm.conftest import SCHEMA, make_rows, make_text
@@ -235,6 +235,15 @@ def test_ruled_lines_are_no_secrets(spark):
     assert text_likeness("-" * 19 + "1") == text_likeness("-" * 20) == 1.0
 
 
+def test_random_keys_without_digits_are_secrets():
+    key = "zKqfQwvXmbLwhTnRpyHcsJdPgsGmuE"  # made up
+    words = " ".join(f"/usr/share/{make_text(1, i)}/getElementsByClassName" for i in range(200))
+    assert secret_spans(f"see {key} here", 0.001) == [(4, 3, 34)]
+    assert secret_spans(words, 0.001) == []
+    mixed = "zK8fQ2vX9bLw4TnR7yHc"  # made up; found however many long words stand around it
+    assert secret_spans(f"{mixed} {words}", 0.001) == secret_spans(mixed, 0.001) == [(0, 3, 20)]
+
+
 def test_pipeline_keeps_clean_documents(spark, docs, tmp_path):
     import corpus_pipeline
 
