@@ -28,15 +28,28 @@ def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates; of rows that repeat a document, one."""
-    others = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """One document of each group of near-duplicates; of rows that repeat a document, one.
+
+    Rows are told apart by a number of their own, because a ``doc_id`` may be missing or
+    name several texts.  The smallest ``doc_id`` of a group stays.
+    """
+    folder = run_folder(spark, "numbered-documents")
+    docs.withColumn("_row_", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    wordless = F.col("n_shingles") == 0  # in no group: only the same document again is a copy
+    kept = (near_duplicates(rows, key="_row_")
+            .join(rows.select("_row_", "doc_id", F.sha2("text", 256).alias("_digest_")), "_row_")
+            .groupBy(F.when(~wordless, F.col("component_id")), F.when(wordless, F.col("doc_id")),
+                     F.when(wordless, F.col("_digest_")), wordless)
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row_"))["_row_"].alias("_row_")))
+    return rows.join(kept, "_row_", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that contain no item of the benchmark."""
-    leaks = find_contained(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Documents that contain no item of the benchmark, whatever their ``doc_id``."""
+    named = docs.withColumn("_digest_", F.sha2("text", 256))
+    leaks = find_contained(named, read_table(spark, tables_dir, "benchmark"), key="_digest_").select("_digest_").distinct()
+    return named.join(leaks, "_digest_", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -262,3 +262,22 @@ def test_pipeline_keeps_clean_documents(spark, docs, tmp_path):
         assert {r["doc_id"] for r in left.collect()} == expected and left.columns == frame.columns
     assert left.count() == 60
     assert corpus_pipeline.run(spark, str(tmp_path)).where(F.col("shard").isNull()).count() == 0
+
+
+def test_stages_tell_documents_apart_without_their_ids(spark, tmp_path):
+    import corpus_pipeline
+
+    texts = [make_text(40, i) for i in range(6)]
+    rows = [(None, texts[0]), (None, texts[0] + " x"), (7, texts[1]), (7, texts[2]), (3, texts[2] + " x"),
+            (None, texts[3]), (8, texts[3]), (9, texts[4]), (9, texts[5]), (5, ""), (5, ""), (6, ""), (None, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, texts[0]), (2, texts[4])], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    left = corpus_pipeline.drop_near_duplicates(spark, frame, str(tmp_path)).checkpoint()
+    got = Counter((r["doc_id"], r["text"]) for r in left.collect())
+    first = next(t for i, t in got if i is None and t)  # either of two near copies without an id
+    assert first in (texts[0], texts[0] + " x")
+    assert got == Counter([(None, first), (7, texts[1]), (3, texts[2] + " x"), (8, texts[3]), (9, texts[4]),
+                           (9, texts[5]), (5, ""), (6, ""), (None, None)])
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, left, str(tmp_path)).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in clean) == got - Counter([(None, first), (9, texts[4])])
