@@ -22,6 +22,7 @@ from larkspur.llm.quality import QualityModel, fit_quality, score_quality
 from larkspur.llm.secret_spans import find_secrets
 from larkspur.llm.sharding import assign_shards
 from larkspur.llm.token_counts import count_tokens
+from larkspur.session import run_folder
 from larkspur.sources.tables import read_table
 
 #: Tokens that fit a training sequence.
@@ -37,12 +38,17 @@ LEAST_QUALITY = 0.3
 
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tokens of every document, and how many characters fit one training sequence."""
+    """Tokens of every document, and how many characters fit one training sequence.
+
+    Both are read from a table in the job's run folder, which also keeps the count at
+    every prefix (``prefix_steps``).
+    """
     docs = read_table(spark, tables_dir, "documents")
     docs = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    counted = count_tokens(docs, vocabulary, SEQUENCE_TOKENS, keep=("doc_id", "n_bytes"), tables=False)
-    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"),
+    folder = run_folder(spark, "token-counts")
+    count_tokens(docs, vocabulary, SEQUENCE_TOKENS, keep=("doc_id", "n_bytes")).write.parquet(folder)
+    return spark.read.parquet(folder).select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"),
                           "fitting_chars")
 
 

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from larkspur.llm import jobs
 from larkspur.llm.decontamination import find_contained
 from larkspur.llm.exact_copies import find_copies
 from larkspur.llm.license_notices import evaluate, find_licenses
@@ -62,6 +63,16 @@ def test_token_counts_of_odd_rows(docs, no_docs, vocabulary):
     assert count_tokens(no_docs, vocabulary, 50).count() == 0
 
 
+def test_token_count_job_stores_every_prefix(spark, docs, tmp_path):
+    docs.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    got = jobs.token_counts(spark, str(tmp_path))
+    stored = spark.read.parquet(os.path.dirname(got.inputFiles()[0])).collect()
+    assert len(stored) == got.count() == len(make_rows())
+    for r in stored:
+        assert tokens_in_prefix(r["prefix_steps"], len(r["prefix_steps"])) == r["n_tokens"]
+        assert tokens_in_prefix(r["prefix_steps"], r["fitting_chars"]) <= jobs.SEQUENCE_TOKENS
+
+
 def test_exact_copies(docs, no_docs):
     groups = defaultdict(list)
     for row in make_rows():
