@@ -1,13 +1,25 @@
-"""Connected components of a graph whose edges do not fit one machine."""
+"""Connected components: of a small link matrix, and of a graph that fits no machine."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.session import shared_root
 
 
+def first_connected(linked: np.ndarray) -> np.ndarray:
+    """For each node of a symmetric link matrix, the first node it is connected to."""
+    label = np.arange(len(linked))
+    while True:
+        least = np.minimum(np.where(linked, label, len(label)).min(1), label)
+        least = least[least]
+        if (least == label).all():
+            return label
+        label = least
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest reachable node of every node of (a, b) edges: (node, component).
 

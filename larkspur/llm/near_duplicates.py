@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.llm.components import connected_components
+from larkspur.llm.components import connected_components, first_connected
 from larkspur.llm.hashed_words import hash_words, mixed, shingles
 from larkspur.llm.texts import column, map_texts
 from larkspur.session import run_folder
@@ -66,17 +66,6 @@ def bands(signature: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _spanning(linked: np.ndarray) -> np.ndarray:
-    """For each node of a symmetric link matrix, the first node it is connected to."""
-    label = np.arange(len(linked))
-    while True:
-        least = np.minimum(np.where(linked, label, len(label)).min(1), label)
-        least = least[least]
-        if (least == label).all():
-            return label
-        label = least
-
-
 def _similar_signatures(sizes: np.ndarray, payloads: list[bytes], percent: int) -> np.ndarray:
     share = percent / 100
     needed = COORDINATES * (share - MARGIN * math.sqrt(share * (1 - share) / COORDINATES))
@@ -124,7 +113,7 @@ def _links_in_groups(rows: DataFrame, similar: Callable[[np.ndarray, list[bytes]
 
     def links(unit: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
         ids, sizes = unit["id"].to_numpy(), unit["size"].to_numpy()
-        root = _spanning(similar(sizes, unit["payload"].to_pylist(), percent))
+        root = first_connected(similar(sizes, unit["payload"].to_pylist(), percent))
         joined = np.flatnonzero(root != np.arange(len(root)))
         return ids[root[joined]], ids[joined]
 
