@@ -1,12 +1,17 @@
 """Preparing a training corpus: from raw documents to shards.
 
 ``STAGES`` are applied in order, each to all that the one before kept.  A stage is a
-function of (spark, docs, tables_dir) that returns documents with all their columns;
-the last one adds each document's shard.
+function of (spark, docs, tables_dir) that returns documents with all their columns,
+texts included; the last one adds each document's ``shard`` and its ``slot`` there.
+Documents may have any other columns: they pass through unchanged, whatever their names.
+A table without documents gives none.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +25,35 @@ from larkspur.session import run_folder
 from larkspur.sources.tables import read_table
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+#: Columns that the stages work with.
+USED = ("doc_id", "text", "source")
+
+
+def with_all_columns(stage: Stage) -> Stage:
+    """``stage`` with the columns it does not use out of the way, under names that clash with nothing.
+
+    A column that the stage adds ends in ``_`` if the documents have one of its name.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        names = list(docs.columns)
+        inner = docs.toDF(*(c if c in USED else f"_column_{i}_" for i, c in enumerate(names)))
+        left = stage(spark, inner, tables_dir)
+        added = [c for c in left.columns if c not in inner.columns]
+        left = left.select(*inner.columns, *added)
+        for name in added:
+            while name.lower() in (c.lower() for c in names):
+                name += "_"
+            names.append(name)
+        return left.toDF(*names)
+
+    return run_stage
+
+
+@with_all_columns
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier does not take for debris."""
     model = jobs.quality_model(spark, docs, tables_dir)
@@ -27,6 +61,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     return scored.where(F.col("score") >= jobs.LEAST_QUALITY).select(*docs.columns)
 
 
+@with_all_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates; of rows that repeat a document, one.
 
@@ -45,6 +80,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return rows.join(kept, "_row_", "left_semi").select(*docs.columns)
 
 
+@with_all_columns
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no item of the benchmark, whatever their ``doc_id``."""
     named = docs.withColumn("_digest_", F.sha2("text", 256))
@@ -52,6 +88,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return named.join(leaks, "_digest_", "left_anti").select(*docs.columns)
 
 
+@with_all_columns
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them, each copy a row."""
     copies = (mix_sources(docs, jobs.MIX_WEIGHTS).groupBy(F.col("doc_id").alias("_key_"))
@@ -61,9 +98,11 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
             .select(*docs.columns))
 
 
+@with_all_columns
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Shard and slot of every row."""
-    return assign_shards(docs, [1.0] * jobs.SHARDS)
+    """Every document with its shard and its slot there."""
+    others = [c for c in docs.columns if c != "doc_id"]
+    return assign_shards(docs, [1.0] * jobs.SHARDS, keep=others).select(*docs.columns, "shard", "slot")
 
 
 STAGES = [

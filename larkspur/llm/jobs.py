@@ -63,7 +63,8 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a weighted mix of the sources takes from every document."""
-    return mix_sources(read_table(spark, tables_dir, "documents"), MIX_WEIGHTS).drop("copies")
+    return mix_sources(read_table(spark, tables_dir, "documents"), MIX_WEIGHTS).select(
+        "doc_id", "size", "source_size", "target", "taken", "inclusion")
 
 
 def shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ bytes and without a shuffle; only the others are looked up in the exact counts.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,9 @@ from larkspur.session import run_folder, shared_root
 #: Bytes of filters that every task gets at a time.
 PASS_BYTES = 32 << 20
 
+#: Repeated lines that one shard's filter holds on average before there are more shards.
+SHARD_KEYS = 1 << 14
+
 _WHITE = " \t\n\x0b\x0c\r"
 _SLOTS = 4
 _KICKS = 200
@@ -33,86 +36,73 @@ _REFERENCES = "key binary, doc long, change int"
 class CuckooFilter:
     """A set of 64-bit hashes that takes insertions and deletions, with rare false hits.
 
-    It keeps a 16-bit mark per hash in one of two buckets of four.  When it has no
-    room for another hash it puts a table of twice the size beside the others.
+    It keeps a 32-bit mark per hash in one of two buckets of four.  Both buckets follow
+    from the mark, so a full table moves into one of twice the size by itself, and a
+    deletion can only ever remove a mark of the hash's own.
     """
 
-    def __init__(self, tables: Iterable[np.ndarray] = ()) -> None:
-        self.tables = list(tables)
+    def __init__(self, table: np.ndarray | None = None) -> None:
+        self.table = np.zeros((16, _SLOTS), np.uint32) if table is None else table
 
     @classmethod
     def from_bytes(cls, data: bytes) -> CuckooFilter:
-        tables, at = [], 0
-        while at < len(data):
-            size = int(np.frombuffer(data, np.int64, 1, at)[0])
-            tables.append(np.frombuffer(data, np.uint16, size * _SLOTS, at + 8).reshape(size, _SLOTS).copy())
-            at += 8 + 2 * size * _SLOTS
-        return cls(tables)
+        return cls(np.frombuffer(data, np.uint32).reshape(-1, _SLOTS).copy())
 
     def to_bytes(self) -> bytes:
-        return b"".join(np.int64(len(t)).tobytes() + t.tobytes() for t in self.tables)
+        return self.table.tobytes()
 
     @staticmethod
     def _marks(hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> np.uint64(48)) % np.uint64(65535) + np.uint64(1)).astype(np.uint16)  # 0: no mark
-
-    @staticmethod
-    def _jump(marks: np.ndarray) -> np.ndarray:
-        return marks.astype(np.uint64) * np.uint64(0x5BD1E995)
+        return np.maximum(hashes >> np.uint64(32), np.uint64(1)).astype(np.uint32)  # 0: no mark
 
-    def _buckets(self, hashes: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        mask = np.uint64(len(table) - 1)
-        first = hashes & mask
-        return first, (first ^ self._jump(self._marks(hashes))) & mask
+    def _buckets(self, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        mask = np.uint64(len(self.table) - 1)
+        spread = marks.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return (spread >> np.uint64(40)) & mask, (spread >> np.uint64(8)) & mask
 
     def contains(self, hashes: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(hashes), bool)
-        marks = self._marks(hashes)[:, None]
-        for table in self.tables:
-            for bucket in self._buckets(hashes, table):
-                found |= (table[bucket] == marks).any(1)
-        return found
+        marks = self._marks(hashes)
+        first, second = self._buckets(marks)
+        return ((self.table[first] == marks[:, None]) | (self.table[second] == marks[:, None])).any(1)
 
     def insert(self, hashes: np.ndarray) -> None:
-        random = np.random.default_rng(len(hashes))
-        for value in hashes:
-            if not (self.tables and self._place(value, self.tables[-1], random)):
-                size = 2 * len(self.tables[-1]) if self.tables else max(
-                    16, 1 << int(len(hashes) // _SLOTS * 5 // 4).bit_length())
-                self.tables.append(np.zeros((size, _SLOTS), np.uint16))
-                self._place(value, self.tables[-1], random)
-
-    def _place(self, value: np.uint64, table: np.ndarray, random: np.random.Generator) -> bool:
-        one = np.array([value])
-        mark = self._marks(one)[0]
-        moves = []
-        for bucket in (int(b[0]) for b in self._buckets(one, table)):
-            free = np.flatnonzero(table[bucket] == 0)
-            if len(free):
-                table[bucket, free[0]] = mark
-                return True
-        for _ in range(_KICKS):
-            slot = int(random.integers(_SLOTS))
-            moves.append((bucket, slot))
-            mark, table[bucket, slot] = table[bucket, slot], mark
-            bucket = int((np.uint64(bucket) ^ self._jump(np.array([mark]))[0]) & np.uint64(len(table) - 1))
-            free = np.flatnonzero(table[bucket] == 0)
-            if len(free):
-                table[bucket, free[0]] = mark
-                return True
-        for bucket, slot in reversed(moves):  # no room: put everything back
-            mark, table[bucket, slot] = table[bucket, slot], mark
-        return False
+        """Add hashes that are not in the set yet."""
+        left = self._placed(self._marks(hashes))
+        while len(left):
+            held = np.concatenate((self.table[self.table > 0], left))
+            self.table = np.zeros((2 * len(self.table), _SLOTS), np.uint32)
+            left = self._placed(held)
+
+    def _placed(self, marks: np.ndarray) -> np.ndarray:
+        """Put marks into free places, then by moving others; those left without a place."""
+        for slot in range(_SLOTS):
+            for side in (0, 1):
+                bucket = self._buckets(marks)[side]
+                free = np.flatnonzero(self.table[bucket, slot] == 0)
+                _, one_each = np.unique(bucket[free], return_index=True)
+                put = free[one_each]
+                self.table[bucket[put], slot] = marks[put]
+                marks = np.delete(marks, put)
+        random = np.random.default_rng(len(marks))
+        for at, mark in enumerate(marks):
+            for _ in range(_KICKS):
+                buckets = [int(b[0]) for b in self._buckets(np.array([mark]))]
+                free = [(b, slot) for b in buckets for slot in np.flatnonzero(self.table[b] == 0)]
+                bucket, slot = free[0] if free else (buckets[random.integers(2)], random.integers(_SLOTS))
+                mark, self.table[bucket, slot] = self.table[bucket, slot], mark
+                if not mark:
+                    break
+            else:
+                return np.append(marks[at + 1:], mark)
+        return marks[:0]
 
     def delete(self, hashes: np.ndarray) -> None:
         """Remove hashes that were inserted before."""
-        for value in hashes:
-            one = np.array([value])
-            mark = self._marks(one)[0]
-            for table, bucket in ((t, int(b[0])) for t in self.tables for b in self._buckets(one, t)):
-                held = np.flatnonzero(table[bucket] == mark)
+        for mark in self._marks(hashes):
+            for bucket in (int(b[0]) for b in self._buckets(np.array([mark]))):
+                held = np.flatnonzero(self.table[bucket] == mark)
                 if len(held):
-                    table[bucket, held[0]] = 0
+                    self.table[bucket, held[0]] = 0
                     break
 
 
@@ -132,11 +122,11 @@ class LineIndex(NamedTuple):
     shards: int
 
 
-def new_index(min_chars: int = 40, min_docs: int = 5, shards: int = 64) -> LineIndex:
+def new_index(min_chars: int = 40, min_docs: int = 5, shards: int = 8) -> LineIndex:
     """An empty index of lines of ``min_chars`` characters or more.
 
-    Lines in ``min_docs`` documents or more are repeated.  Choose ``shards`` so that
-    a task can hold the frequent lines of one.
+    Lines in ``min_docs`` documents or more are repeated.  The number of ``shards``
+    doubles as often as it takes to keep their filters small.
     """
     return LineIndex((), None, None, min_chars, min_docs, shards)
 
@@ -201,9 +191,14 @@ def _changed(index: LineIndex, changes: DataFrame) -> LineIndex:
         filters = spark.createDataFrame([], "shard int, filter binary")
     frequent.write.parquet(grown.frequent)
     frequent = spark.read.parquet(grown.frequent)
+    keys = frequent.count()
+    while keys > SHARD_KEYS * grown.shards:
+        grown = grown._replace(shards=2 * grown.shards)
+    if grown.shards > index.shards:  # deal all lines to new filters
+        before, filters = before.limit(0), filters.limit(0)
     turns = (frequent.join(before, "key", "left_anti").select("key", F.lit(True).alias("enters"))
              .union(before.join(frequent, "key", "left_anti").select("key", F.lit(False))))
-    (filters.groupBy("shard").cogroup(turns.withColumn("shard", _shard(index)).groupBy("shard"))
+    (filters.groupBy("shard").cogroup(turns.withColumn("shard", _shard(grown)).groupBy("shard"))
      .applyInArrow(_turned, "shard int, filter binary").write.parquet(grown.filters))
     return grown
 

@@ -1,9 +1,10 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 A source whose target is several times its size gives every document that many
-whole copies.  What remains of the target is a sample of fixed size: a document
-draws random odds, divides them by the odds of its inclusion, and the smallest
-quotients of each source are taken until the words reach the target.
+whole copies.  What remains of the target is a sample of fixed size, in which long
+documents are likelier than short ones: a document draws random odds, divides them by
+the odds of its inclusion, and the smallest quotients of each source are taken until the
+words reach the target.
 
 The quotients are never sorted.  Three rounds of counting words in cells, each a
 1024th of the one before, find where the target is reached, so that no task holds
@@ -12,10 +13,11 @@ more than the cells of a source however many documents it has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.llm.texts import column
+from larkspur.operators.ranking import number_rows
 from larkspur.session import shared_root
 
 #: Sources up to which their targets are sent to every task instead of shuffled.
@@ -26,6 +28,11 @@ _BITS = 10
 _ROUNDS = 3
 
 
+def _length() -> Column:
+    """From -1 for an empty text over 0 for one of 256 words to 1, times 2 ** _BITS; whole, so that sums are exact."""
+    return F.floor((1 - 32 / (F.sqrt("size") + 16)) * (1 << _BITS))
+
+
 def source_targets(sources: DataFrame, share: float, most_copies: float) -> DataFrame:
     """Words to take from each source of (source, weight, source_size).
 
@@ -33,26 +40,21 @@ def source_targets(sources: DataFrame, share: float, most_copies: float) -> Data
     none exceeds ``most_copies`` times its source's size; the excess is shared out
     again by weight until none does.
     """
-    order = Window.orderBy(F.col("limit") / F.col("weight"), "source")
-    ahead = order.rowsBetween(Window.unboundedPreceding, -1)
-    everyone = Window.partitionBy()
-    # In order of limit to weight, a source is at its limit if that is below the
-    # level at which the sources from it on would share what is left.
-    level = ((share * F.sum("source_size").over(everyone) - F.coalesce(F.sum("limit").over(ahead), F.lit(0.0)))
-             / (F.sum("weight").over(everyone) - F.coalesce(F.sum("weight").over(ahead), F.lit(0.0))))
-    return (sources.withColumn("limit", F.col("source_size") * F.lit(float(most_copies)))
-            .withColumn("level", level)
-            .withColumn("level", F.max(F.when(F.col("limit") > F.col("level") * F.col("weight"), F.col("level")))
-                        .over(everyone))
-            .select("source", "source_size",
-                    F.least("limit", F.col("level") * F.col("weight")).alias("target")))
+    limit = F.col("source_size") * F.lit(float(most_copies))
+    level, before = 0.0, None
+    while level != before:  # each time, sources that the last level put beyond their limit stop there
+        stopped = limit <= level * F.col("weight")
+        total, taken, weight = sources.agg(
+            F.sum("source_size"), F.sum(F.when(stopped, limit)), F.sum(F.when(~stopped, F.col("weight")))).first()
+        level, before = max((share * (total or 0) - (taken or 0.0)) / weight if weight else level, level), level
+    return sources.withColumn("target", F.least(limit, F.lit(level) * F.col("weight")))
 
 
 def repeating_weights(sources: DataFrame, weights: tuple[float, ...]) -> DataFrame:
     """Give the sources ``weights`` in turn, in code-point order with null last."""
-    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     values = F.array(*(F.lit(float(w)) for w in weights))
-    return sources.withColumn("weight", F.get(values, turn % len(weights)))
+    return (number_rows(sources, [], [F.col("source").asc_nulls_last()], out="turn")
+            .withColumn("weight", F.get(values, (F.col("turn") - 1) % len(weights))).drop("turn"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...], *, share: float = 1.0, most_copies: float = 3.0,
@@ -62,8 +64,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...], *, share: float = 1
     Returns one row per row of ``docs``: the key, ``size`` (words of the text, none
     if null), ``source_size`` and ``target`` of its source, ``copies`` and
     ``taken`` (size times copies).  A source's taken words differ from its target
-    by less than the size of its best-fitting document.  The draw depends on the
-    seed and the key alone, so reruns agree; rows that share a key are drawn
+    by less than the size of its best-fitting document.  ``inclusion`` is the chance
+    that the sample takes a document once more than its source's whole copies.  The
+    draw depends on the seed and the key alone, so reruns agree; rows that share a key are drawn
     together.  Texts without words are never taken more often than the source's
     whole copies.
     """
@@ -75,8 +78,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...], *, share: float = 1
         F.regexp_count(F.coalesce(column(text).cast("string"), F.lit("")), F.lit(WORD)).cast("long").alias("size"),
         F.monotonically_increasing_id().alias("row")).checkpoint()
 
-    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(repeating_weights(sources, weights), share, most_copies)
+    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * _length()).alias("length"))
+    targets = source_targets(repeating_weights(sources, weights).checkpoint(), share, most_copies)
     ratio = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
     targets = targets.withColumn("whole", F.floor(ratio)).withColumn("part", ratio - F.floor(ratio)).checkpoint()
     few = targets.count() <= BROADCAST_SOURCES
@@ -85,10 +88,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...], *, share: float = 1
         right = right.withColumnRenamed("source", "named")
         return left.join(F.broadcast(right) if few else right, F.col("source").eqNullSafe(F.col("named"))).drop("named")
 
+    # Inclusion is between part ** 2 and part * (2 - part), and a source's words keep their expected sum.
+    longer = (_length() - F.try_divide("length", "source_size")) / (2 << _BITS)
+    inclusion = F.coalesce(F.col("part") * (1 + (1 - F.col("part")) * longer), F.lit(0.0))
     odds = F.col("chance") / (1 - F.col("chance"))
-    quotient = odds * (1 - F.col("part")) / F.col("part")
+    quotient = odds * (1 - F.col("inclusion")) / F.col("inclusion")
     place = F.floor(quotient / (1 + quotient) * (1 << _BITS * _ROUNDS))
-    drawn = with_source(rows, targets).withColumn("place", F.when(F.col("part") > 0, place))
+    drawn = (with_source(rows, targets).withColumn("inclusion", inclusion)
+             .withColumn("place", F.when(F.col("part") > 0, place)))
 
     # edge: the cell of each source in which its target is reached, and the words still missing before it.
     edge = targets.where("part > 0").select(
@@ -116,5 +123,5 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...], *, share: float = 1
              | F.coalesce(F.col("row") == F.col("last_row"), F.lit(False)))
     return (with_source(reached, last)
             .withColumn("copies", F.col("whole") + extra.cast("long"))
-            .select(F.col("id").alias(key), "size", "source_size", "target", "copies",
+            .select(F.col("id").alias(key), "size", "source_size", "target", "copies", "inclusion",
                     (F.col("size") * F.col("copies")).alias("taken")))

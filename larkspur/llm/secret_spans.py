@@ -16,8 +16,10 @@ import hashlib
 import math
 import re
 import string
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -100,12 +102,16 @@ def secret_spans(text: str, false_share: float) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
+    found.sort()
+    starts = [start for start, _, _ in found]
+    reach = list(accumulate((end for _, _, end in found), max))  # how far the spans up to each one go
     with_digit, without = [], []
     for m in _RUN.finditer(text):
         (with_digit if _DIGIT.search(m[0]) else without).append(m)
     for runs in (with_digit, without):
         for m, looks_random in zip(runs, random_runs([m[0] for m in runs], false_share)):
-            if looks_random and not any(a < m.end() and m.start() < b for a, _, b in found):
+            before = bisect_left(starts, m.end())
+            if looks_random and not (before and reach[before - 1] > m.start()):
                 found.append((m.start(), 3, m.end()))
     return sorted(found)
 

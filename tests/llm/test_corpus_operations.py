@@ -9,10 +9,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from larkspur.llm import jobs
+from larkspur.llm import jobs, line_dedup, quality
 from larkspur.llm.decontamination import find_contained
 from larkspur.llm.exact_copies import find_copies
 from larkspur.llm.license_notices import evaluate, find_licenses
@@ -143,14 +144,23 @@ def test_line_dedup_follows_documents_in_and_out(spark, docs, no_docs):
 
 
 def test_cuckoo_filter_grows_and_forgets():
-    hashes = np.random.default_rng(1).integers(0, 1 << 63, 6000, dtype=np.uint64)
+    hashes = np.random.default_rng(1).integers(0, 1 << 63, 70_000, dtype=np.uint64) * np.uint64(2)
     cuckoo = CuckooFilter()
-    for part in np.split(hashes[:3000], 3):
+    for part in np.array_split(hashes[:60_000], 30):
         cuckoo.insert(part)
     cuckoo = CuckooFilter.from_bytes(cuckoo.to_bytes())
-    assert cuckoo.contains(hashes[:3000]).all() and cuckoo.contains(hashes[3000:]).mean() < 0.01
-    cuckoo.delete(hashes[:1500])
-    assert cuckoo.contains(hashes[1500:3000]).all() and cuckoo.contains(hashes[:1500]).mean() < 0.01
+    assert cuckoo.contains(hashes[:60_000]).all() and cuckoo.contains(hashes[60_000:]).mean() < 0.001
+    cuckoo.delete(hashes[:60_000:2])
+    assert cuckoo.contains(hashes[1:60_000:2]).all() and cuckoo.contains(hashes[:60_000:2]).mean() < 0.001
+
+
+def test_line_index_gets_more_shards(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", 20)
+    rows = [(i, "\n".join(f"A line that documents share, number {n:05} of many." for n in range(i % 10, 300))) for i in range(40)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    index = add_documents(add_documents(new_index(shards=1), frame.where("doc_id < 20")), frame.where("doc_id >= 20"))
+    assert index.shards == 16
+    assert Counter((r["doc_id"], r["text"]) for r in drop_repeated_lines(frame, index).collect()) == kept_lines(rows)
 
 
 def test_shards_depend_on_the_key_alone(docs, no_docs):
@@ -185,6 +195,39 @@ def test_mix_meets_its_targets(spark, docs, no_docs):
     assert mix_sources(no_docs, (1.0,)).count() == 0
 
 
+def test_mix_takes_documents_as_often_as_intended(spark):
+    draws, n = 40, 400  # sources that are alike but for the keys, each a draw of its own
+    rows = [(draw * n + i, "w " * (1 + i * i % 900), f"{draw:02}{'ab'[i % 4 == 0]}") for draw in range(draws) for i in range(n)]
+    taken, chance = np.zeros(n), np.zeros(n)
+    for r in mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), (1.0, 2.0)).collect():
+        taken[r["doc_id"] % n] += r["copies"] - int(r["target"] / r["source_size"])
+        chance[r["doc_id"] % n] = r["inclusion"]
+    assert ((chance > 0) & (chance < 1)).all() and len(np.unique(chance.round(3))) > 50
+    off = (taken - draws * chance) / np.sqrt(draws * chance * (1 - chance))
+    assert abs(off.mean()) < 0.15 and 0.8 < off.std() < 1.2
+    longest = np.argsort([len(t) for _, t, _ in rows[:n]])[-100:]
+    assert abs(off[longest].mean()) < 0.4 and chance[longest].mean() > chance.mean() + 0.01
+
+
+def test_targets_stop_at_the_limit(spark):
+    sizes = {"a": 10, "b": 500, "c": 0, "d": 40, None: 7}
+    frame = spark.createDataFrame([(i, "w " * n, s) for i, (s, n) in enumerate(sizes.items())],
+                                  "doc_id long, text string, source string")
+    weights = dict(zip(["a", "b", "c", "d", None], [5.0, 2.0, 1.0, 5.0, 2.0]))
+    left, open_sources, expected = 557.0, set(sizes), {}
+    while True:  # share out what is left by weight, until no source is above three times its size
+        level = left / sum(weights[s] for s in open_sources)
+        above = {s for s in open_sources if weights[s] * level > 3 * sizes[s]}
+        if not above:
+            break
+        expected |= {s: 3.0 * sizes[s] for s in above}
+        left -= sum(3.0 * sizes[s] for s in above)
+        open_sources -= above
+    expected |= {s: weights[s] * level for s in open_sources}
+    got = {list(sizes)[r["doc_id"]]: r["target"] for r in mix_sources(frame, (5.0, 2.0, 1.0)).collect()}
+    assert got == pytest.approx(expected)
+
+
 def test_items_are_found_in_long_documents(spark, docs, no_docs):
     rows = make_rows()
     long = next(r[1] for r in rows if r[0] == 29).split()
@@ -196,6 +239,32 @@ def test_items_are_found_in_long_documents(spark, docs, no_docs):
     assert find_contained(docs, bench.limit(0)).count() == 0 and find_contained(no_docs, bench).count() == 0
 
 
+def test_containment_equals_comparing_all_pairs(spark):
+    pick = np.random.default_rng(8)
+    texts = [make_text(int(n), i).split() for i, n in enumerate(pick.integers(1, 400, 60))]
+    items = []
+    for i in range(60):
+        source = texts[int(pick.integers(60))]
+        start, size = int(pick.integers(len(source))), int(pick.integers(1, 40))
+        item = source[start:start + size]
+        if i % 3 == 0:  # some shingles differ
+            item = [*item[:-1], "other", *item[-1:]]
+        items.append((i, " ".join(item)))
+
+    def shingles(w):
+        return {tuple(w[i:i + 5]) for i in range(max(len(w) - 4, 1))}
+
+    def holds(text, item):
+        if len(item) < 5:
+            return any(text[i:i + len(item)] == item for i in range(len(text) - len(item) + 1))
+        return 10 * len(shingles(item) & shingles(text)) >= 8 * len(shingles(item))
+
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in items if holds(text, item.split())}
+    got = find_contained(spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(texts)], "doc_id long, text string"),
+                         spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == expected and len(expected) > 40
+
+
 def test_quality_separates_held_out_prose_from_debris(spark, docs):
     def text(i):
         prose = make_text(20 + i % 50, i)
@@ -208,6 +277,24 @@ def test_quality_separates_held_out_prose_from_debris(spark, docs):
     scores = {r["doc_id"]: r["score"] for r in score_quality(rows, model).collect()}
     assert np.mean([(scores[i] > 0.5) == (i % 3 > 0) for i in range(300, 600)]) > 0.95
     assert all(0 <= r["score"] <= 1 for r in score_quality(docs, model).collect())
+    unlabelled = fit_quality(rows, labels.limit(0))
+    assert {r["score"] for r in score_quality(docs, unlabelled).collect()} == {0.5}
+
+
+def test_every_word_has_a_vector_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(quality, "FREQUENT", 100)
+    rows = [(i, "the cat and the dog " + make_text(10, i)) for i in range(200)]
+    vectors = quality.word_vectors(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert len(vectors.hashes) == 4
+    hashes = np.unique(quality._words(pa.array([t for _, t in rows])).hashes)
+    found = vectors.of(hashes)
+    assert len(hashes) > 1500 and np.allclose(np.linalg.norm(found[vectors.rows(hashes) >= 0], axis=1), 1, atol=1e-5)
+
+
+def test_quality_of_no_documents(spark, no_docs, tmp_path):
+    no_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert jobs.quality_scores(spark, str(tmp_path)).count() == 0
 
 
 def test_license_expressions():
@@ -239,6 +326,22 @@ def test_secrets(spark, docs, no_docs):
     assert all(r["spans"] == "" for r in find_secrets(docs).collect()) and find_secrets(no_docs).count() == 0
 
 
+def test_patterns_of_secrets_in_random_texts():
+    # Made-up credentials and near misses.
+    parts = ["password", "Api_Key", "token", ":", "=", " ", '"', "abc", "12345", "AKIA", "AKIA" + "Z9" * 9, "0f" * 13, "\n", "é", "-"]
+    pick = np.random.default_rng(6)
+    for _ in range(400):
+        text = "".join(pick.choice(parts, 12))
+        expected = [(m.start(), 0, m.end()) for m in re.finditer(
+            r"""(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[aA][pP][iI]_?[kK][eE][yY]|[tT][oO][kK][eE][nN])["']?\x20*[:=]\x20*["']?"""
+            r"([A-Za-z0-9+/_.=-]+)", text) if len(m[1]) > 5]
+        expected += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        expected += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        got = secret_spans(text, 0.001)
+        assert [s for s in got if s[1] < 3] == sorted(expected), text
+        assert not any(a < d and c < b for a, kind, b in got if kind == 3 for c, other, d in got if other < 3)
+
+
 def test_ruled_lines_are_no_secrets(spark):
     rows = [(1, "-" * 19 + "1"), (2, "total\n" + "_" * 30 + "7\n"), (3, "/-" * 12)]
     got = find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
@@ -275,6 +378,25 @@ def test_pipeline_keeps_clean_documents(spark, docs, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).where(F.col("shard").isNull()).count() == 0
 
 
+def test_pipeline_keeps_texts_and_all_columns(spark, tmp_path):
+    import corpus_pipeline
+
+    rows = [(i, make_text(40, i), "ab"[i % 2], i * 0.5, f"x{i}", i, "old") for i in range(80)]
+    frame = spark.createDataFrame(
+        rows, "doc_id long, text string, source string, score double, `odd.name` string, size int, Shard string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    bench = spark.createDataFrame([(1, "not there")], "item_id long, text string")
+    for name, docs in (("some", frame), ("none", frame.limit(0))):
+        for table, content in (("documents", docs), ("labels", labels), ("benchmark", bench)):
+            content.write.parquet(f"{tmp_path}/{name}/{table}.parquet")
+    got = corpus_pipeline.run(spark, f"{tmp_path}/some")
+    assert got.columns == [*frame.columns, "shard_", "slot"]
+    found = [tuple(r) for r in got.collect()]
+    assert {r[:7] for r in found} <= set(rows) and len(found) > 60
+    assert len({r[7:] for r in found}) == len(found) and all(0 <= r[7] < jobs.SHARDS for r in found)
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_stages_tell_documents_apart_without_their_ids(spark, tmp_path):
     import corpus_pipeline
 
