@@ -85,6 +85,12 @@ def parse_both(payload: Column, fields: Mapping[str, str] = READING_FIELDS) -> C
     return F.struct(parse_payload(payload, fields).alias("types"), values.alias("values"))
 
 
+def _names_infinity(payload: Column) -> Column:
+    """Whether ``Infinity`` or ``INF`` stands outside a string, which Spark reads though it is no JSON."""
+    outside = F.regexp_replace(payload, r'"(?:[^"\\]++|\\.)*+"', "")
+    return F.when(payload.contains("Infinity") | payload.contains("INF"), outside.rlike("Infinity|INF")).otherwise(False)
+
+
 def _is_one_object(payload: Column, types: Column, values: Column) -> Column:
     body = F.btrim(payload, F.lit(_JSON_SPACE))
     return F.coalesce(
@@ -93,7 +99,8 @@ def _is_one_object(payload: Column, types: Column, values: Column) -> Column:
         & types[_CORRUPT].isNull()
         & (F.size(values["p"]) == 1)
         & body.startswith("{")
-        & body.endswith("}"), F.lit(False))
+        & body.endswith("}")
+        & ~_names_infinity(payload), F.lit(False))
 
 
 def decode_parsed(payload: Column, types: Column, values: Column) -> dict[str, Column]:
@@ -129,6 +136,18 @@ def decode_columns(payload: Column) -> dict[str, Column]:
     return decode_parsed(payload, both["types"], both["values"])
 
 
+def device_status(payload: Column) -> Column:
+    """Struct ``(device_id, status)`` of a status payload, whatever its other fields.
+
+    Null unless the payload is one JSON object with a string device_id and status.
+    """
+    both = parse_both(payload, {"device_id": "string", "status": "string"})
+    types, values = both["types"], both["values"]
+    usable = _is_one_object(payload, types, values) & (_json_type(types["p"]["device_id"]) == "STRING") & (
+        _json_type(types["p"]["status"]) == "STRING")
+    return F.when(usable, F.get(values["p"], F.lit(0)))
+
+
 def status_report(payload: Column) -> Column:
     """Struct ``(device_id, status, battery, timestamp)`` of a device's status payload.
 

@@ -143,6 +143,10 @@ def similar_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.similar_films(films(spark, tables_dir))
 
 
+def similar_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.similar_titles(films(spark, tables_dir))
+
+
 def genre_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.genre_ratings(films(spark, tables_dir))
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larkspur.operators.keyed_store import read_snapshot, update_store, write_snapshot
+from larkspur.plans import devices
 from larkspur.plans import sensors as plan
 from larkspur.session import run_folder
 from larkspur.sources.messages import ENVELOPE_SCHEMA, STORE_SCHEMA
@@ -111,6 +112,18 @@ def temperature_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.temperature_outliers(messages(spark, tables_dir))
 
 
+def temperature_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return devices.temperature_shifts(messages(spark, tables_dir))
+
+
+def hourly_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return devices.hourly_grid(messages(spark, tables_dir))
+
+
+def silent_devices_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return devices.silent_clients_peak(messages(spark, tables_dir))
+
+
 def _store_copy(spark: SparkSession, tables_dir: str, job: str) -> str:
     """A store folder in a fresh run folder, holding the prior store as version 0."""
     target = f"{run_folder(spark, job)}/store"

@@ -301,6 +301,82 @@ FROM decoded
 STORE_COMPACTION = SENSOR_INGEST
 
 
+_TEMPERATURES = _DECODED + """
+, temperatures AS (
+  SELECT msg_id, translate(trim(device_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS device_id,
+         arrival_time, temperature
+  FROM accepted WHERE temperature BETWEEN -273.15 AND 1000)
+"""
+
+TEMPERATURE_SHIFTS = _TEMPERATURES + """
+, centred AS (
+  SELECT *, temperature - avg(temperature) OVER (PARTITION BY device_id) AS off,
+         avg(temperature) OVER (PARTITION BY device_id) AS mean,
+         count(*) OVER (PARTITION BY device_id) AS readings,
+         row_number() OVER w - 1 AS k
+  FROM temperatures WINDOW w AS (PARTITION BY device_id ORDER BY arrival_time, msg_id)),
+sums AS (
+  SELECT *, sum(off) OVER (PARTITION BY device_id ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS s,
+         sum(off * off) OVER (PARTITION BY device_id) AS undivided
+  FROM centred),
+gains AS (SELECT *, s * s * (1.0 / k + 1.0 / (readings - k)) AS gain FROM sums WHERE k > 0),
+best AS (SELECT *, max(gain) OVER (PARTITION BY device_id) AS most FROM gains)
+SELECT device_id, readings, arrival_time AS shifted_at, mean + s / k AS level_before,
+       mean - s / (readings - k) AS level_after, CASE WHEN undivided > 0 THEN gain / undivided ELSE 0 END AS explained
+FROM best WHERE gain >= most - 1e-9 * undivided
+QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY k) = 1
+"""
+
+HOURLY_GRID = _TEMPERATURES + """
+, hours AS (
+  SELECT device_id, date_trunc('hour', arrival_time) AS hour, count(*) AS readings, avg(temperature) AS temperature
+  FROM temperatures GROUP BY ALL),
+ends AS (SELECT device_id, min(hour) AS low, max(hour) AS high FROM hours GROUP BY device_id),
+grid AS (SELECT device_id, unnest(generate_series(low, high, INTERVAL 1 HOUR)) AS hour FROM ends),
+near AS (
+  SELECT g.device_id, g.hour, coalesce(h.readings, 0) AS readings, h.temperature,
+         (SELECT max(hour) FROM hours b WHERE b.device_id = g.device_id AND b.hour <= g.hour) AS before,
+         (SELECT min(hour) FROM hours a WHERE a.device_id = g.device_id AND a.hour >= g.hour) AS after
+  FROM grid g LEFT JOIN hours h ON h.device_id = g.device_id AND h.hour = g.hour)
+SELECT n.device_id, n.hour, n.readings, CASE WHEN n.readings > 0 THEN n.temperature ELSE
+       b.temperature + (a.temperature - b.temperature) * (epoch(n.hour) - epoch(b.hour)) / (epoch(a.hour) - epoch(b.hour))
+       END AS temperature
+FROM near n JOIN hours b ON b.device_id = n.device_id AND b.hour = n.before
+JOIN hours a ON a.device_id = n.device_id AND a.hour = n.after
+"""
+
+SILENT_DEVICES_PEAK = """
+WITH gaps AS (
+  SELECT epoch_us(arrival_time) + 3600000000 AS low,
+         epoch_us(coalesce(lead(arrival_time) OVER (PARTITION BY client_id ORDER BY arrival_time),
+                           (SELECT max(arrival_time) FROM sensor_messages))) AS high
+  FROM sensor_messages),
+silences AS (SELECT * FROM gaps WHERE low < high),
+changes AS (
+  SELECT moment, sum(change) AS change FROM (
+    SELECT low AS moment, 1 AS change FROM silences UNION ALL SELECT high, -1 FROM silences)
+  GROUP BY moment HAVING sum(change) <> 0),
+levels AS (
+  SELECT moment, lead(moment) OVER (ORDER BY moment) AS until, CAST(sum(change) OVER (ORDER BY moment) AS BIGINT) AS silent_clients
+  FROM changes)
+SELECT make_timestamptz(moment) AS starts_at, make_timestamptz(until) AS ends_at, silent_clients
+FROM levels WHERE silent_clients = (SELECT max(silent_clients) FROM levels) AND silent_clients > 0
+"""
+
+LIVE_STATUS_JOIN = _DECODED + """
+, sent AS (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS doc FROM sensor_messages WHERE topic = 'sensors/status'),
+reports AS (
+  SELECT msg_id, arrival_time, json_extract_string(doc, '$.device_id') AS device_id,
+         json_extract_string(doc, '$.status') AS status
+  FROM sent WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.device_id') = 'VARCHAR'
+    AND json_type(doc, '$.status') = 'VARCHAR')
+SELECT a.msg_id, a.device_id, a.temperature, r.msg_id AS report_id, r.status
+FROM accepted a JOIN reports r ON r.device_id = a.device_id
+  AND (r.arrival_time, r.msg_id) < (a.arrival_time, a.msg_id)
+  AND epoch_us(a.arrival_time) - epoch_us(r.arrival_time) <= 600000000
+QUALIFY row_number() OVER (PARTITION BY a.msg_id ORDER BY r.arrival_time DESC, r.msg_id DESC) = 1
+"""
+
 REFERENCE_SQL = {
     "sensor_ingest": SENSOR_INGEST,
     "store_compaction": STORE_COMPACTION,
@@ -328,5 +404,9 @@ REFERENCE_SQL = {
     "device_outages": DEVICE_OUTAGES,
     "readings_with_status": READINGS_WITH_STATUS,
     "temperature_outliers": TEMPERATURE_OUTLIERS,
+    "temperature_shifts": TEMPERATURE_SHIFTS,
+    "hourly_grid": HOURLY_GRID,
+    "live_status_join": LIVE_STATUS_JOIN,
+    "silent_devices_peak": SILENT_DEVICES_PEAK,
     "message_gateway": MESSAGE_GATEWAY,
 }

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from larkspur.session import run_folder
 from larkspur.sources.messages import read_text_feed
 from larkspur.sources.schemas import ENVELOPE_SCHEMA, FORWARDED_SCHEMA, STORE_RECORD_SCHEMA
-from larkspur.streaming import expiring
+from larkspur.streaming import expiring, status
 from larkspur.streaming import messages as msg_streams
 from larkspur.streaming import words as word_streams
 
@@ -83,6 +83,13 @@ def store_compaction(spark: SparkSession, source: str, files_per_batch: int = 1,
     return msg_streams.read_snapshot(spark, store, upto)
 
 
+def live_status_join(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+    """Readings whose device sent a status report in the ten minutes before."""
+    out = run_folder(spark, "live_status_join")
+    status.mark_readings(spark, source, f"{out}/marked", f"{out}/checkpoint", max_files_per_trigger=files_per_batch)
+    return status.read_marked(spark, f"{out}/marked")
+
+
 def streaming_latest_per_key(spark: SparkSession, source: str,
                              files_per_batch: int = 1) -> DataFrame:
     out = run_folder(spark, "latest_per_key_stream")

@@ -34,6 +34,7 @@ from larkspur.operators.cleaning import (
 )
 from larkspur.operators.grouping import having_min_count, rating_stats, split_explode, usable_stats
 from larkspur.operators.keyed_store import latest_per_key
+from larkspur.operators.near_titles import one_edit_apart
 from larkspur.operators.profiling import (
     cleaning_audit,
     describe_numeric,
@@ -337,3 +338,20 @@ def similar_films(films: DataFrame, n: int = 5) -> DataFrame:
     weights = features.groupBy("feature").agg(F.count("*").alias("films")).withColumn(
         "weight", F.ln(total / F.col("films")))
     return most_alike(features.join(weights, "feature"), "film_id", n)
+
+
+def similar_titles(films: DataFrame, least_length: int = 3) -> DataFrame:
+    """Films of the same year whose titles are equal (distance 0) or one edit apart (1).
+
+    Rows that share a ``film_id`` are one film with all their titles and years.  Only
+    titles of ``least_length`` characters or more are compared for edits.
+    """
+    titled = films.where(F.col("year").isNotNull() & (F.col("title") != "")).select("film_id", "year", "title").distinct()
+    other = titled.withColumnRenamed("film_id", "other_id")
+    same = titled.join(other, ["year", "title"]).where("film_id < other_id").select("film_id", "other_id", F.lit(0).alias("distance"))
+    edited = (one_edit_apart(titled.select("year", "title").distinct(), "year", "title", least_length)
+              .join(titled.withColumnRenamed("title", "a"), ["year", "a"])
+              .join(other.withColumnRenamed("title", "b"), ["year", "b"]).where("film_id <> other_id")
+              .select(F.least("film_id", "other_id").alias("film_id"), F.greatest("film_id", "other_id").alias("other_id"),
+                      F.lit(1).alias("distance")))
+    return same.union(edited).groupBy("film_id", "other_id").agg(F.min("distance").alias("distance"))

@@ -193,26 +193,31 @@ def reading_describe(messages: DataFrame) -> DataFrame:
     return ok.agg(*aggs).select(F.inline(F.array(*entries)))
 
 
-def device_outages(messages: DataFrame, silence_seconds: int = TTL_SECONDS) -> DataFrame:
-    """Periods of more than ``silence_seconds`` without an accepted message of a device.
+def silences(seen: DataFrame, key: str, messages: DataFrame, limit: int) -> DataFrame:
+    """(key, last, back, silence) in microseconds of every gap of more than ``limit`` between rows of ``seen``.
 
-    One that lasts until the latest message of any kind has no ``back_at``.  Arrivals
-    are first reduced to the first and last of each span of that many seconds: no
-    silence fits inside a span, so only neighbouring spans need comparing, however
-    many messages a device sends.
+    A gap that lasts until the latest of ``messages`` has no ``back``.  Arrivals are
+    first reduced to the first and last of each span of that length: no silence fits
+    inside a span, so only neighbouring spans need comparing, however many rows a key has.
     """
     arrival = F.unix_micros(F.col("arrival_time"))
-    limit = silence_seconds * 1_000_000
-    spans = (accepted(messages).groupBy("device_id", (arrival - F.pmod(arrival, F.lit(limit))).alias("span"))
+    spans = (seen.groupBy(key, (arrival - F.pmod(arrival, F.lit(limit))).alias("span"))
              .agg(F.min(arrival).alias("first"), F.max(arrival).alias("last")))
-    following = F.lead("first").over(Window.partitionBy("device_id").orderBy("span"))
+    following = F.lead("first").over(Window.partitionBy(key).orderBy("span"))
     end = messages.agg(F.max(arrival)).scalar()
     return (spans.withColumn("back", following)
             .withColumn("silence", F.coalesce("back", end) - F.col("last"))
-            .where(F.col("silence") > limit)
-            .select("device_id", F.timestamp_micros("last").alias("last_seen"),
-                    F.timestamp_micros("back").alias("back_at"),
-                    (F.col("silence") / F.lit(1e6)).alias("silent_seconds")))
+            .where(F.col("silence") > limit).select(key, "last", "back", "silence"))
+
+
+def device_outages(messages: DataFrame, silence_seconds: int = TTL_SECONDS) -> DataFrame:
+    """Periods of more than ``silence_seconds`` without an accepted message of a device.
+
+    One that lasts until the latest message of any kind has no ``back_at``.
+    """
+    return silences(accepted(messages), "device_id", messages, silence_seconds * 1_000_000).select(
+        "device_id", F.timestamp_micros("last").alias("last_seen"), F.timestamp_micros("back").alias("back_at"),
+        (F.col("silence") / F.lit(1e6)).alias("silent_seconds"))
 
 
 def readings_with_status(messages: DataFrame, span_seconds: int = 3600) -> DataFrame:

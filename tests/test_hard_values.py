@@ -37,6 +37,10 @@ PAYLOADS = {
     ' {"timestamp":1.5, "x":[{}], "device_id":"a", "humidity":NaN} ': None,
     "{'device_id':'a','timestamp':1}": "invalid_json",
     '{"device_id":"a","timestamp":1}{"x":1}': "invalid_json",
+    '{"device_id":"a","timestamp":1,"temperature":Infinity}': "invalid_json",
+    '{"device_id":"a","timestamp":1,"x":[-INF]}': "invalid_json",
+    '{"device_id":"a","timestamp":1,"note":"to \\"Infinity, INF"}': None,
+    '{"device_id":"a","timestamp":1,"temperature":1e400}': None,
     '{"device_id":"a","timestamp":1} junk }': "invalid_json",
     '{"device_id":"a","timestamp":1},{"x":1}': "invalid_json",
     '{"device_id":"a","timestamp":1},"q":{"x":1}': "invalid_json",
