@@ -20,6 +20,7 @@ rule gives the reject reason, in this order:
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -41,6 +42,12 @@ _CORRUPT = "_corrupt_payload"
 READING_FIELDS = {"device_id": "string", "temperature": "double", "humidity": "double", "timestamp": "double"}
 STATUS_FIELDS = {"device_id": "string", "status": "string", "battery": "double", "timestamp": "double"}
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+# What sensors send for a failed measurement, and the timestamps that are in milliseconds.
+FAULT_VALUE = -999.0
+MILLISECONDS_FROM = 1e11
+TIMESTAMPS_BELOW = 1e14
 _JSON_SPACE = " \t\n\r"
 
 
@@ -206,3 +213,36 @@ def reading_json(device_id: Column, temperature: Column, humidity: Column,
         ),
         {"ignoreNullFields": "false"},
     )
+
+
+def repaired_columns(payload: Column) -> dict[str, Column]:
+    """Typed fields of a reading after mending known firmware faults, and what is wrong with the rest.
+
+    Numbers may stand in quotes, device ids may have outer spaces and upper case, and
+    timestamps may be in milliseconds.  Values that no sensor measures (not finite, the
+    fault value -999, no number) become null.  ``reason`` is null for a usable reading,
+    and ``repaired`` tells whether anything was mended or blanked.
+    """
+    both = parse_both(payload, dict.fromkeys(READING_FIELDS, "string"))
+    types, raw = both["types"], F.get(both["values"]["p"], F.lit(0))
+
+    def number(field: str) -> Column:
+        quoted = (_json_type(types["p"][field]) == "STRING") & raw[field].rlike(_JSON_NUMBER)
+        return F.when(_is_number(types["p"][field]) | quoted, raw[field].try_cast("double"))
+
+    def value(field: str) -> Column:
+        x = number(field)
+        return F.when((F.abs(x) < float("inf")) & (x != FAULT_VALUE), x)
+
+    device = F.when(_json_type(types["p"]["device_id"]) == "STRING", F.translate(
+        F.btrim(raw["device_id"], F.lit(" ")), string.ascii_uppercase, string.ascii_lowercase))
+    sent = number("timestamp")
+    reading_ts = F.when(sent >= MILLISECONDS_FROM, sent / 1000).otherwise(sent)
+    reason = (F.when(~_is_one_object(payload, types, both["values"]), F.lit(INVALID_JSON))
+              .when(F.coalesce(device, F.lit("")) == "", F.lit(BAD_DEVICE_ID))
+              .when(~F.coalesce((sent >= 0) & (sent < TIMESTAMPS_BELOW), F.lit(False)), F.lit(BAD_TIMESTAMP)))
+    as_sent = ((raw["device_id"] == device) & _is_number(types["p"]["timestamp"]) & (sent < MILLISECONDS_FROM))
+    for field in ("temperature", "humidity"):
+        as_sent &= _is_absent_or_null(types["p"][field]) | (_is_number(types["p"][field]) & value(field).isNotNull())
+    return {"device_id": device, "reading_ts": reading_ts, "temperature": value("temperature"),
+            "humidity": value("humidity"), "reason": reason, "repaired": ~as_sent}

@@ -112,6 +112,13 @@ def temperature_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.temperature_outliers(messages(spark, tables_dir))
 
 
+def clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean reading history and the quarantine, report the counts, return the history."""
+    report = plan.clean_readings(spark, messages(spark, tables_dir), run_folder(spark, "clean_readings"))
+    print(f"repaired {report.repaired}, replaced {report.replaced}, quarantined {report.quarantined} messages")
+    return spark.read.parquet(report.readings)
+
+
 def temperature_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return devices.temperature_shifts(messages(spark, tables_dir))
 

@@ -14,8 +14,9 @@ A key lives for ``ttl`` seconds (one hour) after its last write.
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.numbers import mean_rounded, mean_rounding_aggs
@@ -26,6 +27,7 @@ from larkspur.functions.readings import (
     reading_json,
     reading_key,
     reading_log_line,
+    repaired_columns,
     status_report,
 )
 from larkspur.operators.cleaning import usable
@@ -38,6 +40,7 @@ from larkspur.operators.keyed_store import (
 )
 from larkspur.operators.profiling import percent_of
 from larkspur.operators.ranking import number_rows, top_n_per_group
+from larkspur.sources.schemas import QUARANTINE_SCHEMA
 
 TTL_SECONDS = 3600
 OUTGOING_TOPIC = "readings/clean"
@@ -91,6 +94,36 @@ def rejects_by_reason(messages: DataFrame) -> DataFrame:
     return rejected.groupBy("client_id", "reason").agg(F.count(F.lit(1)).alias("rejected"))
 
 
+class CleanReadings(NamedTuple):
+    """Where a cleaning run wrote its tables, and how many messages it mended, superseded and set aside."""
+
+    readings: str
+    quarantine: str
+    repaired: int
+    replaced: int
+    quarantined: int
+
+
+def clean_readings(spark: SparkSession, messages: DataFrame, folder: str) -> CleanReadings:
+    """Write a clean reading history to ``folder``, and the unusable messages beside it.
+
+    One reading stays per device and whole second: the last to arrive, with all its own
+    values.  Payloads are parsed once; both tables and the counts come from that.
+    """
+    fields = repaired_columns(F.col("payload"))
+    on_topic(messages).select("*", *(c.alias(n) for n, c in fields.items())).write.parquet(f"{folder}/parsed")
+    parsed = spark.read.parquet(f"{folder}/parsed")
+    parsed.where("reason is not null").select(*QUARANTINE_SCHEMA.fieldNames()).write.parquet(f"{folder}/quarantine")
+    usable_ones = parsed.where("reason is null").withColumn("second", F.floor("reading_ts"))
+    (top_n_per_group(usable_ones, ["device_id", "second"], [F.desc("arrival_time"), F.desc("msg_id")], 1)
+     .select("msg_id", *READING_COLUMNS, "arrival_time").write.parquet(f"{folder}/readings"))
+    usable_count, repaired, quarantined = parsed.agg(
+        F.count_if(F.col("reason").isNull()), F.count_if(F.col("reason").isNull() & F.col("repaired")),
+        F.count_if(F.col("reason").isNotNull())).first()
+    kept = spark.read.parquet(f"{folder}/readings").count()
+    return CleanReadings(f"{folder}/readings", f"{folder}/quarantine", repaired, usable_count - kept, quarantined)
+
+
 def reading_keys(messages: DataFrame) -> DataFrame:
     return accepted(messages).select("msg_id", "store_key")
 
