@@ -5,9 +5,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from larkspur.operators.keyed_store import read_snapshot, update_store, write_snapshot
+from larkspur.operators.keyed_store import create_store, replace_records
 from larkspur.plans import devices
 from larkspur.plans import sensors as plan
 from larkspur.session import run_folder
@@ -131,38 +133,36 @@ def silent_devices_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
     return devices.silent_clients_peak(messages(spark, tables_dir))
 
 
-def _store_copy(spark: SparkSession, tables_dir: str, job: str) -> str:
-    """A store folder in a fresh run folder, holding the prior store as version 0."""
-    target = f"{run_folder(spark, job)}/store"
-    write_snapshot(store(spark, tables_dir), target)
-    return target
+def _store_copy(spark: SparkSession, tables_dir: str) -> str:
+    """A new catalogue table that holds the prior store."""
+    table = f"reading_store_{uuid.uuid4().hex}"
+    create_store(store(spark, tables_dir), table)
+    return table
 
 
-def upsert_store(spark: SparkSession, store_dir: str, new_messages: DataFrame) -> int:
-    """Upsert accepted readings into the versioned store at ``store_dir``.
+def upsert_store(spark: SparkSession, table: str, new_messages: DataFrame) -> None:
+    """Upsert accepted readings into the store table ``table``.
 
-    Writes the merged table as the next version and returns its number; the
-    previous version stays readable.  Of several writers at once each builds on what
-    the others wrote.  Merging the same messages again yields an identical version.
+    Merging the same messages again leaves the same records.
     """
-    return update_store(spark, store_dir, lambda held: plan.merge_into_store(held, new_messages))
+    replace_records(table, plan.merge_into_store(spark.table(table), new_messages))
 
 
-def sweep_store(spark: SparkSession, store_dir: str, as_of: str) -> int:
-    """Write the next version of the store without the entries expired at ``as_of``."""
-    return update_store(spark, store_dir, lambda held: plan.sweep_expired(held, as_of))
+def sweep_store(spark: SparkSession, table: str, as_of: str) -> None:
+    """Remove the entries expired at ``as_of`` from the store table ``table``."""
+    replace_records(table, plan.sweep_expired(spark.table(table), as_of))
 
 
 def store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert all accepted readings into a copy of the store; return the new version."""
-    target = _store_copy(spark, tables_dir, "store_merge")
-    upsert_store(spark, target, messages(spark, tables_dir))
-    return read_snapshot(spark, target)
+    """Upsert all accepted readings into a copy of the store; return that table."""
+    table = _store_copy(spark, tables_dir)
+    upsert_store(spark, table, messages(spark, tables_dir))
+    return spark.table(table)
 
 
 def store_expiry_sweep(spark: SparkSession, tables_dir: str,
                        as_of: str = SWEEP_AS_OF) -> DataFrame:
-    """Remove expired entries from a copy of the store; return the new version."""
-    target = _store_copy(spark, tables_dir, "store_sweep")
-    sweep_store(spark, target, as_of)
-    return read_snapshot(spark, target)
+    """Remove expired entries from a copy of the store; return that table."""
+    table = _store_copy(spark, tables_dir)
+    sweep_store(spark, table, as_of)
+    return spark.table(table)

@@ -297,7 +297,7 @@ SELECT msg_id, CASE WHEN reason IS NULL THEN 'readings/clean' ELSE 'readings/rej
 FROM decoded
 """
 
-# A compacted snapshot holds exactly the resolved store.
+# A snapshot holds exactly the resolved store.
 STORE_COMPACTION = SENSOR_INGEST
 
 

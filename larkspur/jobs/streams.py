@@ -41,11 +41,9 @@ def message_gateway(spark: SparkSession, source: str, files_per_batch: int = 1)
 
 
 def sensor_ingest(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Ingest with quarantine and log tables; return the keyed store."""
+    """Ingest readings, rejects and log lines; return the keyed store."""
     out = run_folder(spark, "sensor_ingest")
-    msg_streams.ingest(spark, source, f"{out}/store", f"{out}/checkpoint",
-                       quarantine=f"{out}/quarantine", log=f"{out}/log",
-                       max_files_per_trigger=files_per_batch)
+    msg_streams.ingest(spark, source, f"{out}/store", f"{out}/checkpoint", max_files_per_trigger=files_per_batch)
     return msg_streams.read_store(spark, f"{out}/store")
 
 
@@ -64,23 +62,16 @@ def expiring_store(spark: SparkSession, source: str, prior: str, files_per_batch
     return expiring.read_records(spark, f"{out}/expired", f"{out}/checkpoint", latest or 0)
 
 
-def store_compaction(spark: SparkSession, source: str, files_per_batch: int = 1,
-                     compact_every: int = 2) -> DataFrame:
-    """Ingest, compacting the store after every ``compact_every``-th micro-batch,
-    and return the newest snapshot: one resolved record per key.
+def store_compaction(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+    """Write a snapshot of the keyed store, one record per key, and return it.
 
-    Each compaction starts from the previous snapshot plus the batches after
-    it, so its cost follows the keys written so far and the new writes, not all
-    writes of the stream's history.  A final compaction folds in any batches after the last one.
+    The stream holds only the latest record of each key, so a snapshot costs the same
+    however many writes came before.
     """
     out = run_folder(spark, "store_compaction")
-    store = f"{out}/store"
-    msg_streams.ingest(spark, source, store, f"{out}/checkpoint",
-                       max_files_per_trigger=files_per_batch, compact_every=compact_every)
-    upto = msg_streams.compact_store(spark, store)
-    if upto is None:
-        return spark.createDataFrame([], STORE_RECORD_SCHEMA)
-    return msg_streams.read_snapshot(spark, store, upto)
+    msg_streams.keep_latest(spark, source, f"{out}/checkpoint", max_files_per_trigger=files_per_batch)
+    msg_streams.read_latest(spark, f"{out}/checkpoint").write.parquet(f"{out}/snapshot")
+    return spark.read.schema(STORE_RECORD_SCHEMA).parquet(f"{out}/snapshot")
 
 
 def live_status_join(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -93,13 +84,12 @@ def live_status_join(spark: SparkSession, source: str, files_per_batch: int = 1)
 def streaming_latest_per_key(spark: SparkSession, source: str,
                              files_per_batch: int = 1) -> DataFrame:
     out = run_folder(spark, "latest_per_key_stream")
-    msg_streams.ingest(spark, source, f"{out}/store", f"{out}/checkpoint",
-                       max_files_per_trigger=files_per_batch)
-    return msg_streams.read_store(spark, f"{out}/store").drop("value")
+    msg_streams.keep_latest(spark, source, f"{out}/checkpoint", max_files_per_trigger=files_per_batch)
+    return msg_streams.read_latest(spark, f"{out}/checkpoint").drop("value")
 
 
 def streaming_word_count(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
     out = run_folder(spark, "word_count_stream")
-    word_streams.count_words(spark, source, f"{out}/counts", f"{out}/checkpoint",
+    word_streams.count_words(spark, source, f"{out}/changes", f"{out}/checkpoint",
                              max_files_per_trigger=files_per_batch)
-    return word_streams.read_counts(spark, f"{out}/counts")
+    return word_streams.read_counts(spark, f"{out}/checkpoint")

@@ -11,20 +11,21 @@ its last write; a new write restarts the clock.
   resolves them.  That is exact - if a key has any write in the window, its
   last write up to ``as_of`` is in the window too - and it lets the time filter
   reach the Parquet scan, so only the last hour of writes is read.
-* Snapshots are whole tables written under ``<store>/version=<n>``; a new
-  version is only visible once Spark has committed it, and a half-written one
-  is skipped by readers and by the next writer.
+* ``create_store`` keeps a store as a catalogue table; ``replace_records`` writes the
+  changed records to a new folder and then points the table to it, so readers see the
+  old records or the new ones and a write that dies half-way changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larkspur.session import run_folder
+
 
 def instant(value: datetime | str | int) -> Column:
     """A timestamp literal from an aware datetime, ISO text with offset, or epoch µs."""
@@ -71,113 +72,18 @@ def live_at(writes: DataFrame, key: str, time_col: str, order: Sequence[str],
     return latest_per_key(recent, key, order, values)
 
 
-# -- versioned snapshots -----------------------------------------------------
-
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def list_folders(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
-    """``(name, committed)`` for each folder directly under ``path``.
-
-    ``committed`` tells whether Spark finished the write (a ``_SUCCESS`` marker).
-    Lists names only; no data is read.
-    """
-    fs, root = _fs_and_path(spark, path)
-    if not fs.exists(root):
-        return []
-    jvm = spark.sparkContext._jvm
-    return [(st.getPath().getName(),
-             bool(fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))))
-            for st in fs.listStatus(root) if st.isDirectory()]
-
-
-def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """Folders matching a glob ``pattern`` whose write Spark finished, in one listing."""
-    fs, marker = _fs_and_path(spark, f"{pattern}/_SUCCESS")
-    return sorted(st.getPath().getParent().toString() for st in fs.globStatus(marker) or [])
-
+def create_store(records: DataFrame, table: str) -> None:
+    """Keep ``records`` as the catalogue table ``table``, which must be new."""
+    records.write.option("path", run_folder(records.sparkSession, "store")).saveAsTable(table)
 
-def committed_partitions(spark: SparkSession, path: str, column: str,
-                         need_success: bool = False) -> list[int]:
-    """Integer values of the ``<column>=<n>`` folders directly under ``path``.
 
-    With ``need_success``, only folders holding Spark's ``_SUCCESS`` marker count.
-    Lists folder names only; no data is read.
-    """
-    fs, root = _fs_and_path(spark, path)
-    if not fs.exists(root):
-        return []
-    jvm = spark.sparkContext._jvm
-    prefix = f"{column}="
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
-            if not need_success or fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[len(prefix):]))
-    return sorted(found)
-
-
-def committed_versions(spark: SparkSession, store: str) -> list[int]:
-    """Versions of ``store`` that Spark finished writing (they hold ``_SUCCESS``)."""
-    return committed_partitions(spark, store, "version", need_success=True)
-
-
-def read_snapshot(spark: SparkSession, store: str, version: int | None = None) -> DataFrame:
-    """The store's latest committed snapshot (or a given ``version``)."""
-    versions = committed_versions(spark, store)
-    if not versions:
-        raise FileNotFoundError(f"no committed snapshot under {store}")
-    v = versions[-1] if version is None else version
-    return spark.read.parquet(f"{store.rstrip('/')}/version={v}")
-
-
-def next_version(spark: SparkSession, store: str) -> int:
-    """The number after every version folder present, committed or not.
-
-    A version that died half-way (no ``_SUCCESS``) is thus passed over, never reused.
-    """
-    versions = committed_partitions(spark, store, "version")
-    return versions[-1] + 1 if versions else 0
+def replace_records(table: str, records: DataFrame) -> None:
+    """Let ``table`` hold ``records``, which may be derived from what it holds now.
 
-
-def write_snapshot(df: DataFrame, store: str, version: int | None = None) -> int:
-    """Write ``df`` as a version of ``store``, by default the next, and return its number.
-
-    The rows are written to a folder of their own, which then takes the version's name
-    in one rename.  Of writers that want the same version one gets it; the others
-    raise ``FileExistsError`` and leave nothing behind.  This needs a file system whose
-    renames are atomic, such as HDFS; on a plain object store keep to one writer.
-    """
-    spark = df.sparkSession
-    version = next_version(spark, store) if version is None else version
-    name = f"_attempt-{uuid.uuid4().hex}"
-    fs, attempt = _fs_and_path(spark, f"{store.rstrip('/')}/{name}")
-    _, target = _fs_and_path(spark, f"{store.rstrip('/')}/version={version}")
-    # A rename onto a folder that exists moves into it, under a name readers pass over.
-    _, inside = _fs_and_path(spark, f"{store.rstrip('/')}/version={version}/{name}")
-    df.write.parquet(attempt.toString())
-    if not fs.exists(target) and fs.rename(attempt, target) and not fs.exists(inside):
-        return version
-    for own in (attempt, inside):
-        fs.delete(own, True)
-    raise FileExistsError(f"version {version} of {store} was written by another writer")
-
-
-def update_store(spark: SparkSession, store: str, change: Callable[[DataFrame], DataFrame]) -> int:
-    """Write ``change`` of the store's latest snapshot as its next version; return the number.
-
-    If another writer is faster, the change is made again on what that one wrote, so
-    no update is lost.
+    For one writer at a time: of two at once, the last to finish wins.
     """
-    while True:
-        version = next_version(spark, store)  # before reading: any later write takes this number
-        changed = change(read_snapshot(spark, store))
-        try:
-            return write_snapshot(changed, store, version)
-        except FileExistsError:
-            continue
+    spark = records.sparkSession
+    folder = run_folder(spark, "store")
+    records.write.parquet(folder)
+    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")

@@ -45,6 +45,9 @@ from larkspur.sources.schemas import QUARANTINE_SCHEMA
 TTL_SECONDS = 3600
 OUTGOING_TOPIC = "readings/clean"
 REJECTED_TOPIC = "readings/rejected"
+# What became of an ingested message.
+STORED = "stored"
+REJECTED = "rejected"
 READING_COLUMNS = ("device_id", "reading_ts", "temperature", "humidity")
 # Order of writes to the store: time, then store rows before messages, then msg_id.
 WRITE_ORDER = ("written_at", "source_rank", "msg_id")
@@ -348,10 +351,19 @@ def latest_readings(messages: DataFrame) -> DataFrame:
 STORE_RECORD = ("msg_id", "value", *READING_COLUMNS, "written_at")
 
 
-def store_records(readings: DataFrame) -> DataFrame:
-    """Accepted readings as store records: key, msg_id, raw value, reading, written_at."""
+def store_records(readings: DataFrame, *more: str) -> DataFrame:
+    """Accepted readings as store records: key, msg_id, raw value, reading, written_at, and ``more``."""
     return readings.select("store_key", "msg_id", F.col("payload").alias("value"),
-                           *READING_COLUMNS, F.col("arrival_time").alias("written_at"))
+                           *READING_COLUMNS, F.col("arrival_time").alias("written_at"), *more)
+
+
+def received(messages: DataFrame) -> DataFrame:
+    """Every reading message as a store record with its log line, or with the reason of its rejection."""
+    stored = F.col("reason").isNull()
+    key = F.when(stored, reading_key(F.col("device_id"), F.col("reading_ts")))
+    return (store_records(decode(messages).withColumn("store_key", key), "reason")
+            .withColumn("log_line", F.when(stored, reading_log_line(*map(F.col, ("store_key", "temperature", "humidity")))))
+            .withColumn("outcome", F.when(stored, STORED).otherwise(REJECTED)))
 
 
 def resolve_records(records: DataFrame) -> DataFrame:

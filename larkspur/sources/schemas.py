@@ -51,6 +51,9 @@ QUARANTINE_SCHEMA = struct(
     ("msg_id", "bigint"), ("payload", "string"), ("reason", "string"),
     ("arrival_time", "timestamp"),
 )
+# What the ingest stream writes: records, log lines and rejects in one table.
+INGESTED_SCHEMA = struct(*((f.name, f.dataType.simpleString()) for f in STORE_RECORD_SCHEMA),
+                         ("log_line", "string"), ("reason", "string"), ("outcome", "string"))
 LOG_SCHEMA = struct(("msg_id", "bigint"), ("log_line", "string"))
 PUBLISHED_SCHEMA = struct(("msg_id", "bigint"), ("topic", "string"), ("payload", "string"))
 FORWARDED_SCHEMA = struct(("msg_id", "bigint"), ("topic", "string"), ("payload", "string"),

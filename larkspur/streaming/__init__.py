@@ -1,7 +1,5 @@
 """Structured Streaming jobs: topic mirroring, publishing, keyed-store ingest, word counts.
 
-Sinks are idempotent so that a restart or a replayed micro-batch leaves the
-same result: file sinks keep their own commit log, and ``foreachBatch`` sinks
-write each micro-batch once into its own folder (``larkspur.streaming.sinks``);
-a replayed batch that is already complete writes nothing.
+Tables are written by Spark's own file sink, which counts each micro-batch once however
+often it is replayed, and running values are the state of the stream.
 """

@@ -2,42 +2,35 @@
 
 * ``mirror_topic``  - subscribe to one topic and persist its messages unchanged.
 * ``publish``       - re-encode accepted readings as clean JSON on an outgoing topic.
-* ``ingest``        - decode, quarantine rejects, upsert the keyed store and log
+* ``forward``       - pass a text feed on, usable and unusable messages apart.
+* ``ingest``        - decode, quarantine rejects, write to the keyed store and log
   one line per stored reading.
+* ``keep_latest``   - hold the latest record of each key as the stream's state.
 
-Ingest keeps no streaming state: each micro-batch appends its accepted writes
-to the store as a folder of its own, and readers resolve the last write per key
-with the store's rule.  State therefore does not grow with the number of keys,
-the order in which batches run does not change the result, and the write log
-answers "what was live at instant t" for any t.  ``compact_store`` folds the
-log into a snapshot of the latest records for current-state reads.
+``ingest`` keeps no state: it appends every write, and readers resolve the last one per
+key, so the table tells what was live at any instant.  ``keep_latest`` answers only for
+now, at a cost that follows the number of keys instead of the stream's age.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from larkspur.operators.keyed_store import expires_at, instant, live_at
+from larkspur.operators.keyed_store import instant, live_at
 from larkspur.plans import sensors as plan
 from larkspur.sources.messages import FEED_OPTIONS, message_stream, text_feed_stream
 from larkspur.sources.schemas import (
     ENVELOPE_SCHEMA,
+    INGESTED_SCHEMA,
     LOG_SCHEMA,
     PUBLISHED_SCHEMA,
-    QUARANTINE_SCHEMA,
     STORE_RECORD_SCHEMA,
 )
-from larkspur.streaming.sinks import (
-    BATCH_COL,
-    committed_batches,
-    read_batches,
-    run_available,
-    write_batch,
-)
+from larkspur.streaming.sinks import Target, read_state, run_available, writer_to
 
 
 def mirror_topic(spark: SparkSession, source: str | DataFrame, target: str, checkpoint: str,
@@ -53,83 +46,52 @@ def read_mirror(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(target)
 
 
-def publish(spark: SparkSession, source: str | DataFrame, target: str, checkpoint: str,
+def publish(spark: SparkSession, source: str | DataFrame, target: Target, checkpoint: str,
             topic: str = plan.OUTGOING_TOPIC, max_files_per_trigger: int | None = None,
             continuous: bool = False) -> StreamingQuery:
-    """Publish each accepted reading once as ``(msg_id, topic, payload)`` JSON messages."""
+    """Publish each accepted reading as a ``(msg_id, topic, payload)`` JSON message.
+
+    A folder as ``target`` gets each message once.  To send to a broker, pass a function
+    that makes the writer, such as ``lambda out: out.selectExpr("topic", "payload AS
+    value").writeStream.format("kafka").option(...)``.
+    """
     stream = plan.published(message_stream(spark, source, max_files_per_trigger), topic)
-    return run_available(stream.writeStream.format("parquet").option("path", target),
-                         checkpoint, continuous)
+    return run_available(writer_to(stream, target), checkpoint, continuous)
 
 
 def read_published(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(PUBLISHED_SCHEMA).parquet(target)
 
 
-def forward(spark: SparkSession, source: str, target: str, checkpoint: str,
+def forward(spark: SparkSession, source: str, target: Target, checkpoint: str,
             max_files_per_trigger: int | None = None, continuous: bool = False) -> StreamingQuery:
     """Pass the readings of one text feed on to another, each message once.
 
     Usable and unusable ones go out on topics of their own, with their payload as it came.
     """
     stream = plan.forwarded(text_feed_stream(spark, source, max_files_per_trigger))
-    return run_available(stream.writeStream.format("json").options(**FEED_OPTIONS).option("path", target),
-                         checkpoint, continuous)
-
-
-def _ingest_batch(batch: DataFrame, batch_id: int, store: str, quarantine: str | None,
-                  log: str | None, compact_every: int | None) -> None:
-    # One shuffle sizes the files of all three tables.
-    decoded = plan.decode(batch).hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if quarantine:
-            write_batch(plan.rejects_of(decoded), quarantine, batch_id)
-        readings = plan.accepted_of(decoded)
-        write_batch(plan.store_records(readings), store, batch_id)
-        if log:
-            write_batch(plan.log_lines(readings), log, batch_id)
-    finally:
-        decoded.unpersist()
-    if compact_every and (batch_id + 1) % compact_every == 0:
-        compact_store(batch.sparkSession, store)
+    return run_available(writer_to(stream, target, "json", FEED_OPTIONS), checkpoint, continuous)
 
 
 def ingest(spark: SparkSession, source: str | DataFrame, store: str, checkpoint: str,
-           quarantine: str | None = None, log: str | None = None,
-           max_files_per_trigger: int | None = None, continuous: bool = False,
-           compact_every: int | None = None) -> StreamingQuery:
-    """Ingest readings into the keyed store; the last arrival of each key wins.
-
-    Rejected messages go to ``quarantine`` and one log line per stored reading
-    to ``log`` when given.  With ``compact_every = k`` the store is compacted
-    after every k-th micro-batch.
+           max_files_per_trigger: int | None = None, continuous: bool = False) -> StreamingQuery:
+    """Ingest readings into the keyed store at ``store``; the last arrival of each key wins.
+
+    One table takes every message of the topic: stored readings with their log line,
+    and rejected ones with the reason, in partitions of their own.
     """
-    stream = message_stream(spark, source, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: _ingest_batch(df, batch_id, store, quarantine, log, compact_every))
+    received = plan.received(message_stream(spark, source, max_files_per_trigger))
+    writer = received.writeStream.format("parquet").partitionBy("outcome").option("path", store)
     return run_available(writer, checkpoint, continuous)
 
 
-def _compactions(store: str) -> str:
-    return store.rstrip("/") + "_compacted"
-
-
-def _store_records(spark: SparkSession, store: str, upto: int | None = None) -> DataFrame:
-    """Store records to resolve: the newest compaction plus the batches after it."""
-    snapshots = committed_batches(spark, _compactions(store))
-    eligible = [s for s in snapshots if upto is None or s <= upto]
-    base = max(eligible) if eligible else None
-    batches = read_batches(spark, store, STORE_RECORD_SCHEMA, after=base, upto=upto)
-    batches = batches.drop(BATCH_COL)
-    if base is None:
-        return batches
-    snapshot = spark.read.schema(STORE_RECORD_SCHEMA).parquet(snapshots[base])
-    return batches.unionByName(snapshot)
+def _ingested(spark: SparkSession, store: str, outcome: str) -> DataFrame:
+    return spark.read.schema(INGESTED_SCHEMA).parquet(store).where(F.col("outcome") == outcome)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The keyed store as of the last written batch: one record per key."""
-    records = _store_records(spark, store)
+    """The keyed store as of the last micro-batch: one record per key."""
+    records = _ingested(spark, store, plan.STORED).select(*STORE_RECORD_SCHEMA.fieldNames())
     return plan.resolve_records(records).select(*STORE_RECORD_SCHEMA.fieldNames())
 
 
@@ -138,50 +100,36 @@ def read_live(spark: SparkSession, store: str, as_of: datetime | str,
     """Live records of the ingested store at ``as_of``: keys whose last write
     arrived within ``ttl_seconds`` before it, with that write's record.
 
-    Reads the write log itself, not a compaction, so the answer is exact for
-    any instant; the time filter is applied before resolving, so Parquet
-    footers let the scan skip row groups outside the last hour.
+    The time filter is applied before resolving, so Parquet footers let the scan skip
+    row groups outside the last hour.
     """
-    records = read_batches(spark, store, STORE_RECORD_SCHEMA).drop(BATCH_COL)
-    live = live_at(records, "store_key", "written_at", ("written_at", "msg_id"),
+    live = live_at(_ingested(spark, store, plan.STORED), "store_key", "written_at", ("written_at", "msg_id"),
                    [c for c in STORE_RECORD_SCHEMA.fieldNames() if c != "store_key"],
                    instant(as_of), ttl_seconds)
     return live.select(*STORE_RECORD_SCHEMA.fieldNames())
 
 
-def compact_store(spark: SparkSession, store: str, expired_at: datetime | str | None = None,
-                  ttl_seconds: int = plan.TTL_SECONDS) -> int | None:
-    """Fold every batch written so far into one resolved snapshot; return its batch id.
-
-    The snapshot of batches up to ``n`` is written once to ``<store>_compacted``
-    like a micro-batch numbered ``n``: a compaction that died half-way is left
-    beside a new attempt, never read.  Later reads combine the snapshot with
-    batches after ``n`` only, so their cost stops growing with the stream's
-    age.  With ``expired_at`` the snapshot leaves out keys that have expired by that
-    instant, so it stays the size of what is live.  Nothing is deleted: batches up
-    to the returned id are no longer needed for current reads and can be removed by
-    the storage's own retention.
-    """
-    batches = committed_batches(spark, store)
-    if not batches:
-        return None
-    upto = max(batches)
-    resolved = plan.resolve_records(_store_records(spark, store, upto))
-    if expired_at is not None:
-        resolved = resolved.where(expires_at("written_at", ttl_seconds) > instant(expired_at))
-    write_batch(resolved.select(*STORE_RECORD_SCHEMA.fieldNames()), _compactions(store), upto)
-    return upto
+def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
+    """Rejected messages with their raw payload and the reason."""
+    return _ingested(spark, store, plan.REJECTED).select(
+        "msg_id", F.col("value").alias("payload"), "reason", F.col("written_at").alias("arrival_time"))
 
 
-def read_snapshot(spark: SparkSession, store: str, upto: int) -> DataFrame:
-    """The compacted snapshot of batches up to ``upto``: one resolved record per key."""
-    return spark.read.schema(STORE_RECORD_SCHEMA).parquet(
-        committed_batches(spark, _compactions(store))[upto])
+def read_log(spark: SparkSession, store: str) -> DataFrame:
+    """One line per stored reading."""
+    return _ingested(spark, store, plan.STORED).select(*LOG_SCHEMA.fieldNames())
 
 
-def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    return read_batches(spark, quarantine, QUARANTINE_SCHEMA).drop("batch_id")
+def keep_latest(spark: SparkSession, source: str | DataFrame, checkpoint: str,
+                max_files_per_trigger: int | None = None, continuous: bool = False) -> StreamingQuery:
+    """Hold the latest record of each key as the stream's state; ``read_latest`` reads it."""
+    writes = plan.store_records(plan.accepted(message_stream(spark, source, max_files_per_trigger)))
+    record = F.struct("written_at", "msg_id", "value", *plan.READING_COLUMNS)
+    latest = writes.groupBy("store_key").agg(F.max(record).alias("last"))
+    return run_available(latest.writeStream.outputMode("update").format("noop"), checkpoint, continuous)
 
 
-def read_log(spark: SparkSession, log: str) -> DataFrame:
-    return read_batches(spark, log, LOG_SCHEMA).drop("batch_id")
+def read_latest(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The record of each key that ``keep_latest`` holds, as of its last micro-batch."""
+    fields = [f"value.max.{f}" for f in STORE_RECORD_SCHEMA.fieldNames() if f != "store_key"]
+    return read_state(spark, checkpoint, STORE_RECORD_SCHEMA, "key.store_key", *fields)

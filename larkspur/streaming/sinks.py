@@ -1,69 +1,24 @@
-"""Write-once micro-batch tables shared by the streaming jobs.
-
-Each micro-batch has a folder ``batch-<id>``, and each attempt to write it a
-folder ``attempt-<n>`` inside, never touched again.  Spark writes ``_SUCCESS``
-when an attempt is complete; a replay of the batch (after a restart) does nothing
-if there is a complete one, and otherwise writes beside any half-written one.
-Readers take the first complete attempt of every batch, so a batch counts
-exactly once and nothing is ever deleted.
-"""
+"""Starting streams, choosing where their rows go, and reading their state."""
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructType
-
-from larkspur.operators.keyed_store import complete_folders, list_folders
-
-BATCH_COL = "batch_id"
-_ATTEMPT = re.compile(r"^attempt-(\d+)$")
-_COMPLETE = re.compile(r"/batch-(\d+)/attempt-(\d+)$")
-
-
-def _batch_folder(target: str, batch_id: int) -> str:
-    return f"{target.rstrip('/')}/batch-{batch_id:012d}"
-
+from pyspark.sql.types import StructType
 
-def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
-    """Write micro-batch ``batch_id`` of ``target`` once.
+#: A folder, or a function that turns the outgoing rows into a writer, for brokers and other systems.
+Target = str | Callable[[DataFrame], DataStreamWriter]
 
-    Looks at earlier attempts of this batch only, so the cost of a write does not
-    grow with the number of batches before it.
-    """
-    folder = _batch_folder(target, batch_id)
-    attempts = list_folders(df.sparkSession, folder)
-    if any(complete for _, complete in attempts):
-        return
-    tried = [int(m[1]) for name, _ in attempts if (m := _ATTEMPT.match(name))]
-    df.write.mode("errorifexists").parquet(f"{folder}/attempt-{max(tried, default=-1) + 1}")
-
-
-def committed_batches(spark: SparkSession, target: str) -> dict[int, str]:
-    """Batch id -> folder of its first complete attempt."""
-    chosen: dict[int, int] = {}
-    for path in complete_folders(spark, f"{target.rstrip('/')}/batch-*/attempt-*"):
-        batch, attempt = map(int, _COMPLETE.search(path).groups())
-        chosen[batch] = min(chosen.get(batch, attempt), attempt)
-    return {batch: f"{_batch_folder(target, batch)}/attempt-{attempt}"
-            for batch, attempt in sorted(chosen.items())}
 
-
-def read_batches(spark: SparkSession, target: str, schema: StructType,
-                 after: int | None = None, upto: int | None = None) -> DataFrame:
-    """Rows of the complete micro-batches in ``(after, upto]`` with their ``batch_id``."""
-    chosen = committed_batches(spark, target)
-    paths = [p for b, p in sorted(chosen.items())
-             if (after is None or b > after) and (upto is None or b <= upto)]
-    full = StructType(list(schema.fields)).add(BATCH_COL, LongType())
-    if not paths:
-        return spark.createDataFrame([], full)
-    rows = spark.read.schema(schema).parquet(*paths)
-    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch-(\d+)/attempt-\d+/", 1)
-    return rows.select(*schema.fieldNames(), batch.cast("bigint").alias(BATCH_COL))
+def writer_to(rows: DataFrame, target: Target, form: str = "parquet",
+              options: Mapping[str, str] | None = None) -> DataStreamWriter:
+    """A writer of ``rows`` to ``target``; a folder gets each row once, as files of type ``form``."""
+    if callable(target):
+        return target(rows)
+    return rows.writeStream.format(form).options(**(options or {})).option("path", target)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, continuous: bool = False,
@@ -82,3 +37,13 @@ def run_available(writer: DataStreamWriter, checkpoint: str, continuous: bool =
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+def read_state(spark: SparkSession, checkpoint: str, schema: StructType, *columns: str | Column) -> DataFrame:
+    """``columns`` of the state of a stream as of its last micro-batch; no rows before its first."""
+    try:
+        return spark.read.format("statestore").load(checkpoint).select(*columns)
+    except PySparkException as error:
+        if error.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":
+            raise
+        return spark.createDataFrame([], schema)

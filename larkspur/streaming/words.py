@@ -1,10 +1,9 @@
 """Streaming word count over text lines landing as Parquet files.
 
-The count per word is Spark streaming state (checkpointed with the query), and
-each micro-batch writes the words whose count changed (update mode) once into
-its own folder (``larkspur.streaming.sinks``).  A word's current count is the
-one from its latest batch; a restart resumes from the checkpoint, so no line is
-lost or counted twice.
+The count per word is Spark streaming state (checkpointed with the query), so a restart
+neither loses a line nor counts it twice.  Each micro-batch also appends the words whose
+count changed to a table that others can follow.  Counts only rise, so the highest one
+of a word is the latest, even if a replayed batch appended its rows again.
 """
 
 from __future__ import annotations
@@ -13,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from larkspur.operators.keyed_store import latest_per_key
 from larkspur.operators.words import words
 from larkspur.sources.schemas import TEXT_LINES_SCHEMA, WORD_COUNTS_SCHEMA
-from larkspur.streaming.sinks import read_batches, run_available, write_batch
+from larkspur.streaming.sinks import read_state, run_available
 
 
 def line_stream(spark: SparkSession, source: str,
@@ -34,11 +32,10 @@ def count_words(spark: SparkSession, source: str, sink: str, checkpoint: str,
     counts = (words(line_stream(spark, source, max_files_per_trigger), "line")
               .groupBy("word").agg(F.count(F.lit(1)).alias("word_count")))
     writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id)))
+              .foreachBatch(lambda changed, _: changed.write.mode("append").parquet(sink)))
     return run_available(writer, checkpoint, continuous)
 
 
-def read_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """Current count of every word: its value in the latest batch that updated it."""
-    updates = read_batches(spark, sink, WORD_COUNTS_SCHEMA)
-    return latest_per_key(updates, "word", ("batch_id",), ("word_count",))
+def read_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The current count of every word, from the stream's state."""
+    return read_state(spark, checkpoint, WORD_COUNTS_SCHEMA, "key.word", F.col("value.count").alias("word_count"))

@@ -116,63 +116,35 @@ def test_command_line_runner_writes_a_job_result(spark):
     assert_same_rows(spark.read.parquet(out).collect(), expected)
 
 
-def test_half_written_version_is_skipped(spark):
-    from larkspur.operators.keyed_store import committed_versions, read_snapshot, write_snapshot
-
-    store = os.path.join(tempfile.mkdtemp(prefix="larkspur-store-"), "store")
-    first = spark.createDataFrame([("a", 1)], "k string, v int")
-    assert write_snapshot(first, store) == 0
-    # A writer that died before committing version 1: data part, no _SUCCESS.
-    os.makedirs(os.path.join(store, "version=1"))
-    open(os.path.join(store, "version=1", "part-00000.parquet"), "wb").close()
-    assert committed_versions(spark, store) == [0]
-    assert read_snapshot(spark, store).collect() == first.collect()
-    second = spark.createDataFrame([("b", 2)], "k string, v int")
-    assert write_snapshot(second, store) == 2
-    assert committed_versions(spark, store) == [0, 2]
-    assert read_snapshot(spark, store).collect() == second.collect()
-
-
-def test_simultaneous_writers_keep_each_others_updates(spark):
-    from concurrent.futures import ThreadPoolExecutor
-
-    from larkspur.operators.keyed_store import committed_versions, read_snapshot, update_store, write_snapshot
-
-    store = os.path.join(tempfile.mkdtemp(prefix="larkspur-store-"), "store")
-    write_snapshot(spark.createDataFrame([("start",)], "k string"), store)
-
-    def add(name):
-        return update_store(spark, store, lambda held: held.union(spark.createDataFrame([(name,)], "k string")))
-
-    names = [f"writer-{i}" for i in range(8)]
-    with ThreadPoolExecutor(4) as pool:
-        assert sorted(pool.map(add, names)) == list(range(1, 9))
-    assert sorted(r.k for r in read_snapshot(spark, store).collect()) == ["start", *names]
-    assert committed_versions(spark, store) == list(range(9))
-    assert sorted(os.listdir(store)) == [f"version={i}" for i in range(9)]
-    with pytest.raises(FileExistsError):
-        write_snapshot(spark.createDataFrame([("late",)], "k string"), store, 8)
-    assert read_snapshot(spark, store).count() == 9
-
-
-def test_store_versions_merge_idempotently(spark):
+def test_store_table_merges_idempotently(spark):
     from larkspur.jobs import sensors as sensor_jobs
-    from larkspur.operators.keyed_store import committed_versions, read_snapshot, write_snapshot
+    from larkspur.operators.keyed_store import create_store
 
-    tables = data_dir("odd")
-    store = os.path.join(tempfile.mkdtemp(prefix="larkspur-store-"), "store")
-    write_snapshot(sensor_jobs.store(spark, tables), store)
+    tables, table = data_dir("odd"), "test_reading_store"
+    create_store(sensor_jobs.store(spark, tables), table)
     messages = sensor_jobs.messages(spark, tables)
-    assert sensor_jobs.upsert_store(spark, store, messages) == 1
-    assert sensor_jobs.upsert_store(spark, store, messages) == 2
-    assert committed_versions(spark, store) == [0, 1, 2]
-    assert_same_rows(read_snapshot(spark, store, 2).collect(),
-                     read_snapshot(spark, store, 1).collect())
-    assert sensor_jobs.sweep_store(spark, store, "2025-03-07T00:00:00+00:00") == 3
-    swept = read_snapshot(spark, store)
+    before = spark.table(table)
+    held = before.count()
+    sensor_jobs.upsert_store(spark, table, messages)
+    once = spark.table(table).collect()
+    sensor_jobs.upsert_store(spark, table, messages)
+    assert_same_rows(spark.table(table).collect(), once)
+    assert before.count() == held < len(once)  # who read the table before still can
+    sensor_jobs.sweep_store(spark, table, "2025-03-07T00:00:00+00:00")
+    swept = spark.table(table)
     assert swept.where(F.col("expires_at") <= F.lit("2025-03-07 00:00:00")).count() == 0
 
 
+def test_failed_change_leaves_the_store_table(spark):
+    from larkspur.operators.keyed_store import create_store, replace_records
+
+    table = "test_unchanged_store"
+    create_store(spark.createDataFrame([("a", 1)], "k string, v int"), table)
+    with pytest.raises(Exception, match="no change"):
+        replace_records(table, spark.table(table).withColumn("v", F.raise_error(F.lit("no change")).cast("int")))
+    assert [tuple(r) for r in spark.table(table).collect()] == [("a", 1)]
+
+
 def test_cleaning_report_pieces(spark):
     films = read_table(spark, data_dir("odd"), "films", FILMS_SCHEMA)
     report = plan.clean_catalogue(spark, films)

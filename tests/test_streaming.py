@@ -6,7 +6,6 @@ import json
 import os
 import shutil
 import tempfile
-from datetime import timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +17,6 @@ from larkspur.sources.schemas import ENVELOPE_SCHEMA, TEXT_LINES_SCHEMA
 from larkspur.sources.tables import read_table
 from larkspur.streaming import messages as msg_streams
 from larkspur.streaming import words as word_streams
-from larkspur.streaming.sinks import committed_batches
 from tests.conftest import assert_same_rows, data_dir, duck_rows
 
 FILES = 4
@@ -64,73 +62,60 @@ def landed_messages(spark):
 
 def test_ingest_equals_batch_answer_across_restarts(spark, landed_messages, scratch):
     source, store, ckpt = (os.path.join(scratch, n) for n in ("source", "store", "ckpt"))
-    quarantine, log = os.path.join(scratch, "quarantine"), os.path.join(scratch, "log")
     # Two chunks arrive, the job stops; the rest arrive and it restarts from its checkpoint.
     for chunk in landed_messages[:2]:
         arrive(chunk, source)
-    msg_streams.ingest(spark, source, store, ckpt, quarantine, log, max_files_per_trigger=1)
+    msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=1)
     for chunk in landed_messages[2:]:
         arrive(chunk, source)
-    msg_streams.ingest(spark, source, store, ckpt, quarantine, log, max_files_per_trigger=1)
-    assert sorted(committed_batches(spark, store)) == list(range(FILES))
+    msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=1)
     columns, expected = duck_rows(data_dir("sf0.01"), sensors_sql.SENSOR_INGEST)
     result = msg_streams.read_store(spark, store)
     assert result.columns == columns
     assert_same_rows(result.collect(), expected)
     # Quarantine and log cover every message of the topic exactly once.
     messages = read_table(spark, data_dir("sf0.01"), "sensor_messages", ENVELOPE_SCHEMA)
-    n_topic = sensor_plan.on_topic(messages).count()
-    n_rejected = msg_streams.read_quarantine(spark, quarantine).count()
-    n_logged = msg_streams.read_log(spark, log).count()
-    assert n_rejected + n_logged == n_topic
-    assert n_rejected == sensor_plan.quarantine(messages).count()
+    assert_same_rows(msg_streams.read_quarantine(spark, store).collect(), sensor_plan.quarantine(messages).collect())
+    assert_same_rows(msg_streams.read_log(spark, store).collect(), sensor_plan.reading_log_lines(messages).collect())
 
 
-def test_compaction_keeps_the_store_and_later_batches(spark, landed_messages, scratch):
-    source, store, ckpt = (os.path.join(scratch, n) for n in ("source", "store", "ckpt"))
-    for chunk in landed_messages[:2]:
-        arrive(chunk, source)
-    msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=1)
-    assert msg_streams.compact_store(spark, store) == 1
-    for chunk in landed_messages[2:]:
-        arrive(chunk, source)
-    msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=1)
-    columns, expected = duck_rows(data_dir("sf0.01"), sensors_sql.SENSOR_INGEST)
-    assert_same_rows(msg_streams.read_store(spark, store).collect(), expected)
-    assert msg_streams.compact_store(spark, store) == 3
-    assert_same_rows(msg_streams.read_store(spark, store).collect(), expected)
+def forget_last_commit(ckpt: str) -> None:
+    """Make the next start run the last micro-batch again, as after a crash."""
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
 
 
-def test_ingest_compacts_on_its_own(spark, landed_messages, scratch):
+def test_replayed_batch_leaves_the_store_unchanged(spark, landed_messages, scratch):
     source, store, ckpt = (os.path.join(scratch, n) for n in ("source", "store", "ckpt"))
     for chunk in landed_messages:
         arrive(chunk, source)
-    msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=1, compact_every=2)
-    assert sorted(committed_batches(spark, store + "_compacted")) == [1, 3]
-    columns, expected = duck_rows(data_dir("sf0.01"), sensors_sql.SENSOR_INGEST)
-    assert_same_rows(msg_streams.read_store(spark, store).collect(), expected)
+    msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=2)
+    before, logged = msg_streams.read_store(spark, store).collect(), msg_streams.read_log(spark, store).count()
+    forget_last_commit(ckpt)
+    msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=2)
+    assert_same_rows(msg_streams.read_store(spark, store).collect(), before)
+    assert msg_streams.read_log(spark, store).count() == logged
 
 
-def test_compaction_after_a_half_written_one(spark, landed_messages, scratch):
-    source, store, ckpt = (os.path.join(scratch, n) for n in ("source", "store", "ckpt"))
-    for chunk in landed_messages:
+def test_latest_records_across_a_restart_and_a_replay(spark, landed_messages, scratch):
+    source, ckpt = (os.path.join(scratch, n) for n in ("source", "ckpt"))
+    for chunk in landed_messages[:2]:
         arrive(chunk, source)
-    msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=1)
-    # A compaction of batches up to 3 that died before committing: no _SUCCESS.
-    broken = os.path.join(store + "_compacted", f"batch-{3:012d}", "attempt-0")
-    os.makedirs(broken)
-    open(os.path.join(broken, "part-00000.parquet"), "wb").close()
-    assert msg_streams.compact_store(spark, store) == 3
-    assert sorted(os.listdir(os.path.dirname(broken))) == ["attempt-0", "attempt-1"]
+    msg_streams.keep_latest(spark, source, ckpt, max_files_per_trigger=1)
+    forget_last_commit(ckpt)
+    for chunk in landed_messages[2:]:
+        arrive(chunk, source)
+    msg_streams.keep_latest(spark, source, ckpt, max_files_per_trigger=1)
     columns, expected = duck_rows(data_dir("sf0.01"), sensors_sql.SENSOR_INGEST)
-    assert_same_rows(msg_streams.read_snapshot(spark, store, 3).collect(), expected)
-    assert_same_rows(msg_streams.read_store(spark, store).collect(), expected)
-    # A second call finds the committed snapshot and writes nothing.
-    assert msg_streams.compact_store(spark, store) == 3
-    assert len(os.listdir(os.path.dirname(broken))) == 2
+    result = msg_streams.read_latest(spark, ckpt)
+    assert result.columns == columns
+    assert_same_rows(result.collect(), expected)
 
 
-def test_compaction_job_returns_the_resolved_store(spark, landed_messages, scratch):
+def test_snapshot_job_returns_the_resolved_store(spark, landed_messages, scratch):
     source = os.path.join(scratch, "source")
     for chunk in landed_messages:
         arrive(chunk, source)
@@ -140,52 +125,11 @@ def test_compaction_job_returns_the_resolved_store(spark, landed_messages, scrat
     assert_same_rows(result.collect(), expected)
 
 
-def test_compaction_job_on_an_empty_landing(spark, scratch):
+@pytest.mark.parametrize("job", ["store_compaction", "sensor_ingest", "streaming_latest_per_key"])
+def test_store_jobs_on_an_empty_landing(spark, scratch, job):
     source = os.path.join(scratch, "empty")
     os.makedirs(source)
-    result = stream_jobs.store_compaction(spark, source)
-    assert result.count() == 0
-
-
-def test_replayed_batch_leaves_the_store_unchanged(spark, landed_messages, scratch):
-    source, store, ckpt = (os.path.join(scratch, n) for n in ("source", "store", "ckpt"))
-    for chunk in landed_messages:
-        arrive(chunk, source)
-    msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=2)
-    before = msg_streams.read_store(spark, store).collect()
-    # Forget the last commit: the restarted query re-runs that batch with the same id.
-    commits = os.path.join(ckpt, "commits")
-    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
-    os.remove(os.path.join(commits, str(last)))
-    crc = os.path.join(commits, f".{last}.crc")
-    if os.path.exists(crc):
-        os.remove(crc)
-    msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=2)
-    after = msg_streams.read_store(spark, store).collect()
-    assert_same_rows(after, before)
-    assert last in committed_batches(spark, store)
-
-
-def test_half_written_batch_is_ignored_and_rewritten(spark, landed_messages, scratch):
-    source, store, ckpt = (os.path.join(scratch, n) for n in ("source", "store", "ckpt"))
-    for chunk in landed_messages[:2]:
-        arrive(chunk, source)
-    msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=1)
-    # Simulate a crash inside batch 1's write: its folder lost the completion
-    # marker, and the stream did not record the batch as committed.
-    folder = committed_batches(spark, store)[1]
-    os.remove(os.path.join(folder, "_SUCCESS"))
-    for name in ("1", ".1.crc"):
-        path = os.path.join(ckpt, "commits", name)
-        if os.path.exists(path):
-            os.remove(path)
-    assert 1 not in committed_batches(spark, store)
-    for chunk in landed_messages[2:]:
-        arrive(chunk, source)
-    msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=1)
-    assert committed_batches(spark, store)[1].endswith("-1")
-    columns, expected = duck_rows(data_dir("sf0.01"), sensors_sql.SENSOR_INGEST)
-    assert_same_rows(msg_streams.read_store(spark, store).collect(), expected)
+    assert getattr(stream_jobs, job)(spark, source).count() == 0
 
 
 def test_mirror_topic_delivers_each_message_once(spark, landed_messages, scratch):
@@ -241,9 +185,12 @@ def test_word_count_stream_equals_batch_count_after_restart(spark, scratch):
         arrive(chunk, source)
     word_streams.count_words(spark, source, sink, ckpt, max_files_per_trigger=1)
     columns, expected = duck_rows(data_dir("sf0.01"), text_sql.WORD_COUNT)
-    result = word_streams.read_counts(spark, sink)
+    result = word_streams.read_counts(spark, ckpt)
     assert result.columns == columns
     assert_same_rows(result.collect(), expected)
+    # The table of changes tells the same.
+    changes = spark.read.parquet(sink).groupBy("word").agg(F.max("word_count"))
+    assert_same_rows(changes.collect(), expected)
 
 
 def test_live_view_of_the_ingested_store(spark, landed_messages, scratch):
@@ -261,23 +208,6 @@ def test_live_view_of_the_ingested_store(spark, landed_messages, scratch):
                    [c for c in got.columns if c != "store_key"], instant(as_of), 3600)
     assert got.count() > 0
     assert_same_rows(got.collect(), want.select(*got.columns).collect())
-    # A compaction folds history away for current-state reads; live views of
-    # past instants still read the write log and stay exact.
-    assert msg_streams.compact_store(spark, store) is not None
-    assert_same_rows(msg_streams.read_live(spark, store, as_of).collect(),
-                     want.select(*got.columns).collect())
-
-
-def test_compaction_can_drop_expired_keys(spark, landed_messages, scratch):
-    source, store, ckpt = (os.path.join(scratch, n) for n in ("source", "store", "ckpt"))
-    for chunk in landed_messages:
-        arrive(chunk, source)
-    msg_streams.ingest(spark, source, store, ckpt, max_files_per_trigger=2)
-    everything = msg_streams.read_store(spark, store)
-    latest = everything.agg({"written_at": "max"}).first()[0]
-    live = everything.where(everything.written_at > latest - timedelta(hours=1)).count()
-    upto = msg_streams.compact_store(spark, store, expired_at=latest.replace(tzinfo=timezone.utc))
-    assert live and msg_streams.read_snapshot(spark, store, upto).count() == live
 
 
 def test_ingest_takes_any_stream_of_envelopes(spark, scratch):
@@ -292,3 +222,14 @@ def test_ingest_takes_any_stream_of_envelopes(spark, scratch):
     stream = spark.readStream.schema(ENVELOPE_SCHEMA).json(source)
     msg_streams.ingest(spark, stream, store, ckpt)
     assert [r["store_key"] for r in msg_streams.read_store(spark, store).collect()] == ["sensor:d:5"]
+
+
+def test_publish_through_a_writer_of_ones_own(spark, landed_messages, scratch):
+    source, target, ckpt = (os.path.join(scratch, n) for n in ("source", "out", "ckpt"))
+    arrive(landed_messages[0], source)
+    msg_streams.publish(spark, source, lambda out: out.selectExpr("topic AS key", "payload AS value")
+                        .writeStream.format("json").option("path", target), ckpt)
+    sent = spark.read.json(target)
+    assert sent.columns == ["key", "value"]
+    landed = spark.read.schema(ENVELOPE_SCHEMA).parquet(source)
+    assert sent.count() == sensor_plan.accepted(landed).count() > 0
