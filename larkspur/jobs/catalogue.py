@@ -147,6 +147,10 @@ def similar_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.similar_titles(films(spark, tables_dir))
 
 
+def director_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.director_rank(films(spark, tables_dir))
+
+
 def genre_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.genre_ratings(films(spark, tables_dir))
 

@@ -34,6 +34,7 @@ from larkspur.operators.cleaning import (
 )
 from larkspur.operators.grouping import having_min_count, rating_stats, split_explode, usable_stats
 from larkspur.operators.keyed_store import latest_per_key
+from larkspur.operators.link_scores import link_scores
 from larkspur.operators.near_titles import one_edit_apart
 from larkspur.operators.profiling import (
     cleaning_audit,
@@ -355,3 +356,12 @@ def similar_titles(films: DataFrame, least_length: int = 3) -> DataFrame:
               .select(F.least("film_id", "other_id").alias("film_id"), F.greatest("film_id", "other_id").alias("other_id"),
                       F.lit(1).alias("distance")))
     return same.union(edited).groupBy("film_id", "other_id").agg(F.min("distance").alias("distance"))
+
+
+def director_rank(films: DataFrame) -> DataFrame:
+    """How central each director is among those who direct films together.
+
+    Rows that share a ``film_id`` are one film with the directors of all of them.
+    """
+    directed = split_explode(films, "directors", "director", sep=" / ", keep=["film_id"])
+    return link_scores(directed.where("director <> ''"), "film_id", "director")
