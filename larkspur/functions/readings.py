@@ -103,7 +103,8 @@ def _is_one_object(payload: Column, types: Column, values: Column) -> Column:
     return F.coalesce(
         types["p"].isNotNull()
         & (types["end"] == 1)
-        & types[_CORRUPT].isNull()
+        # An object with a repeated key is no VARIANT, but valid for the typed parse.
+        & (types[_CORRUPT].isNull() | (values["end"] == 1))
         & (F.size(values["p"]) == 1)
         & body.startswith("{")
         & body.endswith("}")
@@ -120,7 +121,7 @@ def decode_parsed(payload: Column, types: Column, values: Column) -> dict[str, C
     dev, temp, hum, ts = (types["p"][f] for f in READING_FIELDS)
     bad_value = (~_is_absent_or_null(temp) & ~_is_number(temp)) | (
         ~_is_absent_or_null(hum) & ~_is_number(hum)
-    )
+    ) | types[_CORRUPT].isNotNull()  # an object with a repeated key, which looks absent
     reason = (
         F.when(~_is_one_object(payload, types, values), F.lit(INVALID_JSON))
         .when(F.coalesce(_json_type(dev) != "STRING", F.lit(True)), F.lit(BAD_DEVICE_ID))
@@ -166,7 +167,7 @@ def status_report(payload: Column) -> Column:
     device, status, battery, ts = (types["p"][f] for f in STATUS_FIELDS)
     usable = (_is_one_object(payload, types, values) & (_json_type(device) == "STRING")
               & (_json_type(status) == "STRING") & _is_number(ts)
-              & (_is_absent_or_null(battery) | _is_number(battery)))
+              & (_is_absent_or_null(battery) | _is_number(battery)) & types[_CORRUPT].isNull())
     return F.when(usable, F.get(values["p"], F.lit(0)))
 
 
@@ -241,7 +242,8 @@ def repaired_columns(payload: Column) -> dict[str, Column]:
     reason = (F.when(~_is_one_object(payload, types, both["values"]), F.lit(INVALID_JSON))
               .when(F.coalesce(device, F.lit("")) == "", F.lit(BAD_DEVICE_ID))
               .when(~F.coalesce((sent >= 0) & (sent < TIMESTAMPS_BELOW), F.lit(False)), F.lit(BAD_TIMESTAMP)))
-    as_sent = ((raw["device_id"] == device) & _is_number(types["p"]["timestamp"]) & (sent < MILLISECONDS_FROM))
+    as_sent = ((raw["device_id"] == device) & _is_number(types["p"]["timestamp"]) & (sent < MILLISECONDS_FROM)
+               & types[_CORRUPT].isNull())
     for field in ("temperature", "humidity"):
         as_sent &= _is_absent_or_null(types["p"][field]) | (_is_number(types["p"][field]) & value(field).isNotNull())
     return {"device_id": device, "reading_ts": reading_ts, "temperature": value("temperature"),

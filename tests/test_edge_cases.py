@@ -170,6 +170,9 @@ PAYLOADS = [
     ('{"device_id": "d"}', "bad_timestamp"),
     ('{"device_id": "d", "timestamp": 5, "temperature": "19.4"}', "bad_value"),
     ('{"device_id": "d", "timestamp": 5, "humidity": true}', "bad_value"),
+    ('{"device_id": "d", "timestamp": 5, "temperature": {"a": 1, "a": 2}}', "bad_value"),
+    ('{"device_id": {"a": 1, "a": 2}, "timestamp": 5}', "bad_device_id"),
+    ('{"device_id": "d", "temperature": {"a": 1, "a": 2}, "timestamp": 5', "invalid_json"),
     ('{"device_id": "d", "timestamp": 1.9, "temperature": NaN, "humidity": null}', None),
     ('{"device_id": "D ", "timestamp": -1.9, "fw": "2", "temperature": -999.0}', None),
     ('{"timestamp": 1741316598606, "device_id": "d", "temperature": 20}', None),
