@@ -39,6 +39,10 @@ def source_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.source_keywords(text_lines(spark, tables_dir))
 
 
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.frequent_phrases(text_lines(spark, tables_dir))
+
+
 def text_source_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.source_stats(text_lines(spark, tables_dir))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.functions.text import tokenize
+from larkspur.operators import phrases
 from larkspur.operators.ranking import top_k, top_n_per_group
 from larkspur.operators.words import frequent_words, top_words_per_group, word_count, words
 
@@ -79,3 +80,8 @@ def source_stats(lines: DataFrame) -> DataFrame:
         .alias("blank_lines"),
         F.coalesce(F.sum(F.when(has_word, F.col("n"))), F.lit(0)).cast("bigint").alias("words"),
         F.count_if(has_word).cast("bigint").alias("distinct_words"))
+
+
+def frequent_phrases(lines: DataFrame) -> DataFrame:
+    """Phrases of any length found in at least ten lines and one in 10,000, with their number of lines."""
+    return phrases.frequent_phrases(lines, TEXT, out="line_count")
