@@ -23,13 +23,14 @@ from larkspur.streaming.sinks import run_available
 
 
 def keep_live(spark: SparkSession, source: str | DataFrame, expired: str, checkpoint: str,
-              prior: str | None = None, ttl_seconds: int = plan.TTL_SECONDS, lateness: str = "1 millisecond",
+              prior: str | None = None, ttl_seconds: int = plan.TTL_SECONDS, lateness: str = "1 minute",
               max_files_per_trigger: int | None = None, continuous: bool = False) -> StreamingQuery:
     """Keep the live records of ``source`` as state and log each to ``expired`` once it expires.
 
     ``prior`` is the folder of an existing store, whose records are taken over by the
     first micro-batch.  The clock is the latest arrival of any message.  Messages may
-    arrive out of order by up to ``lateness``, and records are kept that much longer.
+    arrive out of order by up to ``lateness``, and records are kept that much longer;
+    a write that a later micro-batch brings even later is passed over.
     """
     writes = plan.attempted_writes(message_stream(spark, source, max_files_per_trigger))
     if prior:
