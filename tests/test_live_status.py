@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from larkspur.jobs.sensors_sql import LIVE_STATUS_JOIN
 from larkspur.sources.schemas import ENVELOPE_SCHEMA
 from larkspur.sources.tables import read_table
-from larkspur.streaming.status import mark_readings, read_marked
+from larkspur.streaming.status import _events, mark_readings, read_marked
 from tests.conftest import assert_same_rows, data_dir, duck_rows
 
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
@@ -48,3 +48,21 @@ def test_odd_messages(spark, tmp_path):
     got = sorted((r["msg_id"], str(r["temperature"]), r["report_id"], r["status"]) for r in read_marked(
         spark, f"{tmp_path}/marked").collect())
     assert got == [(3, "1.5", 2, "low"), (4, "None", 2, "low"), (11, "nan", 10, "low"), (13, "1.5", 7, "low")]
+
+
+def test_a_late_reading_gets_the_report_before_it(spark, tmp_path):
+    def arrive(*rows):  # messages made up for the test
+        frame = [(i, f"sensors/{kind}", "c", '{"device_id":"a","status":"ok","timestamp":1}', START + timedelta(seconds=s))
+                 for i, kind, s in rows]
+        spark.createDataFrame(frame, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landed")
+        mark_readings(spark, f"{tmp_path}/landed", f"{tmp_path}/marked", f"{tmp_path}/checkpoint")
+
+    arrive((1, "status", 590), (2, "status", 620))
+    arrive((3, "temperature", 580), (4, "temperature", 610), (5, "temperature", 1220), (6, "temperature", 1221))
+    assert sorted((r.msg_id, r.report_id) for r in read_marked(spark, f"{tmp_path}/marked").collect()) == [(4, 1), (5, 2)]
+
+
+def test_each_payload_is_parsed_once(spark):
+    messages = read_table(spark, data_dir("sf0.001"), "sensor_messages", ENVELOPE_SCHEMA)
+    plan = _events(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 4  # readings and reports, each as VARIANTs and as typed fields
