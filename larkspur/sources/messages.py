@@ -29,9 +29,13 @@ def message_stream(spark: SparkSession, source: str | DataFrame,
     return reader.parquet(source)
 
 
-def write_text_feed(messages: DataFrame, path: str) -> None:
-    """Add ``messages`` to the text feed at ``path``, one JSON object per line."""
-    messages.write.mode("append").options(**FEED_OPTIONS).json(path)
+def write_text_feed(messages: DataFrame, path: str, rows_per_file: int = 0) -> None:
+    """Add ``messages`` to the text feed at ``path``, one JSON object per line.
+
+    ``rows_per_file`` cuts the feed into files as it is written, so that a reader can take
+    it in parts, without moving the messages between tasks first; 0 sets no limit.
+    """
+    messages.write.mode("append").options(**FEED_OPTIONS, maxRecordsPerFile=rows_per_file).json(path)
 
 
 def text_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

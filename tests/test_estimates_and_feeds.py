@@ -11,8 +11,9 @@ import pytest
 from larkspur.plans import catalogue, sensors
 from larkspur.sources.messages import read_text_feed, write_text_feed
 from larkspur.sources.schemas import ENVELOPE_SCHEMA, FORWARDED_SCHEMA
+from larkspur.sources.tables import read_table
 from larkspur.streaming.messages import forward
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, data_dir
 
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 FILMS = "film_id bigint, genres string, rating_score double"
@@ -102,3 +103,11 @@ def test_gateway_sends_each_message_once_across_restarts(spark, tmp_path):
     at = START + timedelta(microseconds=123456)
     expected = [(i, "readings/clean" if i == 1 else "readings/rejected", p, at) for i, p in enumerate(odd)]
     assert_same_rows(read_text_feed(spark, out, FORWARDED_SCHEMA).collect(), expected * 2)
+
+
+def test_a_feed_is_cut_into_files_without_moving_its_messages(spark, tmp_path):
+    messages = read_table(spark, data_dir("sf0.001"), "sensor_messages", ENVELOPE_SCHEMA).coalesce(1)
+    write_text_feed(messages, f"{tmp_path}/feed", 500)
+    files = list((tmp_path / "feed").glob("part-*"))
+    assert len(files) == -(-messages.count() // 500) > 1
+    assert_same_rows(read_text_feed(spark, f"{tmp_path}/feed", ENVELOPE_SCHEMA).collect(), messages.collect())
