@@ -21,6 +21,7 @@ from larkspur.llm.mixing import mix_sources
 from larkspur.llm.near_duplicates import near_duplicates
 from larkspur.llm.quality import score_quality
 from larkspur.llm.sharding import assign_shards
+from larkspur.operators.key_filter import without_keys
 from larkspur.session import run_folder
 from larkspur.sources.tables import read_table
 
@@ -77,7 +78,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
             .groupBy(F.when(~wordless, F.col("component_id")), F.when(wordless, F.col("doc_id")),
                      F.when(wordless, F.col("_digest_")), wordless)
             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row_"))["_row_"].alias("_row_")))
-    return rows.join(kept, "_row_", "left_semi").select(*docs.columns)
+    dropped = rows.select("_row_").join(kept, "_row_", "left_anti").checkpoint()
+    return without_keys(rows, dropped, "_row_").select(*docs.columns)
 
 
 @with_all_columns
